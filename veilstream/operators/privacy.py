@@ -102,7 +102,7 @@ def existing_tokens(texts: DataFrame, id_col: str = "text_id", text_col: str = "
                     label: str = TK.DEFAULT_LABEL) -> DataFrame:
     """Spans of strings that already have the form of a token (label, length, that many characters)."""
     spans = regex_spans(texts, id_col, text_col, TK.token_pattern(label))
-    n = F.try_cast(F.regexp_extract("quote", TK.token_pattern(label), 1), "int")
+    n = F.regexp_extract("quote", TK.token_pattern(label), 1).try_cast("int")
     run = F.regexp_extract("quote", TK.token_pattern(label), 2)
     head_len = F.length("quote") - F.length(run)
     return (spans.filter(n.isNotNull() & (F.length(run) >= n))
@@ -154,9 +154,9 @@ def replaceable_findings(texts: DataFrame, terms: DataFrame, types=None, id_col:
 def splice(text: Column, spans: Column) -> Column:
     """Replace sorted, non-overlapping ``spans`` (structs ``start, end, repl``) in ``text``."""
     def piece(x, i):
-        prev_end = F.when(i == 0, F.lit(0)).otherwise(F.element_at(spans, i)["end"])
+        prev_end = F.when(i == 0, F.lit(0)).otherwise(F.try_element_at(spans, i)["end"])
         return F.concat(F.substring(text, prev_end + 1, x["start"] - prev_end), x["repl"])
-    last_end = F.coalesce(F.element_at(spans, -1)["end"], F.lit(0))
+    last_end = F.coalesce(F.try_element_at(spans, F.lit(-1))["end"], F.lit(0))
     body = F.array_join(F.transform(spans, piece), "")
     return F.when(text.isNull(), text).otherwise(
         F.concat(F.coalesce(body, F.lit("")), F.substring(text, last_end + 1, F.length(text) + 1)))
@@ -188,7 +188,7 @@ def count_tokens(text: Column, label: str = TK.DEFAULT_LABEL) -> Column:
     """Number of tokens (label, ``(n):``, then exactly n base64 characters) in ``text``; 0 for NULL."""
     matches, _, pat = _token_parts(text, label)
     def is_token(m):
-        n = F.try_cast(F.regexp_extract(m, pat, 1), "int")
+        n = F.regexp_extract(m, pat, 1).try_cast("int")
         return F.coalesce(F.length(F.regexp_extract(m, pat, 2)) >= n, F.lit(False))
     return F.coalesce(F.size(F.filter(matches, is_token)), F.lit(0)).cast("int")
 
@@ -200,7 +200,7 @@ def reidentify(df: DataFrame, keys: TK.KeyRing, text_col: str = "body", label: s
     matches, gaps, pat = _token_parts(text, label)
 
     def restore(m):
-        n = F.try_cast(F.regexp_extract(m, pat, 1), "int")
+        n = F.regexp_extract(m, pat, 1).try_cast("int")
         run = F.regexp_extract(m, pat, 2)
         head = F.substring(m, 1, F.length(m) - F.length(run))
         plain = TK.open_token_body(F.substring(run, 1, n), F.col("_enc"))

@@ -30,6 +30,7 @@ def build_session(master: str | None = None, app_name: str = "veilstream",
     if master:
         builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.session.timeZone", "UTC")
     for k, v in RUNTIME_SETTINGS.items():
         builder = builder.config(k, v)
