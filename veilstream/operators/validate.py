@@ -72,9 +72,13 @@ def validate(messages: DataFrame, keys: dict | None = None) -> DataFrame:
 
 
 def valid_messages(messages: DataFrame, subscription: str) -> DataFrame:
-    """Ok rows of one subscription, with publish time, payload, parsed payload and key."""
-    tagged = tag_messages(first_deliveries(messages.filter(F.col("subscription") == subscription)))
-    return tagged.filter(F.col("status") == "ok")
+    """Ok rows of one subscription, with publish time, payload, parsed payload and key.
+
+    The earliest delivery of an id decides its subscription, so ids are deduplicated over all
+    subscriptions before the filter.
+    """
+    firsts = first_deliveries(messages).filter(F.col("subscription") == subscription)
+    return tag_messages(firsts).filter(F.col("status") == "ok")
 
 
 def split_ok_err(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -111,5 +115,5 @@ def user_event_fields(tagged: DataFrame) -> DataFrame:
 
 def parse_user_events(messages: DataFrame) -> DataFrame:
     """User event messages that are one JSON object, as typed columns."""
-    tagged = tag_messages(first_deliveries(messages.filter(F.col("subscription") == USER_SUBSCRIPTION)))
+    tagged = tag_messages(first_deliveries(messages).filter(F.col("subscription") == USER_SUBSCRIPTION))
     return user_event_fields(tagged.filter(F.col("reason").isNull() | (F.col("reason") != MALFORMED)))

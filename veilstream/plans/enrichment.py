@@ -102,8 +102,8 @@ def enrich_strict(spark: SparkSession, data_dir: str, version: int = DEFAULT_VER
 
 def enrichment_match_rate_by_event(spark: SparkSession, data_dir: str, version: int = DEFAULT_VERSION) -> DataFrame:
     """Messages per event type and outcome: matched, unknown or rejected."""
-    msgs = read_table(spark, data_dir, "messages").filter(F.col("subscription") == USER_SUBSCRIPTION)
-    tagged = V.tag_messages(V.first_deliveries(msgs))
+    firsts = V.first_deliveries(read_table(spark, data_dir, "messages"))
+    tagged = V.tag_messages(firsts.filter(F.col("subscription") == USER_SUBSCRIPTION))
     ok, err = V.split_ok_err(tagged)
     enriched = E.enrich_from_lookup(E.user_messages(ok), lookup_version(spark, data_dir, version))
     outcomes = (enriched.select("event", F.when(F.col("matched"), "matched").otherwise("unknown").alias("outcome"))
