@@ -26,8 +26,14 @@ def name_features(name: Column) -> Column:
     return F.concat(suffixes, *grams)
 
 
-def train(labelled: DataFrame, seed: int = 42, train_share: float = 0.8) -> tuple[PipelineModel, float, DataFrame]:
-    """Fit on ``train_share`` of ``labelled`` (``name, gender``); return model, held-out accuracy, test rows."""
+def train(labelled: DataFrame, model_path: str, seed: int = 42, train_share: float = 0.8
+          ) -> tuple[PipelineModel, float, DataFrame]:
+    """Fit on ``train_share`` of ``labelled`` (``name, gender``), store the model at ``model_path``
+    and return the stored model, its held-out accuracy and the held-out rows.
+
+    Scoring uses the stored copy: it carries no training summary, which would tie the model to the
+    session that fitted it.
+    """
     data = labelled.select("name", "gender", name_features(F.col("name")).alias("features_raw"))
     train_df, test_df = data.randomSplit([train_share, 1.0 - train_share], seed=seed)
     pipeline = Pipeline(stages=[
@@ -35,7 +41,8 @@ def train(labelled: DataFrame, seed: int = 42, train_share: float = 0.8) -> tupl
         HashingTF(inputCol="features_raw", outputCol="features", numFeatures=1 << 16),
         LogisticRegression(maxIter=100, regParam=0.01),
     ])
-    model = pipeline.fit(train_df)
+    pipeline.fit(train_df).write().overwrite().save(model_path)
+    model = PipelineModel.load(model_path)
     scored = model.transform(test_df)
     acc = scored.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     return model, float(acc or 0.0), test_df

@@ -99,6 +99,9 @@ def _call(client, prompt, settings: ModelSettings):
 def batch_infer(df: DataFrame, prompt_col: str, client_factory: Callable[[ModelSettings], object] = ExtractiveSummarizer,
                 settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Add ``response, status, started_at, ended_at, error`` by one model call per non-NULL prompt."""
+    from veilstream.session import ship_package
+
+    ship_package(df.sparkSession)
     out_schema = T.StructType(list(df.schema.fields) + list(RESULT_SCHEMA.fields))
     cols = df.columns
 

@@ -60,6 +60,9 @@ def heavy_hitters(rows: DataFrame, key: str = "user_id", share: float = 0.01, k:
     midpoint between ``share / 2`` and ``share - 1 / (k + 1)``, so keys below ``share / 2`` never are
     (for ``k >= 4 / share``). Estimates are within ``N / (k + 1)`` below the true count.
     """
+    from veilstream.session import ship_package
+
+    ship_package(rows.sparkSession)
     schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("count", T.LongType()),
                            T.StructField("rows", T.LongType())])
     summaries = rows.select(F.col(key).cast("string").alias(key)).mapInPandas(_misra_gries(k, key), schema)

@@ -40,9 +40,8 @@ def infer_gender_for_unanswered_names(spark: SparkSession, data_dir: str, output
     """
     replies = read_table(spark, data_dir, "name_service")
     labelled = replies.filter((F.col("status") == 200) & F.col("gender").isin("male", "female")).select("name", "gender")
-    model, accuracy, _ = G.train(labelled)
     output = output or run_dir(spark, "gender-model")
-    model.write().overwrite().save(f"{output}/model")
+    model, accuracy, _ = G.train(labelled, f"{output}/model")
     spark.createDataFrame([(json.dumps({"held_out_accuracy": accuracy}),)], "value string").coalesce(1) \
         .write.text(f"{output}/metrics")
     answered = labelled.select(F.col("name").alias("first_name"))
@@ -54,4 +53,4 @@ def infer_gender_for_unanswered_names(spark: SparkSession, data_dir: str, output
 def gender_model_accuracy(spark: SparkSession, data_dir: str) -> float:
     replies = read_table(spark, data_dir, "name_service")
     labelled = replies.filter((F.col("status") == 200) & F.col("gender").isin("male", "female")).select("name", "gender")
-    return G.train(labelled)[1]
+    return G.train(labelled, f"{run_dir(spark, 'gender-model')}/model")[1]

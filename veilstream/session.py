@@ -73,3 +73,28 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 def default_parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for pandas and Arrow functions).
+
+    The package is zipped once per session into the shared folder and added with ``addPyFile``,
+    as ``--py-files`` would on submit.
+    """
+    import zipfile
+
+    if spark.conf.get("veilstream.shipped", None) == "true":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{run_dir(spark, 'code')}/veilstream.zip"
+    local = target.replace("file:", "")
+    if "://" in target and not target.startswith("file:"):
+        local = os.path.join(tempfile.mkdtemp(prefix="veilstream-code-"), "veilstream.zip")
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.join("veilstream", os.path.relpath(full, pkg_dir)))
+    spark.sparkContext.addPyFile(local)
+    spark.conf.set("veilstream.shipped", "true")
