@@ -1,15 +1,15 @@
 """Gender from first names, learnt from the names the service answered.
 
 Features come from the name text only: its last one, two and three letters and its letter
-bigrams and trigrams (with start and end marks), hashed into a sparse vector. A logistic
-regression is trained with Spark ML on a random split; the held-out accuracy is reported with
-the fitted pipeline.
+bigrams and trigrams (with start and end marks), hashed into a sparse count vector. A
+multinomial naive Bayes model is trained with Spark ML on a random split; the held-out accuracy
+is reported with the fitted pipeline.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -39,7 +39,7 @@ def train(labelled: DataFrame, model_path: str, seed: int = 42, train_share: flo
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="gender", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="features_raw", outputCol="features", numFeatures=1 << 16),
-        LogisticRegression(maxIter=100, regParam=0.01),
+        NaiveBayes(smoothing=1.0, modelType="multinomial"),
     ])
     pipeline.fit(train_df).write().overwrite().save(model_path)
     model = PipelineModel.load(model_path)
