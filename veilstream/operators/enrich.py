@@ -49,6 +49,11 @@ def enrich_from_lookup(messages: DataFrame, lookup: DataFrame, by_version: bool
             .drop("_lf", "_ll", "_hit"))
 
 
+def to_key_value(df: DataFrame, key: str, values: list[str], name: str = "value") -> DataFrame:
+    """Project a record to its key and a struct of the value fields."""
+    return df.select(key, F.struct(*values).alias(name))
+
+
 def require_all_matched(enriched: DataFrame) -> DataFrame:
     """Fail the whole job if any message's user is unknown, naming one such user.
 
@@ -215,3 +220,46 @@ def refreshed_cache(cache: DataFrame, new_entries: DataFrame, as_of: Column, ttl
 def reply_json(gender: Column, probability: Column, name: Column) -> Column:
     """A stored reply as JSON text."""
     return F.to_json(F.struct(name.alias("first_name"), gender.alias("gender"), probability.alias("probability")))
+
+
+def fetch_per_key(keys: DataFrame, key_col: str, client_factory, timeout_s: float = 10.0, retries: int = 2,
+                  concurrency: int = 8) -> DataFrame:
+    """Call a remote service once per distinct key: ``key, status, reply, error``.
+
+    ``client_factory()`` builds one client per task; ``client.get(key, timeout)`` returns
+    ``(status, reply_text)``. Calls run on a bounded thread pool per task; failures become rows
+    with ``error`` set, so one failure loses no rows. Store the result before using it twice:
+    a second action or a retried task calls again.
+    """
+    import time
+    from concurrent.futures import ThreadPoolExecutor
+
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    from veilstream.session import ship_package
+
+    ship_package(keys.sparkSession)
+    schema = T.StructType([T.StructField(key_col, T.StringType()), T.StructField("status", T.IntegerType()),
+                           T.StructField("reply", T.StringType()), T.StructField("error", T.StringType())])
+
+    def call(client, k):
+        err = None
+        for attempt in range(retries + 1):
+            try:
+                status, reply = client.get(k, timeout_s)
+                return (k, int(status) if status is not None else None, reply, None)
+            except Exception as e:  # recorded on the key's row
+                err = f"{type(e).__name__}: {e}"
+                time.sleep(min(0.1 * 2 ** attempt, 2.0))
+        return (k, None, None, err)
+
+    def run(batches):
+        client = client_factory()
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for pdf in batches:
+                rows = list(pool.map(lambda k: call(client, k), pdf[key_col].tolist()))
+                yield pd.DataFrame(rows, columns=[key_col, "status", "reply", "error"])
+
+    distinct = keys.select(F.col(key_col).cast("string").alias(key_col)).distinct()
+    return distinct.mapInPandas(run, schema)

@@ -86,3 +86,17 @@ def lookup_records(lines: DataFrame) -> DataFrame:
             .join(valid, "snapshot_id")
             .select("snapshot_id", "user_id", F.col("names.first_name").alias("first_name"),
                     F.col("names.last_name").alias("last_name"), "written_ts"))
+
+
+def read_lookup_file(spark, path: str, snapshot_id: int, written_ts=None) -> DataFrame:
+    """Lines of a newline-delimited JSON lookup file as ``snapshot_id, written_ts, line_no, line``.
+
+    Each file is read whole (``wholetext``) and split into lines, so line numbers follow the file
+    even when Spark would split it; use it for lookup files, which are bounded in size. A file
+    that does not end in a newline still yields its last line; a final newline adds no line.
+    """
+    raw = spark.read.text(path, wholetext=True)
+    ts = F.lit(written_ts).cast("timestamp") if written_ts is not None else F.current_timestamp()
+    lines = raw.select(F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line"))
+    return lines.select(F.lit(snapshot_id).cast("bigint").alias("snapshot_id"), ts.alias("written_ts"),
+                        (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
