@@ -1,6 +1,6 @@
-"""Reference SQL, in DuckDB's dialect, for the queries whose result SQL can state.
+"""Expected-result SQL, in DuckDB's dialect, for the queries whose result SQL can state.
 
-Each file in ``reference_sql`` is named after the query it checks and reads the tables as views
+Each file in ``expected_sql`` is named after the query it checks and reads the tables as views
 under their own names. The test suite runs each one with DuckDB over the same Parquet tables and
 compares the result with the Spark query's.
 """
@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-REFERENCE_SQL_DIR = os.path.join(os.path.dirname(__file__), "reference_sql")
+EXPECTED_SQL_DIR = os.path.join(os.path.dirname(__file__), "expected_sql")
 
 
-def load_oracles(folder: str = REFERENCE_SQL_DIR) -> dict[str, str]:
+def load_expected_sql(folder: str = EXPECTED_SQL_DIR) -> dict[str, str]:
     out = {}
     for name in sorted(os.listdir(folder)):
         if name.endswith(".sql"):
