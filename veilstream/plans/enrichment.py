@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veilstream.functions.time import floor_ts
@@ -182,9 +182,9 @@ def service_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gender_share_of_name_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of accepted name messages per returned gender, failed calls included."""
-    rows = enrich_service_batch(spark, data_dir)
-    counts = rows.groupBy("gender").agg(F.count(F.lit(1)).alias("messages"))
-    total = rows.select(F.count(F.lit(1))).scalar()
+    counts = enrich_service_batch(spark, data_dir).groupBy("gender").agg(F.count(F.lit(1)).alias("messages"))
+    # One row per gender value: the total is a window over that small table, in the same job.
+    total = F.sum("messages").over(Window.partitionBy())
     return counts.select("gender", "messages", (F.col("messages") / total).alias("share"))
 
 
