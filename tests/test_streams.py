@@ -111,3 +111,19 @@ def test_window_counts_and_landing(spark, odd):
     landed = ST.ingest_messages_to_table(spark, odd)
     assert landed.count() == landed.select("msg_id").distinct().count() == \
         EN.read_table(spark, odd, "messages").select("msg_id").distinct().count()
+
+
+def test_warm_table_cache_fetches_nothing(spark, sf001):
+    from veilstream.operators import enrich as E
+    rows = EN.user_rows(EN.read_table(spark, sf001, "messages"))
+    profiles = EN.read_table(spark, sf001, "user_profiles")
+    clock = rows.agg(F.max("received_ts")).scalar()
+    empty = spark.createDataFrame([], E.CACHE_SCHEMA)
+    first, fetched = E.enrich_from_table_cached(rows, profiles, empty, clock)
+    fetched = fetched.cache()
+    second, fetched_again = E.enrich_from_table_cached(rows, profiles, fetched, clock)
+    assert fetched.count() == rows.select("user_id").distinct().count()
+    assert fetched_again.count() == 0
+    cols = EN.TABLE_COLUMNS
+    assert same(first.select(*cols), second.select(*cols))
+    assert same(first.select(*cols), EN.table_rows(EN.read_table(spark, sf001, "messages"), profiles))
