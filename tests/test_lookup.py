@@ -119,3 +119,10 @@ def test_upsert_rerun_is_unchanged(spark, sf001):
     source = LF.lookup_records(ln).filter(f"snapshot_id = {latest_id}")
     again = merge_profiles(latest_profiles(merged.drop("action")), source)
     assert {r.action for r in again.collect()} == {"unchanged"}
+
+
+def test_invalid_or_absent_version_fails_at_start(spark, sf001):
+    with pytest.raises(ValueError, match="invalid"):
+        LK.lookup_version(spark, sf001, 4)
+    with pytest.raises(ValueError, match="does not exist"):
+        LK.lookup_version(spark, sf001, 99)

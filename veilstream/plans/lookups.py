@@ -33,11 +33,12 @@ def load_user_lookup_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_version(spark: SparkSession, data_dir: str, version: int = DEFAULT_VERSION) -> DataFrame:
     """Users of one version; fails when that version is invalid or absent."""
     report = LF.quality_report(lines(spark, data_dir)).filter(F.col("snapshot_id") == version)
-    row = LF.rejection_reasons(report).first()
-    if row is not None:
-        raise ValueError(f"lookup version {version} is invalid: {row['reason']}")
-    if report.limit(1).count() == 0:
+    row = report.first()
+    if row is None:
         raise ValueError(f"lookup version {version} does not exist")
+    if not row["valid"]:
+        reason = LF.rejection_reasons(spark.createDataFrame([row], report.schema)).first()["reason"]
+        raise ValueError(f"lookup version {version} is invalid: {reason}")
     return (LF.lookup_records(lines(spark, data_dir)).filter(F.col("snapshot_id") == version)
             .select("user_id", "first_name", "last_name"))
 

@@ -31,7 +31,14 @@ class BatchTables:
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
     def write(self, name: str, df: DataFrame, batch_id: int, partition_by: tuple = ()) -> None:
-        """Write one batch's rows; a replay of the same batch id replaces them."""
+        """Write one batch's rows; a replay of the same batch id replaces them.
+
+        Partitioned writes are rebalanced on the partition columns: adaptive execution merges small
+        partitions into few files per value and splits a value that holds most rows, so one busy
+        date never lands on one task.
+        """
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         (df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by, "batch_id").parquet(self.path(name)))
