@@ -166,7 +166,9 @@ class FpeKey:
 
 
 def _apply(df: DataFrame, col: Column, key: FpeKey, out: str, decrypt: bool) -> DataFrame:
-    bound = df.withColumn("_fpe_in", col).withColumn("_fpe_k", key.key_column())
+    from veilstream.session import spread
+
+    bound = spread(df).withColumn("_fpe_in", col).withColumn("_fpe_k", key.key_column())
     expr = F.expr(ff3_sql("_fpe_in", "_fpe_k", key.tweak_hex, key.alphabet, decrypt))
     ok = valid_input(F.col("_fpe_in"), key.alphabet)
     return bound.withColumn(out, F.when(ok, expr)).drop("_fpe_in", "_fpe_k")

@@ -47,10 +47,12 @@ def regex_spans(texts: DataFrame, id_col: str, text_col: str, pattern: str) -> D
 
     ``gap`` is the text between the previous match (or the start) and this one.
     """
+    from veilstream.session import spread
+
     text = F.col(text_col)
     parts = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), 0).alias("m"),
                          F.split(text, pattern, -1).alias("g"))
-    ex = (texts.filter(text.isNotNull() & (F.length(text) > 0))
+    ex = (spread(texts.filter(text.isNotNull() & (F.length(text) > 0)))
           .select(id_col, F.posexplode(parts).alias("idx", "p"))
           .filter(F.col("p.m").isNotNull())
           .select(id_col, "idx", F.col("p.m").alias("quote"), F.col("p.g").alias("gap")))

@@ -98,3 +98,13 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.join("veilstream", os.path.relpath(full, pkg_dir)))
     spark.sparkContext.addPyFile(local)
     spark.conf.set("veilstream.shipped", "true")
+
+
+def spread(df, min_partitions: int | None = None):
+    """Round-robin ``df`` over at least ``min_partitions`` tasks (default: the cluster's cores)
+    before CPU-heavy per-row work, when its input has fewer partitions than that. A large table
+    already has many splits and is left as it is."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
