@@ -51,19 +51,13 @@ class KeyRing:
         spark.createDataFrame([(_secrets.token_hex(32),)], "value string").coalesce(1).write.text(path)
         return cls.from_file(spark, path)
 
+    def material(self) -> Column:
+        """All derived keys as one struct, read by a single scalar subquery."""
+        return self.table.select(F.struct("enc_key", "ipad", "opad")).scalar()
+
     def enc_key(self) -> Column:
         return self.table.select("enc_key").scalar()
 
-    def ipad(self) -> Column:
-        return self.table.select("ipad").scalar()
-
-    def opad(self) -> Column:
-        return self.table.select("opad").scalar()
-
-    def bind(self, df: DataFrame) -> DataFrame:
-        """Add the key columns ``_enc, _ipad, _opad`` for use inside lambdas (no subqueries there)."""
-        return df.withColumn("_enc", self.enc_key()).withColumn("_ipad", self.ipad()).withColumn("_opad", self.opad())
-
 
 def hmac_sha256(ipad: Column, opad: Column, data: Column) -> Column:
     """HMAC-SHA-256 from the padded inner and outer keys."""
@@ -83,7 +77,8 @@ def token_from_parts(text: Column, enc: Column, ipad: Column, opad: Column,
 
 def token(text: Column, keys: KeyRing, label: str = DEFAULT_LABEL) -> Column:
     """Token of ``text`` under ``keys``; usable anywhere except inside lambdas."""
-    return token_from_parts(text, keys.enc_key(), keys.ipad(), keys.opad(), label)
+    m = keys.material()
+    return token_from_parts(text, m["enc_key"], m["ipad"], m["opad"], label)
 
 
 def open_token_body(b64: Column, enc: Column) -> Column:
