@@ -39,8 +39,7 @@ def lookup_version(spark: SparkSession, data_dir: str, version: int = DEFAULT_VE
     if not row["valid"]:
         reason = LF.rejection_reasons(spark.createDataFrame([row], report.schema)).first()["reason"]
         raise ValueError(f"lookup version {version} is invalid: {reason}")
-    return (LF.lookup_records(lines(spark, data_dir)).filter(F.col("snapshot_id") == version)
-            .select("user_id", "first_name", "last_name"))
+    return LF.version_records(lines(spark, data_dir), version)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

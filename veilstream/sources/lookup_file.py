@@ -77,6 +77,14 @@ def valid_versions(lines: DataFrame) -> DataFrame:
     return quality_report(lines).filter("valid").select("snapshot_id", "written_ts")
 
 
+def version_records(lines: DataFrame, snapshot_id: int) -> DataFrame:
+    """``user_id, first_name, last_name`` of one version already known to be valid; the version
+    filter reaches the scan, so only that version's lines are read."""
+    one = classify_lines(lines.filter(F.col("snapshot_id") == snapshot_id))
+    return (_last_per_user(one)
+            .select("user_id", F.col("names.first_name").alias("first_name"), F.col("names.last_name").alias("last_name")))
+
+
 def lookup_records(lines: DataFrame) -> DataFrame:
     """``snapshot_id, user_id, first_name, last_name, written_ts`` of all valid versions."""
     classified = classify_lines(lines)

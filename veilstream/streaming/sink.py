@@ -62,6 +62,8 @@ class BatchTables:
 def new_rows(tables: BatchTables, seen_table: str, rows: DataFrame, batch_id: int, key: str = "msg_id",
              ts_col: str = "publish_ts") -> DataFrame:
     """Drop rows whose key an earlier batch already recorded in ``seen_table``."""
+    if not tables._exists(seen_table):
+        return rows
     dates = [r[0] for r in rows.select(utc_date(ts_col)).distinct().collect()]
     seen = tables.earlier_keys(seen_table, batch_id, key, dates)
     return rows if seen is None else rows.join(seen, key, "left_anti")
