@@ -126,3 +126,20 @@ def test_invalid_or_absent_version_fails_at_start(spark, sf001):
         LK.lookup_version(spark, sf001, 4)
     with pytest.raises(ValueError, match="does not exist"):
         LK.lookup_version(spark, sf001, 99)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_lookup_coverage_by_version(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    versions = brute.lookup_versions(d)
+    msgs = brute.valid_user_messages(d)
+    per_user = {}
+    for m in msgs:
+        per_user[m["user_id"]] = per_user.get(m["user_id"], 0) + 1
+    got = {r.snapshot_id: r for r in EN.lookup_coverage_by_version(spark, d).collect()}
+    assert set(got) == {s for s, v in versions.items() if v[1]}
+    for sid, r in got.items():
+        users = versions[sid][2]
+        assert r.known_users == sum(1 for u in per_user if u in users)
+        assert r.known_messages == sum(n for u, n in per_user.items() if u in users)
+        assert (r.message_users, r.messages) == (len(per_user), len(msgs))

@@ -98,3 +98,19 @@ def test_ok_plus_err_equals_distinct_ids(spark, sf001):
     v = M.validate_messages(spark, sf001)
     distinct = M.messages(spark, sf001).select("msg_id").distinct().count()
     assert v.count() == distinct
+
+
+def test_redelivery_report(spark, odd):
+    pdf = pd.read_parquet(os.path.join(odd, "messages.parquet"))
+    got = {r.subscription: r for r in M.redelivery_delay_report(spark, odd).collect()}
+    firsts = pdf.sort_values("received_ts").groupby("msg_id")
+    sub = firsts.subscription.first()
+    n = firsts.size()
+    spread = (firsts.received_ts.max() - firsts.received_ts.min()).dt.total_seconds()
+    for s, r in got.items():
+        ids = sub[sub == s].index
+        assert r.messages == len(ids)
+        assert r.redelivered == int((n[ids] > 1).sum())
+        assert r.extra_deliveries == int((n[ids] - 1).sum())
+        red = spread[ids][n[ids] > 1]
+        assert (r.max_delay_s is None and red.empty) or abs(r.max_delay_s - red.max()) < 1e-6

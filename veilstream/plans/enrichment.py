@@ -205,3 +205,25 @@ def reply_cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     _, new_entries = service_cached_rows(read_table(spark, data_dir, "messages"),
                                          read_table(spark, data_dir, "name_service"), cache, as_of)
     return E.refreshed_cache(cache, new_entries, as_of, CACHE_TTL_SECONDS)
+
+
+def lookup_coverage_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid lookup version: distinct users of accepted user messages it knows, and their
+    messages, to judge how much a reload would change the match rate.
+
+    Message users are reduced to one row per user before the join, so the join sees each user once
+    per version however many messages the user sent.
+    """
+    per_user = user_rows(read_table(spark, data_dir, "messages")).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    records = LF.lookup_records(lines(spark, data_dir)).select("snapshot_id", "user_id", "written_ts")
+    versions = LF.valid_versions(lines(spark, data_dir))
+    known = records.join(per_user, "user_id").groupBy("snapshot_id").agg(
+        F.count(F.lit(1)).alias("known_users"), F.sum("n").alias("known_messages"))
+    message_users = per_user.select(F.count(F.lit(1))).scalar()
+    all_messages = per_user.select(F.sum("n")).scalar()
+    return (versions.join(known, "snapshot_id", "left")
+            .select("snapshot_id", "written_ts", F.coalesce("known_users", F.lit(0)).alias("known_users"),
+                    message_users.alias("message_users"),
+                    F.coalesce("known_messages", F.lit(0)).cast("bigint").alias("known_messages"),
+                    all_messages.cast("bigint").alias("messages")))
