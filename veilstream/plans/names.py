@@ -47,7 +47,8 @@ def export_name_total_pages(spark: SparkSession, data_dir: str, page_size: int =
     """Every stored row once, written one folder per page of ``page_size`` rows."""
     store, rid = store_name_totals(spark, data_dir)
     out = f"{run_dir(spark, 'pages')}/name_totals"
-    return PG.export_pages(store, rid, out, page_size).select("page", "ordinal", "name", "total_people")
+    pages = PG.export_pages(store, rid, out, page_size)
+    return pages.select(F.col("page").cast("bigint").alias("page"), "ordinal", "name", "total_people")
 
 
 def top_k_name_totals(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
