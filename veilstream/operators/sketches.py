@@ -12,7 +12,7 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,11 +66,14 @@ def heavy_hitters(rows: DataFrame, key: str = "user_id", share: float = 0.01, k:
     schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("count", T.LongType()),
                            T.StructField("rows", T.LongType())])
     summaries = rows.select(F.col(key).cast("string").alias(key)).mapInPandas(_misra_gries(k, key), schema)
-    merged = summaries.groupBy(key).agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
-    # The merged summaries hold at most k keys per task, so the total is a window over a small table.
-    total = F.sum("rows").over(Window.partitionBy())
+    from veilstream.session import shared_dir
+
+    shared_dir(rows.sparkSession)
+    # At most k keys per task survive; the merged summaries are written once to the checkpoint
+    # folder so the row total and the threshold filter read them without a second pass.
+    merged = summaries.groupBy(key).agg(F.sum("count").alias("count"), F.sum("rows").alias("rows")).checkpoint()
+    total = merged.filter(F.col(key).isNull()).select(F.sum("rows")).scalar()
     cutoff = ((share / 2.0) + (share - 1.0 / (k + 1))) / 2.0
-    return (merged.withColumn("_n", total)
-            .filter(F.col(key).isNotNull() & F.col("count").isNotNull())
-            .filter(F.col("count") >= F.col("_n") * F.lit(cutoff))
+    return (merged.filter(F.col(key).isNotNull() & F.col("count").isNotNull())
+            .filter(F.col("count") >= total * F.lit(cutoff))
             .select(key, F.col("count").cast("bigint").alias("approx_messages")))
