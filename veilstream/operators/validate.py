@@ -65,9 +65,19 @@ def tag_messages(messages: DataFrame, keys: dict | None = None) -> DataFrame:
             .drop("_key"))
 
 
+def tag_then_dedupe(messages: DataFrame, columns: list[str], keys: dict | None = None) -> DataFrame:
+    """Tag every delivery map-side, then keep the earliest delivery's ``columns`` per msg_id.
+
+    Tagging depends only on the delivery itself, so the result equals tagging the earliest
+    delivery, but only the narrow tagged columns cross the shuffle, never the payloads.
+    """
+    tagged = tag_messages(messages, keys).select("msg_id", "received_ts", *columns)
+    return first_deliveries(tagged).drop("deliveries")
+
+
 def validate(messages: DataFrame, keys: dict | None = None) -> DataFrame:
     """``msg_id, subscription, status, reason, key_value``: one row per msg_id."""
-    return tag_messages(first_deliveries(messages), keys).select(
+    return tag_then_dedupe(messages, ["subscription", "status", "reason", "key_value"], keys).select(
         "msg_id", "subscription", "status", "reason", "key_value")
 
 
