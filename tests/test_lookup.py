@@ -143,3 +143,47 @@ def test_lookup_coverage_by_version(spark, request, folder):
         assert r.known_users == sum(1 for u in per_user if u in users)
         assert r.known_messages == sum(n for u, n in per_user.items() if u in users)
         assert (r.message_users, r.messages) == (len(per_user), len(msgs))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_reports_over_file_enrichment(spark, request, folder):
+    import os
+    import pandas as pd
+    d = request.getfixturevalue(folder)
+    versions = brute.lookup_versions(d)
+    users6 = versions[6][2]
+    msgs = brute.valid_user_messages(d)
+    # match rate by event and outcome
+    firsts = brute.first_messages(d)
+    rejected = sum(1 for r in firsts.itertuples() if r.subscription == "sub-user-events") - len(msgs)
+    exp = {}
+    for m in msgs:
+        k = (m["event"], "matched" if m["user_id"] in users6 else "unknown")
+        exp[k] = exp.get(k, 0) + 1
+    if rejected:
+        exp[(None, "rejected")] = rejected
+    got = {(r.event, r.outcome): r.messages for r in EN.enrichment_match_rate_by_event(spark, d).collect()}
+    assert got == exp
+    # unknown users
+    unk = {}
+    for m in msgs:
+        if m["user_id"] not in users6:
+            n, lo, hi = unk.get(m["user_id"], (0, m["publish_us"], m["publish_us"]))
+            unk[m["user_id"]] = (n + 1, min(lo, m["publish_us"]), max(hi, m["publish_us"]))
+    got = {r.user_id: (r.messages, _us(r.first_ts), _us(r.last_ts)) for r in EN.unknown_user_report(spark, d).collect()}
+    assert got == unk
+    # versions used by the change-driven job, and messages held before the first load
+    notices = pd.read_parquet(os.path.join(d, "file_notices.parquet")).groupby("notice_id").received_ts.min()
+    loads = sorted((_us(t), brute.latest_valid_at(versions, _us(t), False)) for t in notices)
+    loads = [(t, s) for t, s in loads if s is not None]
+    usage = {}
+    for m in msgs:
+        before = [s for t, s in loads if t <= m["publish_us"]]
+        sid = before[-1] if before else loads[0][1]
+        n, k = usage.get(sid, (0, 0))
+        usage[sid] = (n + 1, k + (m["user_id"] in versions[sid][2]))
+    got = {r.snapshot_id: (r.messages, r.matched) for r in EN.snapshot_usage_on_change(spark, d).collect()}
+    assert got == usage
+    held = {m["msg_id"] for m in msgs if m["publish_us"] < loads[0][0]}
+    got = EN.hold_until_snapshot(spark, d).collect()
+    assert {r.msg_id for r in got} == held and all(r.snapshot_id == loads[0][1] for r in got)

@@ -127,3 +127,23 @@ def parse_user_events(messages: DataFrame) -> DataFrame:
     """User event messages that are one JSON object, as typed columns."""
     tagged = tag_messages(first_deliveries(messages).filter(F.col("subscription") == USER_SUBSCRIPTION))
     return user_event_fields(tagged.filter(F.col("reason").isNull() | (F.col("reason") != MALFORMED)))
+
+
+def user_keys(messages: DataFrame) -> DataFrame:
+    """Accepted user event messages without their payload: ``msg_id, publish_ts, received_ts,
+    user_id, event``, one per msg_id (earliest delivery). Tags are computed per delivery before
+    the shuffle, so reports that need no payload never move one."""
+    tagged = tag_messages(messages).select(
+        "msg_id", "received_ts", "publish_ts", "subscription", "status",
+        F.col("key_value").alias("user_id"), J.field_text(F.col("parsed"), "event").alias("event"))
+    firsts = first_deliveries(tagged).drop("deliveries")
+    return (firsts.filter((F.col("subscription") == USER_SUBSCRIPTION) & (F.col("status") == "ok"))
+            .select("msg_id", "publish_ts", "received_ts", "user_id", "event"))
+
+
+def dead_letters_narrow(messages: DataFrame) -> DataFrame:
+    """Dead letters whose payload crosses the shuffle only for rejected deliveries."""
+    tagged = tag_messages(messages).select(
+        "msg_id", "received_ts", "subscription", "status", "reason",
+        F.when(F.col("status") == "err", F.col("payload")).alias("payload"))
+    return dead_letters(first_deliveries(tagged))

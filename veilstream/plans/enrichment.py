@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from veilstream.functions import json as J
 from veilstream.functions.time import floor_ts
 from veilstream.operators import enrich as E
 from veilstream.operators import lookup as L
@@ -46,11 +47,11 @@ def file_rows(messages: DataFrame, lookup: DataFrame) -> DataFrame:
     return E.enrich_from_lookup(user_rows(messages), lookup).select(*FILE_COLUMNS)
 
 
-def versioned_rows(messages: DataFrame, lookup_lines: DataFrame, pick) -> DataFrame:
+def versioned_rows(messages: DataFrame, lookup_lines: DataFrame, pick, rows: DataFrame | None = None) -> DataFrame:
     """Enrich from the version ``pick(rows, versions)`` assigns to each message."""
     versions = LF.valid_versions(lookup_lines)
     records = LF.lookup_records(lookup_lines).select("snapshot_id", "user_id", "first_name", "last_name")
-    rows = pick(user_rows(messages), versions)
+    rows = pick(user_rows(messages) if rows is None else rows, versions)
     return E.enrich_from_lookup(rows, records, by_version=True)
 
 
@@ -73,13 +74,17 @@ def windowed_rows(messages: DataFrame, lookup_lines: DataFrame, window_s: int =
     return versioned_rows(messages, lookup_lines, pick).select(*FILE_COLUMNS, "window_start", "snapshot_id")
 
 
-def on_change_rows(messages: DataFrame, lookup_lines: DataFrame, notices: DataFrame) -> DataFrame:
-    """Each message uses the load of the latest change notification at or before it."""
+def on_change_pick(notices: DataFrame):
     def pick(rows, versions):
         steps = L.load_steps(L.notice_loads(notices, versions))
         first = F.lit(steps[0][1]) if steps else None
         return rows.withColumn("snapshot_id", L.latest_at_or_before(F.col("publish_ts"), steps, first))
-    return versioned_rows(messages, lookup_lines, pick).select(*FILE_COLUMNS, "snapshot_id")
+    return pick
+
+
+def on_change_rows(messages: DataFrame, lookup_lines: DataFrame, notices: DataFrame) -> DataFrame:
+    """Each message uses the load of the latest change notification at or before it."""
+    return versioned_rows(messages, lookup_lines, on_change_pick(notices)).select(*FILE_COLUMNS, "snapshot_id")
 
 
 def enrich_periodic_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,10 +107,12 @@ def enrich_strict(spark: SparkSession, data_dir: str, version: int = DEFAULT_VER
 
 def enrichment_match_rate_by_event(spark: SparkSession, data_dir: str, version: int = DEFAULT_VERSION) -> DataFrame:
     """Messages per event type and outcome: matched, unknown or rejected."""
-    firsts = V.first_deliveries(read_table(spark, data_dir, "messages"))
-    tagged = V.tag_messages(firsts.filter(F.col("subscription") == USER_SUBSCRIPTION))
-    ok, err = V.split_ok_err(tagged)
-    enriched = E.enrich_from_lookup(E.user_messages(ok), lookup_version(spark, data_dir, version))
+    tagged = V.tag_messages(read_table(spark, data_dir, "messages")).select(
+        "msg_id", "received_ts", "subscription", "status", F.col("key_value").alias("user_id"),
+        J.field_text(F.col("parsed"), "event").alias("event"))
+    firsts = V.first_deliveries(tagged).filter(F.col("subscription") == USER_SUBSCRIPTION)
+    ok, err = V.split_ok_err(firsts)
+    enriched = E.enrich_from_lookup(ok, lookup_version(spark, data_dir, version))
     outcomes = (enriched.select("event", F.when(F.col("matched"), "matched").otherwise("unknown").alias("outcome"))
                 .unionByName(err.select(F.lit(None).cast("string").alias("event"), F.lit("rejected").alias("outcome"))))
     return outcomes.groupBy("event", "outcome").agg(F.count(F.lit(1)).alias("messages"))
@@ -113,14 +120,17 @@ def enrichment_match_rate_by_event(spark: SparkSession, data_dir: str, version:
 
 def unknown_user_report(spark: SparkSession, data_dir: str, version: int = DEFAULT_VERSION) -> DataFrame:
     """User ids the lookup does not know, with message counts and first and last times."""
-    return (enrich_file_batch(spark, data_dir, version).filter(~F.col("matched"))
+    rows = V.user_keys(read_table(spark, data_dir, "messages"))
+    return (E.enrich_from_lookup(rows, lookup_version(spark, data_dir, version)).filter(~F.col("matched"))
             .groupBy("user_id").agg(F.count(F.lit(1)).alias("messages"),
                                     F.min("publish_ts").alias("first_ts"), F.max("publish_ts").alias("last_ts")))
 
 
 def snapshot_usage_on_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages served from each lookup version by the change-driven job, and how many matched."""
-    return (enrich_on_change_batch(spark, data_dir).groupBy("snapshot_id")
+    rows = V.user_keys(read_table(spark, data_dir, "messages"))
+    enriched = versioned_rows(None, lines(spark, data_dir), on_change_pick(read_table(spark, data_dir, "file_notices")), rows)
+    return (enriched.groupBy("snapshot_id")
             .agg(F.count(F.lit(1)).alias("messages"), F.count_if("matched").alias("matched"),
                  F.min("publish_ts").alias("first_ts"), F.max("publish_ts").alias("last_ts")))
 
@@ -129,7 +139,7 @@ def hold_until_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted user messages published before the first lookup load, with their release."""
     versions = LF.valid_versions(lines(spark, data_dir))
     steps = L.load_steps(L.notice_loads(read_table(spark, data_dir, "file_notices"), versions))
-    rows = user_rows(read_table(spark, data_dir, "messages"))
+    rows = V.user_keys(read_table(spark, data_dir, "messages"))
     if not steps:
         return rows.select("msg_id", "publish_ts", F.lit(None).cast("timestamp").alias("released_ts"),
                            F.lit(None).cast("bigint").alias("snapshot_id"))
@@ -214,7 +224,7 @@ def lookup_coverage_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     Message users are reduced to one row per user before the join, so the join sees each user once
     per version however many messages the user sent.
     """
-    per_user = user_rows(read_table(spark, data_dir, "messages")).groupBy("user_id").agg(
+    per_user = V.user_keys(read_table(spark, data_dir, "messages")).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n"))
     records = LF.lookup_records(lines(spark, data_dir)).select("snapshot_id", "user_id", "written_ts")
     versions = LF.valid_versions(lines(spark, data_dir))
