@@ -72,7 +72,10 @@ def token_from_parts(text: Column, enc: Column, ipad: Column, opad: Column,
     iv = F.substring(hmac_sha256(ipad, opad, data), 1, 12)
     sealed = F.aes_encrypt(data, enc, F.lit("GCM"), F.lit("DEFAULT"), iv)
     b64 = F.regexp_replace(F.base64(sealed), r"[\r\n]", "")
-    return F.when(text.isNotNull(), F.concat(F.lit(label), F.lit("("), F.length(b64).cast("string"), F.lit("):"), b64))
+    # IV (12 bytes) + cipher text + tag (16 bytes), in base64: the length follows from the input
+    # size, so the encryption runs once per value.
+    n = (F.ceil((F.octet_length(data) + F.lit(28)) / F.lit(3)) * 4).cast("bigint")
+    return F.when(text.isNotNull(), F.concat(F.lit(label), F.lit("("), n.cast("string"), F.lit("):"), b64))
 
 
 def token(text: Column, keys: KeyRing, label: str = DEFAULT_LABEL) -> Column:

@@ -47,12 +47,10 @@ def regex_spans(texts: DataFrame, id_col: str, text_col: str, pattern: str) -> D
 
     ``gap`` is the text between the previous match (or the start) and this one.
     """
-    from veilstream.session import spread
-
     text = F.col(text_col)
     parts = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), 0).alias("m"),
                          F.split(text, pattern, -1).alias("g"))
-    ex = (spread(texts.filter(text.isNotNull() & (F.length(text) > 0)))
+    ex = (texts.filter(text.isNotNull() & (F.length(text) > 0))
           .select(id_col, F.posexplode(parts).alias("idx", "p"))
           .filter(F.col("p.m").isNotNull())
           .select(id_col, "idx", F.col("p.m").alias("quote"), F.col("p.g").alias("gap")))
@@ -85,10 +83,27 @@ def name_findings(texts: DataFrame, terms: DataFrame, id_col: str = "text_id", t
             .select(id_col, F.lit(PERSON).alias("type"), "start", "end", "quote"))
 
 
+def by_text(texts: DataFrame, id_col: str) -> DataFrame:
+    """Hash-partition texts by id once, so every later explode, per-text window, per-text
+    aggregate and the final join back find their input already partitioned and add no shuffle.
+    A text is bounded by its length, so no task holds more than whole texts."""
+    from veilstream.session import default_parallelism
+
+    n = max(default_parallelism(texts.sparkSession), texts.sparkSession.sparkContext.defaultParallelism)
+    return texts.repartition(n, id_col)
+
+
+def _core(texts: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Only the id and the text, partitioned by id: every finder branch shares this one exchange."""
+    return by_text(texts.select(id_col, text_col), id_col)
+
+
 def find_sensitive(texts: DataFrame, terms: DataFrame, types=None, id_col: str = "text_id",
-                   text_col: str = "body") -> DataFrame:
+                   text_col: str = "body", partitioned: bool = False) -> DataFrame:
     """All findings of the chosen types: ``id, type, start, end, quote`` (names inside addresses too)."""
     types = check_types(types)
+    if not partitioned:
+        texts = _core(texts, id_col, text_col)
     parts = []
     if EMAIL in types:
         parts.append(email_findings(texts, id_col, text_col))
@@ -143,10 +158,12 @@ def exclude_overlaps(findings: DataFrame, id_col: str = "text_id") -> DataFrame:
 
 
 def replaceable_findings(texts: DataFrame, terms: DataFrame, types=None, id_col: str = "text_id",
-                         text_col: str = "body", label: str = TK.DEFAULT_LABEL) -> DataFrame:
+                         text_col: str = "body", label: str = TK.DEFAULT_LABEL, partitioned: bool = False) -> DataFrame:
     """Findings to replace: names overlapping an address removed, and anything inside a string
     that already looks like a token left alone."""
-    found = find_sensitive(texts, terms, types, id_col, text_col)
+    if not partitioned:
+        texts = _core(texts, id_col, text_col)
+    found = find_sensitive(texts, terms, types, id_col, text_col, partitioned=True)
     marks = existing_tokens(texts, id_col, text_col, label)
     both = found.unionByName(marks)
     kept = drop_overlapping(both, {PERSON: [EMAIL, TOKEN], EMAIL: [TOKEN]}, id_col)
@@ -167,7 +184,8 @@ def splice(text: Column, spans: Column) -> Column:
 def deidentify(texts: DataFrame, terms: DataFrame, keys: TK.KeyRing, types=None, id_col: str = "text_id",
                text_col: str = "body", label: str = TK.DEFAULT_LABEL) -> DataFrame:
     """Replace findings by tokens: ``id, <text_col>, n_email, n_name`` plus the other input columns."""
-    found = replaceable_findings(texts, terms, types, id_col, text_col, label)
+    found = replaceable_findings(_core(texts, id_col, text_col), terms, types, id_col, text_col, label,
+                                 partitioned=True)
     tokens = found.withColumn("repl", TK.token(F.col("quote"), keys, label))
     per_text = (tokens.groupBy(id_col)
                 .agg(F.array_sort(F.collect_list(F.struct("start", "end", "repl"))).alias("_spans"),
