@@ -36,6 +36,13 @@ def test_distinct_users_within_five_percent(spark, sf001):
         assert r.messages == m and abs(r.approx_users - u) <= 0.05 * u
 
 
+def test_day_sketches_combine(spark, sf001):
+    sketches = AN.daily_user_sketches(spark, sf001)
+    span = S.estimate_span(sketches).first()
+    exact = M.valid_user_keys(spark, sf001).agg(F.countDistinct("user_id").alias("u"), F.count(F.lit(1)).alias("m")).first()
+    assert span.messages == exact.m and abs(span.approx_users - exact.u) <= 0.05 * exact.u
+
+
 def test_sample_is_repeatable(spark, sf001):
     a = M.sample_messages_for_audit(spark, sf001, seed=7).select("msg_id").collect()
     b = M.sample_messages_for_audit(spark, sf001, seed=7).select("msg_id").collect()

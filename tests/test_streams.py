@@ -23,6 +23,7 @@ def same(a, b):
     (ST.enrich_from_file_stream, EN.enrich_file_batch),
     (ST.enrich_on_change_stream, EN.enrich_on_change_batch),
     (ST.enrich_from_service_cached_stream, EN.enrich_service_cached_batch),
+    (ST.enrich_from_table_stream, EN.enrich_table_batch),
 ])
 def test_stream_equals_batch_on_odd_rows(spark, odd, stream_fn, batch_fn):
     assert same(stream_fn(spark, odd), batch_fn(spark, odd))

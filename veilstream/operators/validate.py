@@ -32,13 +32,6 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
             .select("msg_id", *[F.col(f"_m.{c}").alias(c) for c in cols], "received_ts", "deliveries"))
 
 
-def _required_key(subscription: Column, keys: dict) -> Column:
-    expr = None
-    for sub, key in keys.items():
-        expr = F.when(subscription == sub, F.lit(key)) if expr is None else expr.when(subscription == sub, F.lit(key))
-    return expr
-
-
 def tag_messages(messages: DataFrame, keys: dict | None = None) -> DataFrame:
     """Add ``parsed`` (VARIANT), ``status``, ``reason`` and ``key_value`` to deduplicated messages.
 
