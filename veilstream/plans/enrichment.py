@@ -208,13 +208,22 @@ def cache_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("names"), F.sum("n").alias("messages")))
 
 
-def reply_cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reply cache after one cached run: expired entries dropped, fetched replies added."""
+def reply_cache_refresh(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
+    """The reply cache after one cached run: expired entries dropped, fetched replies added.
+
+    The new cache is written as the next version of the cache table, so readers switch from the
+    old cache to the new one in one step.
+    """
+    from veilstream.session import run_dir
+    from veilstream.storage import VersionedTable
+
     as_of = as_of_utc(CACHE_AS_OF)
     cache = read_table(spark, data_dir, "reply_cache")
     _, new_entries = service_cached_rows(read_table(spark, data_dir, "messages"),
                                          read_table(spark, data_dir, "name_service"), cache, as_of)
-    return E.refreshed_cache(cache, new_entries, as_of, CACHE_TTL_SECONDS)
+    table = VersionedTable(spark, cache_dir or f"{run_dir(spark, 'reply-cache')}/reply_cache")
+    table.replace(E.refreshed_cache(cache, new_entries, as_of, CACHE_TTL_SECONDS))
+    return table.read()
 
 
 def lookup_coverage_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
