@@ -1,6 +1,6 @@
 WITH firsts AS (
-  SELECT msg_id, arg_min(subscription, received_ts) AS subscription, arg_min(payload, received_ts) AS payload,
-         arg_min(publish_ts, received_ts) AS publish_ts
+  SELECT msg_id, arg_min_null(subscription, received_ts) AS subscription, arg_min_null(payload, received_ts) AS payload,
+         arg_min_null(publish_ts, received_ts) AS publish_ts
   FROM messages GROUP BY msg_id
 ), parsed AS (
   SELECT f.*,
@@ -8,7 +8,7 @@ WITH firsts AS (
          CASE subscription WHEN 'sub-user-events' THEN 'user_id' WHEN 'sub-name-events' THEN 'first_name' END AS k
   FROM firsts f
 ), kv AS (
-  SELECT p.msg_id, arg_max(e.value, e.id) AS v, arg_max(e.type, e.id) AS t
+  SELECT p.msg_id, arg_max_null(e.value, e.id) AS v, arg_max_null(e.type, e.id) AS t
   FROM parsed p, json_each(CASE WHEN p.is_obj THEN p.payload ELSE '{}' END) e
   WHERE e.key = p.k
   GROUP BY p.msg_id
@@ -22,7 +22,7 @@ WITH firsts AS (
   FROM parsed p LEFT JOIN kv USING (msg_id)
 ), name_msgs AS (
   SELECT t.msg_id, t.publish_ts, t.key_value AS first_name,
-         (SELECT arg_max(CASE WHEN e.type = 'NULL' THEN NULL WHEN e.type = 'VARCHAR' THEN e.value ->> '$' ELSE CAST(e.value AS VARCHAR) END, e.id)
+         (SELECT arg_max_null(CASE WHEN e.type = 'NULL' THEN NULL WHEN e.type = 'VARCHAR' THEN e.value ->> '$' ELSE CAST(e.value AS VARCHAR) END, e.id)
           FROM json_each(t.payload) e WHERE e.key = 'last_name') AS last_name,
          t.payload
   FROM tagged t WHERE t.status = 'ok' AND t.subscription = 'sub-name-events'
@@ -32,7 +32,7 @@ WITH firsts AS (
          CASE WHEN s.status = 200 THEN s.probability END AS probability
   FROM name_msgs m LEFT JOIN name_service s ON s.name = m.first_name
 ), cache_live AS (
-  SELECT cache_key, arg_max(reply, stored_ts) AS reply, max(stored_ts) AS stored_ts FROM reply_cache
+  SELECT cache_key, arg_max_null(reply, stored_ts) AS reply, max(stored_ts) AS stored_ts FROM reply_cache
   WHERE stored_ts > TIMESTAMPTZ '2024-04-01 00:00:00+00' - INTERVAL 1 DAY GROUP BY cache_key
 ), cache_any AS (
   SELECT DISTINCT cache_key FROM reply_cache

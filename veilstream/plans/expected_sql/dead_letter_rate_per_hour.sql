@@ -1,6 +1,6 @@
 WITH firsts AS (
-  SELECT msg_id, arg_min(subscription, received_ts) AS subscription, arg_min(payload, received_ts) AS payload,
-         arg_min(publish_ts, received_ts) AS publish_ts
+  SELECT msg_id, arg_min_null(subscription, received_ts) AS subscription, arg_min_null(payload, received_ts) AS payload,
+         arg_min_null(publish_ts, received_ts) AS publish_ts
   FROM messages GROUP BY msg_id
 ), parsed AS (
   SELECT f.*,
@@ -8,7 +8,7 @@ WITH firsts AS (
          CASE subscription WHEN 'sub-user-events' THEN 'user_id' WHEN 'sub-name-events' THEN 'first_name' END AS k
   FROM firsts f
 ), kv AS (
-  SELECT p.msg_id, arg_max(e.value, e.id) AS v, arg_max(e.type, e.id) AS t
+  SELECT p.msg_id, arg_max_null(e.value, e.id) AS v, arg_max_null(e.type, e.id) AS t
   FROM parsed p, json_each(CASE WHEN p.is_obj THEN p.payload ELSE '{}' END) e
   WHERE e.key = p.k
   GROUP BY p.msg_id
