@@ -50,13 +50,17 @@ def apply_settings(spark: SparkSession) -> None:
             spark.conf.set(k, v)
 
 
+# Local fallback folders, one per Spark application, used only when no shared folder is named.
+_LOCAL_DIRS: dict = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; a fresh local one only if unset."""
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir() or _LOCAL_DIRS.get(sc.applicationId)
     if not path:
         path = tempfile.mkdtemp(prefix="veilstream-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        _LOCAL_DIRS[sc.applicationId] = path
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")
