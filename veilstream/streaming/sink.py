@@ -48,15 +48,22 @@ class BatchTables:
         return df if keep_batch else df.drop("batch_id")
 
     def earlier_keys(self, name: str, batch_id: int, key: str, dates: list | None = None) -> DataFrame | None:
-        """Keys written by batches before ``batch_id`` (only the given publish dates, if any)."""
+        """Keys written by batches before ``batch_id`` (only the given publish dates, if any).
+
+        With dates, only those dates' folders are listed and read, so the cost follows the dates
+        a batch touches, not the age of the table.
+        """
         if not self._exists(name):
             return None
-        df = self.spark.read.parquet(self.path(name)).filter(F.col("batch_id") < int(batch_id))
-        if dates is not None:
-            if not dates:
+        if dates is None:
+            df = self.spark.read.parquet(self.path(name))
+        else:
+            folders = [f"publish_date={d.isoformat()}" for d in dates]
+            paths = [f"{self.path(name)}/{f}" for f in folders if self._exists(f"{name}/{f}")]
+            if not paths:
                 return None
-            df = df.filter(F.col("publish_date").isin(dates))
-        return df.select(key)
+            df = self.spark.read.option("basePath", self.path(name)).parquet(*paths)
+        return df.filter(F.col("batch_id") < int(batch_id)).select(key)
 
 
 def new_rows(tables: BatchTables, seen_table: str, rows: DataFrame, batch_id: int, key: str = "msg_id",
