@@ -85,6 +85,15 @@ def version_records(lines: DataFrame, snapshot_id: int) -> DataFrame:
             .select("user_id", F.col("names.first_name").alias("first_name"), F.col("names.last_name").alias("last_name")))
 
 
+def records_of_versions(lines: DataFrame, snapshot_ids: list) -> DataFrame:
+    """``snapshot_id, user_id, first_name, last_name`` of versions already known to be valid; only
+    their lines are read (the filter reaches the scan)."""
+    some = classify_lines(lines.filter(F.col("snapshot_id").isin(list(snapshot_ids))))
+    return (_last_per_user(some)
+            .select("snapshot_id", "user_id", F.col("names.first_name").alias("first_name"),
+                    F.col("names.last_name").alias("last_name")))
+
+
 def lookup_records(lines: DataFrame) -> DataFrame:
     """``snapshot_id, user_id, first_name, last_name, written_ts`` of all valid versions."""
     classified = classify_lines(lines)
