@@ -42,16 +42,26 @@ def lookup_version(spark: SparkSession, data_dir: str, version: int = DEFAULT_VE
     return LF.version_records(lines(spark, data_dir), version)
 
 
+def valid_records(ln: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid versions and their records; the records are read by version id when the ids are few."""
+    versions = LF.valid_versions(ln)
+    steps = L.version_steps(versions)
+    if steps is None:
+        return versions, LF.lookup_records(ln)
+    return versions, LF.records_of_versions(ln, [sid for _, sid in steps])
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users added, removed or renamed between consecutive valid versions."""
-    ln = lines(spark, data_dir)
-    return L.snapshot_changes(LF.lookup_records(ln), LF.valid_versions(ln))
+    versions, records = valid_records(lines(spark, data_dir))
+    return L.snapshot_changes(records, versions)
 
 
 def user_lookup_history_scd2(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """Validity intervals of each user's names; merged into a history table."""
-    ln = lines(spark, data_dir)
-    history = L.lookup_history(LF.lookup_records(ln), LF.valid_versions(ln))
+    versions, records = valid_records(lines(spark, data_dir))
+    written = versions.select("snapshot_id", "written_ts")
+    history = L.lookup_history(records.join(written, "snapshot_id"), versions)
     table = VersionedTable(spark, history_dir or f"{run_dir(spark, 'history')}/user_lookup_history")
     table.merge(history, keys=["user_id", "valid_from"])
     return table.read()
