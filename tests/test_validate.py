@@ -114,3 +114,12 @@ def test_redelivery_report(spark, odd):
         assert r.extra_deliveries == int((n[ids] - 1).sum())
         red = spread[ids][n[ids] > 1]
         assert (r.max_delay_s is None and red.empty) or abs(r.max_delay_s - red.max()) < 1e-6
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_stage_counts_laws(spark, request, folder):
+    from veilstream.plans import streams as ST
+    d = request.getfixturevalue(folder)
+    c = {r.stage: r.rows for r in ST.observe_stage_counts(spark, d).collect()}
+    assert c["ok"] + c["err"] == c["distinct"] and c["matched"] + c["unknown"] == c["ok"]
+    assert c["delivered"] >= c["distinct"] and c["lookup_users"] > 0
