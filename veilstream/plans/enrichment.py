@@ -233,7 +233,7 @@ def reply_cache_refresh(spark: SparkSession, data_dir: str, cache_dir: str | Non
 
 def lookup_coverage_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid lookup version: distinct users of accepted user messages it knows, and their
-    messages, to judge how much a reload would change the match rate.
+    messages, to estimate how much a reload would change the match rate.
 
     Message users are reduced to one row per user before the join, so the join sees each user once
     per version however many messages the user sent.
