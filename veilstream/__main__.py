@@ -28,8 +28,9 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ != mod.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"] and fn.__doc__:
+            sig = inspect.signature(fn)
+            returns_frame = "DataFrame" in str(sig.return_annotation)
+            if list(sig.parameters)[:2] == ["spark", "data_dir"] and fn.__doc__ and returns_frame:
                 out[name] = fn
     return out
 
