@@ -50,3 +50,14 @@ def test_exact_multiple_and_empty(spark, tmp_path, n):
             break
         tokens += 1
     assert count == n and tokens == max(0, -(-n // 10) - 1)
+
+
+def test_page_larger_than_result_and_repeatable_reads(spark, sf001, tmp_path):
+    store = PG.ResultStore(spark, str(tmp_path / "store"))
+    rid = store.materialize(NM.name_totals(spark, sf001), NM.name_total_order())
+    n = store.size(rid)
+    page, token = PG.read_page(store, rid, n + 5)
+    assert token is None and page.count() == n
+    first = [r.name for r in PG.read_page(store, rid, 10)[0].collect()]
+    again = [r.name for r in PG.read_page(store, rid, 10)[0].collect()]
+    assert first == again
