@@ -73,3 +73,23 @@ def test_sample_transform(spark, sf001, tmp_path):
     ff3.register_sql_function(spark, k, "enc_name", pad_to=6, decrypt_fn="dec_name")
     r = spark.sql("SELECT enc_name('Ann') e, dec_name(enc_name('Ann')) d, enc_name('Zoë') bad").first()
     assert r.d == "Ann   " and len(r.e) == 6 and r.bad is None
+
+
+def test_name_encryption_round_trip_on_holders(spark, odd):
+    k = ff3.FpeKey(spark, PV.SAMPLE_FPE_KEY, PV.SAMPLE_FPE_TWEAK, ff3.NAME_ALPHABET)
+    ff3.register_sql_function(spark, k, "enc_first", pad_to=6, decrypt_fn="dec_first")
+    PV.holders(spark, odd).createOrReplaceTempView("holders_odd")
+    rows = spark.sql("SELECT first_name, enc_first(first_name) AS e, dec_first(enc_first(first_name)) AS d "
+                     "FROM holders_odd").collect()
+    seen = {}
+    for r in rows:
+        if r.first_name is None:
+            assert r.e is None
+            continue
+        padded = r.first_name + " " * max(0, 6 - len(r.first_name))
+        if r.e is None:
+            assert any(c not in ff3.NAME_ALPHABET for c in padded) or len(padded) > ff3.length_bounds(len(ff3.NAME_ALPHABET))[1]
+            continue
+        assert r.d == padded and len(r.e) == len(padded) and all(c in ff3.NAME_ALPHABET for c in r.e)
+        assert seen.setdefault(r.first_name, r.e) == r.e
+    assert len(set(seen.values())) == len(seen)
