@@ -39,3 +39,15 @@ def test_fetch_once_per_key_with_errors(spark):
     g, p = E.apply_fallback(F.lit(429), F.lit("male"), F.lit(1.0))
     r = spark.range(1).select(g.alias("g"), p.alias("p")).first()
     assert (r.g, r.p) == ("unknown", None)
+
+
+def test_strict_enrichment_passes_or_names_a_user(spark):
+    import pytest as _pytest
+    # Made-up messages and lookup rows.
+    msgs = spark.createDataFrame([(1, "a"), (2, "b")], "msg_id long, user_id string")
+    full = spark.createDataFrame([("a", "Ann", None), ("b", None, "Berg")], "user_id string, first_name string, last_name string")
+    ok = E.require_all_matched(E.enrich_from_lookup(msgs, full)).collect()
+    assert all(r.matched for r in ok) and {r.user_name for r in ok} == {"Ann ", " Berg"}
+    partial = full.filter("user_id = 'a'")
+    with _pytest.raises(LookupError, match="'b'"):
+        E.require_all_matched(E.enrich_from_lookup(msgs, partial))
