@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilstream.llm.components import connected_components
+from veilstream.llm.key_filter import key_filter, may_hold
 from veilstream.llm.tables import map_batches, store
 from veilstream.llm.words import U64, mix, shingle_sets
 
@@ -137,17 +138,26 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold_pct: int =
     emitted = filled.select("content", F.explode("segments").alias("segment"))
     shared = (emitted.groupBy("segment").agg(F.min("content").alias("cluster"), F.max("content").alias("last"))
               .filter("cluster <> last").select("segment", "cluster"))
-    members = store(emitted.join(shared, "segment").select("cluster", "content").distinct()
-                    .join(classes, "content"), "near-duplicate-clusters")
+    shared = store(shared, "near-duplicate-segments")
+    found = key_filter(shared, "segment")
 
-    heads = members.select(F.col("head").alias("doc_id")).distinct()
-    wanted = docs.join(heads, "doc_id", "left_semi")
+    def select(batch: pa.RecordBatch):
+        lists = batch.column(1)
+        segments = lists.flatten().to_numpy()
+        owner = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+        held = may_hold(found.value, segments)
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner[held])), pa.array(segments[held])], ["content", "segment"])
+
+    members = store(map_batches(filled.select("content", "segments"), select, "content long, segment long").join(shared, "segment")
+                    .select("cluster", "content").distinct().join(classes, "content"), "near-duplicate-clusters")
+    heads = key_filter(members.select(F.xxhash64("head").alias("head")), "head")
 
     def sets(batch: pa.RecordBatch):
-        yield pa.RecordBatch.from_arrays([batch.column(0), _lists(list(shingle_sets(batch.column(1), words)))],
+        wanted = pa.array(may_hold(heads.value, batch.column(2).to_numpy()))
+        yield pa.RecordBatch.from_arrays([batch.column(0).filter(wanted), _lists(list(shingle_sets(batch.column(1).filter(wanted), words)))],
                                          ["head", "grams"])
 
-    sets_of = map_batches(wanted, sets, "head long, grams array<long>")
+    sets_of = map_batches(docs.select("doc_id", "text", F.xxhash64("doc_id")), sets, "head long, grams array<long>")
     tiles = (members.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles")))
     tile = F.pmod(F.xxhash64("head"), F.col("tiles")).cast("int")
     placed = (members.join(tiles, "cluster").withColumn("tile", tile)
