@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame
 from veilstream.llm.tables import map_batches
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 300_000  # states kept by one Python worker; beyond it, it starts anew
+MAX_STATES = 150_000  # states kept by one Python worker; beyond it, it starts anew
 CHUNK = 4096  # tokens decoded at once
 NEVER = 1 << 60  # the rank of two parts that don't merge
-MAX_PIECES = 700_000  # pieces whose tokens one worker remembers
+MAX_PIECES = 400_000  # pieces whose tokens one worker remembers
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -64,6 +64,7 @@ class Transducer:
     def _restart(self) -> None:
         # A way to cut: tokens not emitted yet, the last token (-1: none), the beginning of the next.
         start = (((), -1, 0),)
+        self.fits: dict[int, bool] = {}
         self.ways = [start]
         self.number = {start: 0}
         self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
@@ -108,14 +109,18 @@ class Transducer:
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The state after ``byte`` and the tokens that have become final."""
-        ways = []
+        ways, fits = [], self.fits
         for waiting, last, node in self.ways[state]:
             node = self.next[node].get(byte)
             if node is None:
                 continue
             token = self.token_at[node]
-            if token >= 0 and self._fit(last, token):
-                ways.append(((*waiting, token), token, 0))
+            if token >= 0:
+                pair = last << 20 | token
+                if pair not in fits:
+                    fits[pair] = self._fit(last, token)
+                if fits[pair]:
+                    ways.append(((*waiting, token), token, 0))
             if self.next[node]:
                 ways.append((waiting, last, node))
         final = ways[0][0]

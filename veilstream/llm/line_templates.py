@@ -74,10 +74,13 @@ def drop_recurring_lines(docs: DataFrame, min_families: int = 4, min_tokens: int
 
     exact = _recurring(narrow, "template", min_families)
 
-    # Leaves that hold several different lines: take their most common line as the template's seed.
+    # Leaves that hold several different lines of several families: their most common line is the template's seed.
+    spread = (narrow.groupBy("leaf", "family1").count().groupBy("leaf").agg(F.count(F.lit(1)).alias("families"))
+              .filter(F.col("families") >= min_families).select("leaf"))
     leaves = (narrow.groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf")
               .agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("documents"), F.max_by("template", F.struct("n", "template")).alias("seed"))
               .filter((F.col("kinds") > 1) & (F.col("documents") >= min_families)).select("leaf", "seed"))
+    leaves = store(leaves.join(spread, "leaf", "left_semi"), "line-seeds")
     wanted = store(texts.select(F.array_distinct("lines").alias("lines")).select(F.explode("lines").alias("line")).filter(_tokens(F.col("line")) >= min_tokens)
                    .select(_leaf(F.col("line")).alias("leaf"), F.xxhash64("line").alias("template"), "line")
                    .join(leaves, "leaf").groupBy("leaf", "seed", "template").agg(F.first("line").alias("line")), "line-leaves")
