@@ -133,7 +133,7 @@ def _char_class(alphabet: str) -> str:
 def valid_input(x: Column, alphabet: str = DIGITS) -> Column:
     """The text uses only the alphabet and has a length the cipher accepts."""
     lo, hi = length_bounds(len(alphabet))
-    ok_chars = F.regexp(x, F.lit(f"^[{_char_class(alphabet)}]*$"))
+    ok_chars = F.regexp(x, F.lit(f"^[{_char_class(alphabet)}]*\\z"))
     return ok_chars & F.length(x).between(lo, hi)
 
 
@@ -204,7 +204,7 @@ def register_sql_function(spark: SparkSession, key: FpeKey, name: str = "encrypt
         inner = f"_{fn}_fpe_{uuid.uuid4().hex[:6]}"
         core = ff3_sql("x", "k", key.tweak_hex, key.alphabet, decrypt=dec)
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {inner}(x STRING, k BINARY) RETURNS STRING RETURN "
-                  f"CASE WHEN x RLIKE {_sql_str('^[' + cls + ']*$')} AND char_length(x) BETWEEN {lo} AND {hi} "
+                  f"CASE WHEN x RLIKE {_sql_str('^[' + cls + ']*\\z')} AND char_length(x) BETWEEN {lo} AND {hi} "
                   f"THEN {core} END")
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {fn}(s STRING) RETURNS STRING RETURN "
                   f"{inner}({src if not dec else 's'}, (SELECT revk FROM {view}))")

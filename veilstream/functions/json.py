@@ -7,16 +7,28 @@ and the raw text is kept beside them.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # JSON allows only space, tab, line feed and carriage return as white space.
+# Written behind a text before parsing, new in every run, so that no text can hold it.
+_MARK = uuid.uuid4().hex
+
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of the text, NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of the text, NULL when it is not exactly one JSON value.
+
+    The parser stops after the first value. So the text is parsed as the first element of an array,
+    and counts only if the mark behind it is the second.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{json.dumps(_MARK)}]")))
+    whole = F.try_variant_get(pair, "$[1]", "string") == _MARK
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_object(text: Column, parsed: Column) -> Column:
@@ -42,6 +54,17 @@ def field_text(parsed: Column, name: str) -> Column:
     return F.try_variant_get(parsed, f"$.{name}", "string")
 
 
+def source_text(text: Column, parsed: Column, name: str) -> Column:
+    """As ``field_text``, but other values than strings exactly as they are written in ``text``."""
+    value, kind = field_text(parsed, name), json_type(field_variant(parsed, name))
+    number = field_number(parsed, name)
+    # Spark rewrites numbers on every way to a string; the last spelling of the same number is the field's.
+    spellings = F.regexp_extract_all(text, F.lit(f'"{name}"[ \\t\\r\\n]*:[ \\t\\r\\n]*(-?[0-9][0-9.eE+-]*)'), 1)
+    spelled = F.element_at(F.filter(spellings, lambda x: x.try_cast("double") == number), -1)
+    return (F.when(kind == "STRING", value).when(number.isNotNull(), F.coalesce(spelled, value))
+            .when(value.isNotNull(), F.from_json(text, f"`{name}` string")[name]))
+
+
 def json_type(value: Column) -> Column:
     """Type name of a VARIANT value: STRING, BIGINT, DOUBLE, DECIMAL(p,s), OBJECT<..>, ARRAY<..>, VOID ..."""
     return F.schema_of_variant(value)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import dataclasses
 import re
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable, Iterator
 
@@ -50,8 +51,9 @@ class ModelSettings:
 
 
 class ExtractiveSummarizer:
-    """A local model: answers a summarisation prompt with the first sentences of its text.
+    """A local model: answers a summarisation prompt with the sentences that say most about its text.
 
+    A sentence counts by the mean frequency, over the whole text, of its longer words.
     It needs no network and no weights, so batch jobs run anywhere; pass another client factory
     to use a hosted model.
     """
@@ -66,8 +68,12 @@ class ExtractiveSummarizer:
     def generate(self, prompt: str) -> str:
         text = prompt.split(": ", 1)[1] if ": " in prompt else prompt
         text = " ".join(self._TAG.sub(" ", text).split())
-        parts = [p for p in self._SENT.split(text) if p]
-        reply = " ".join(parts[: self.sentences])
+        parts = list(dict.fromkeys(p for p in self._SENT.split(text) if p))
+        terms = [[w for w in re.findall(r"\w+", p.lower()) if len(w) > 3] for p in parts]
+        counts = Counter(w for t in terms for w in t)
+        weight = [sum(counts[w] for w in t) / (len(t) + 3) for t in terms]
+        best = sorted(range(len(parts)), key=lambda i: (-weight[i], i))[: self.sentences]
+        reply = " ".join(parts[i] for i in sorted(best))
         words = reply.split()
         return " ".join(words[: self.settings.max_output_tokens])
 

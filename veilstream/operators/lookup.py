@@ -1,49 +1,39 @@
 """Choosing a lookup version by time, and the history of the lookup across versions.
 
-Versions are few (one per file write), so the version list is read to the driver with a checked
-bound and turned into a ``CASE`` expression: every message picks its version map-side, with no
-join. Beyond the bound the same choice runs as an interval join that Spark plans itself.
+Versions are few beside messages: one per write of the lookup file. Their times are read to the
+driver and become one sorted array, in which every message finds its version map-side by binary
+search, with no join, however many versions there are.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Most versions held as literals in one expression; longer histories use an interval join.
-MAX_INLINE_VERSIONS = 512
-
 
-def version_steps(versions: DataFrame, ts_col: str = "written_ts", id_col: str = "snapshot_id",
-                  limit: int = MAX_INLINE_VERSIONS) -> list | None:
-    """``[(micros, id), ...]`` ordered by time, or None when there are more than ``limit``.
-
-    Times are microseconds since the epoch, so no time zone enters the comparison.
-    """
-    rows = (versions.select(F.unix_micros(ts_col).alias("us"), F.col(id_col))
-            .orderBy("us", id_col).limit(limit + 1).collect())
-    if len(rows) > limit:
-        return None
+def version_steps(versions: DataFrame, ts_col: str = "written_ts", id_col: str = "snapshot_id") -> list:
+    """``[(micros, id), ...]`` ordered by time. Times are microseconds since the epoch, so no time
+    zone enters the comparison."""
+    rows = versions.select(F.unix_micros(ts_col).alias("us"), F.col(id_col)).orderBy("us", id_col).collect()
     return [(r[0], r[1]) for r in rows]
 
 
 def latest_at_or_before(t: Column, steps: list, default: Column | None = None) -> Column:
-    """Value of the latest step whose time is at or before ``t``; ``default`` when none is."""
-    default = default if default is not None else F.lit(None)
+    """Value of the latest step whose time is at or before ``t``; ``default`` when none is. Of steps
+    at the same time the first counts."""
+    default = (F.lit(None) if default is None else default).cast("bigint")
     if not steps:
-        return default.cast("bigint")
-    expr = None
+        return default
+    first = {}
+    for ts, value in sorted(steps, key=lambda s: s[0]):
+        first.setdefault(ts, value)
+    times, values = (F.from_json(F.lit(json.dumps(list(x))), "array<bigint>") for x in (first.keys(), first.values()))
     us = F.unix_micros(t)
-    for ts, value in sorted(steps, key=lambda s: s[0], reverse=True):
-        cond = us >= F.lit(ts)
-        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
-    return expr.otherwise(default).cast("bigint")
-
-
-def _intervals(versions: DataFrame, ts_col: str, id_col: str) -> DataFrame:
-    w = Window.orderBy(ts_col, id_col)
-    return versions.select(F.col(ts_col).alias("_from"), F.col(id_col).alias("_vid"),
-                           F.lead(ts_col).over(w).alias("_to"))
+    strides = F.array(*[F.lit(1 << k) for k in reversed(range(len(first).bit_length()))])
+    count = F.aggregate(strides, F.lit(0), lambda n, stride: F.when(F.get(times, n + stride - 1) <= us, n + stride).otherwise(n))
+    return F.when(count > 0, F.get(values, count - 1)).otherwise(default)
 
 
 def assign_version(df: DataFrame, t: Column, versions: DataFrame, out_col: str = "snapshot_id",
@@ -54,15 +44,8 @@ def assign_version(df: DataFrame, t: Column, versions: DataFrame, out_col: str =
     When no version is that old, the first version is used if ``fallback_first``, else NULL.
     """
     steps = version_steps(versions, ts_col, id_col)
-    if steps is not None:
-        first = F.lit(steps[0][1]) if (steps and fallback_first) else None
-        return df.withColumn(out_col, latest_at_or_before(t, steps, first))
-    iv = _intervals(versions, ts_col, id_col)
-    joined = df.withColumn("_t", t).join(
-        iv, (F.col("_t") >= F.col("_from")) & (F.col("_to").isNull() | (F.col("_t") < F.col("_to"))), "left")
-    first_id = versions.select(F.min_by(id_col, F.struct(ts_col, id_col))).scalar()
-    chosen = F.coalesce(F.col("_vid"), first_id) if fallback_first else F.col("_vid")
-    return joined.withColumn(out_col, chosen.cast("bigint")).drop("_t", "_from", "_to", "_vid")
+    first = F.lit(steps[0][1]) if steps and fallback_first else None
+    return df.withColumn(out_col, latest_at_or_before(t, steps, first))
 
 
 def notice_loads(notices: DataFrame, versions: DataFrame) -> DataFrame:
@@ -80,10 +63,14 @@ def notice_loads(notices: DataFrame, versions: DataFrame) -> DataFrame:
 
 def load_steps(loads: DataFrame) -> list:
     """Times at which a notice loaded a version: ``[(received_ts, snapshot_id)]``."""
-    steps = version_steps(loads.filter(F.col("snapshot_id").isNotNull()), "received_ts", "snapshot_id")
-    if steps is None:
-        raise ValueError("too many change notifications to hold inline")
-    return steps
+    return version_steps(loads.filter(F.col("snapshot_id").isNotNull()), "received_ts", "snapshot_id")
+
+
+def _in_order(versions: DataFrame) -> DataFrame:
+    """``snapshot_id, idx, prev_id, next_id, next_ts`` of every version; one row per file write."""
+    w = Window.orderBy("written_ts", "snapshot_id")
+    return versions.select("snapshot_id", (F.row_number().over(w) - 1).alias("idx"), F.lag("snapshot_id").over(w).alias("prev_id"),
+                           F.lead("snapshot_id").over(w).alias("next_id"), F.lead("written_ts").over(w).alias("next_ts"))
 
 
 def tick_versions(spark, min_us: int | None, max_us: int | None, versions: DataFrame,
@@ -103,47 +90,27 @@ def tick_versions(spark, min_us: int | None, max_us: int | None, versions: DataF
 
 def snapshot_changes(records: DataFrame, versions: DataFrame) -> DataFrame:
     """Users added, removed or renamed between consecutive valid versions."""
-    steps = version_steps(versions)
-    if steps is None:
-        raise ValueError("too many lookup versions")
-    ids = [v for _, v in steps]
-    pairs = list(zip(ids[:-1], ids[1:]))
-    if not pairs:
-        return records.sparkSession.createDataFrame(
-            [], "from_snapshot bigint, to_snapshot bigint, user_id string, change string")
-    to_of = None
-    for a, b in pairs:
-        to_of = F.when(F.col("snapshot_id") == a, F.lit(b)) if to_of is None else to_of.when(F.col("snapshot_id") == a, F.lit(b))
-    from_of = None
-    for a, b in pairs:
-        from_of = F.when(F.col("to_snapshot") == b, F.lit(a)) if from_of is None else from_of.when(F.col("to_snapshot") == b, F.lit(a))
-    before = (records.withColumn("to_snapshot", to_of.cast("bigint")).filter(F.col("to_snapshot").isNotNull())
-              .select("to_snapshot", "user_id", F.col("first_name").alias("f0"), F.col("last_name").alias("l0"),
-                      F.lit(True).alias("in0")))
-    after = (records.filter(F.col("snapshot_id").isin([b for _, b in pairs]))
-             .select(F.col("snapshot_id").alias("to_snapshot"), "user_id", F.col("first_name").alias("f1"),
-                     F.col("last_name").alias("l1"), F.lit(True).alias("in1")))
+    order = _in_order(versions)
+    before = (records.join(order.filter("next_id is not null"), "snapshot_id")
+              .select(F.col("next_id").alias("to_snapshot"), "user_id", F.col("first_name").alias("f0"),
+                      F.col("last_name").alias("l0"), F.lit(True).alias("in0")))
+    pairs = order.filter("prev_id is not null").select(F.col("snapshot_id").alias("to_snapshot"), F.col("prev_id").alias("from_snapshot"))
+    after = (records.withColumnRenamed("snapshot_id", "to_snapshot").join(pairs, "to_snapshot", "left_semi")
+             .select("to_snapshot", "user_id", F.col("first_name").alias("f1"), F.col("last_name").alias("l1"),
+                     F.lit(True).alias("in1")))
     both = before.join(after, ["to_snapshot", "user_id"], "full_outer")
     change = (F.when(F.col("in0").isNull(), F.lit("added"))
               .when(F.col("in1").isNull(), F.lit("removed"))
               .when(~F.col("f0").eqNullSafe(F.col("f1")) | ~F.col("l0").eqNullSafe(F.col("l1")), F.lit("changed")))
-    return (both.withColumn("change", change).filter(F.col("change").isNotNull())
-            .select(from_of.cast("bigint").alias("from_snapshot"), F.col("to_snapshot").cast("bigint"),
-                    "user_id", "change"))
+    return (both.withColumn("change", change).filter(F.col("change").isNotNull()).join(pairs, "to_snapshot")
+            .select(F.col("from_snapshot").cast("bigint"), F.col("to_snapshot").cast("bigint"), "user_id", "change"))
 
 
 def lookup_history(records: DataFrame, versions: DataFrame) -> DataFrame:
     """Validity intervals of each user's names over consecutive valid versions (type 2 history)."""
-    steps = version_steps(versions)
-    if steps is None:
-        raise ValueError("too many lookup versions")
-    idx_of = None
-    for i, (_, v) in enumerate(steps):
-        idx_of = F.when(F.col("snapshot_id") == v, F.lit(i)) if idx_of is None else idx_of.when(F.col("snapshot_id") == v, F.lit(i))
-    ts_of_idx = F.timestamp_micros(F.element_at(F.array(*[F.lit(ts) for ts, _ in steps]), F.col("end_idx") + 2))
-    n = len(steps)
+    order = _in_order(versions)
     w = Window.partitionBy("user_id").orderBy("idx")
-    df = records.withColumn("idx", idx_of)
+    df = records.join(order.select("snapshot_id", "idx"), "snapshot_id")
     starts = (F.lag("idx").over(w).isNull() | (F.lag("idx").over(w) != F.col("idx") - 1)
               | ~F.lag("first_name").over(w).eqNullSafe(F.col("first_name"))
               | ~F.lag("last_name").over(w).eqNullSafe(F.col("last_name")))
@@ -152,8 +119,9 @@ def lookup_history(records: DataFrame, versions: DataFrame) -> DataFrame:
     grouped = runs.groupBy("user_id", "run").agg(
         F.min_by(F.struct("first_name", "last_name", "written_ts"), F.col("idx")).alias("s"),
         F.max("idx").alias("end_idx"))
-    valid_to = F.when(F.col("end_idx") < n - 1, ts_of_idx)
-    return grouped.select("user_id", F.col("s.first_name").alias("first_name"),
+    valid_to = F.col("next_ts")
+    ends = order.select(F.col("idx").alias("end_idx"), "next_ts")
+    return grouped.join(ends, "end_idx").select("user_id", F.col("s.first_name").alias("first_name"),
                           F.col("s.last_name").alias("last_name"),
                           F.col("s.written_ts").alias("valid_from"), valid_to.alias("valid_to"),
                           valid_to.isNull().alias("is_current"))

@@ -45,7 +45,7 @@ def tag_messages(messages: DataFrame, keys: dict | None = None) -> DataFrame:
     is_obj = J.is_object(F.col("payload"), F.col("parsed"))
     key_value = None
     for sub, key in keys.items():
-        v = J.field_text(F.col("parsed"), key)
+        v = J.source_text(F.col("payload"), F.col("parsed"), key)
         key_value = F.when(F.col("subscription") == sub, v) if key_value is None else key_value.when(F.col("subscription") == sub, v)
     df = df.withColumn("_key", key_value)
     known = F.col("subscription").isin(list(keys))

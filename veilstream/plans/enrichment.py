@@ -50,12 +50,7 @@ def file_rows(messages: DataFrame, lookup: DataFrame) -> DataFrame:
 def versioned_rows(messages: DataFrame, lookup_lines: DataFrame, pick, rows: DataFrame | None = None) -> DataFrame:
     """Enrich from the version ``pick(rows, versions)`` assigns to each message."""
     versions = LF.valid_versions(lookup_lines)
-    steps = L.version_steps(versions)
-    if steps is not None:
-        # The valid versions are known (a handful of ids), so their records are read by id.
-        records = LF.records_of_versions(lookup_lines, [sid for _, sid in steps])
-    else:
-        records = LF.lookup_records(lookup_lines).select("snapshot_id", "user_id", "first_name", "last_name")
+    records = LF.records_of_versions(lookup_lines, [sid for _, sid in L.version_steps(versions)])
     rows = pick(user_rows(messages) if rows is None else rows, versions)
     return E.enrich_from_lookup(rows, records, by_version=True)
 

@@ -43,12 +43,9 @@ def lookup_version(spark: SparkSession, data_dir: str, version: int = DEFAULT_VE
 
 
 def valid_records(ln: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid versions and their records; the records are read by version id when the ids are few."""
+    """Valid versions and their records; the records are read by version id."""
     versions = LF.valid_versions(ln)
-    steps = L.version_steps(versions)
-    if steps is None:
-        return versions, LF.lookup_records(ln)
-    return versions, LF.records_of_versions(ln, [sid for _, sid in steps])
+    return versions, LF.records_of_versions(ln, [sid for _, sid in L.version_steps(versions)])
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,11 @@ def register_tables(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def load_sql(spark: SparkSession, sql_dir: str, name: str) -> str:
-    """The stored SQL text ``<sql_dir>/<name>.sql`` (read through Spark, any file system)."""
+    """The stored SQL text ``<sql_dir>/<name>.sql``. Bundled texts lie beside this module, where
+    executors may not see them; others are read through Spark, from any file system."""
+    if sql_dir == STORED_SQL_DIR:
+        with open(os.path.join(sql_dir, f"{name}.sql"), encoding="utf-8") as text:
+            return text.read()
     return spark.read.text(f"{sql_dir.rstrip('/')}/{name}.sql", wholetext=True).first()[0]
 
 
