@@ -28,8 +28,8 @@ from veilstream.session import ship_package
 ORDERS = (1, 2, 3, 5)  # bytes of context of each predictor, within the word
 SLOTS = 1 << 20  # of each predictor's table
 CHUNK = 1 << 17  # slots sent in one row
-KNOWN_WORDS = 1 << 20  # words of at least this part of all tokens are known to every task
-SLICE = 1 << 22  # bytes of text whose distinct words are taken together
+KNOWN_WORDS = 1 << 19  # so many of the most frequent words are known to every task
+SLICE = 1 << 21  # bytes of text whose distinct words are taken together
 END = b"\0"
 STEP = 2048  # words between two corrections of the weights
 CLIP = 8.0
@@ -184,8 +184,13 @@ def score_documents(docs: DataFrame, held_out: Column, setting: Column | None =
     totals = words.groupBy("hash").agg(F.sum("n").alias("n"))
     train_tokens, distinct = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     model = train_mixer(words)
-    # No more than KNOWN_WORDS words can have this many tokens each.
-    often = F.col("n") * KNOWN_WORDS >= train_tokens
+    least, words_above = 1, 0
+    for r in totals.groupBy("n").count().orderBy(F.desc("n")).limit(KNOWN_WORDS).collect():
+        words_above += r["count"]
+        if words_above > KNOWN_WORDS:
+            least = r["n"] + 1
+            break
+    often = F.col("n") >= least
 
     def lookup(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(keys)
@@ -194,29 +199,40 @@ def score_documents(docs: DataFrame, held_out: Column, setting: Column | None =
     common = totals.filter(often).toPandas()
     counts = lookup(common["hash"].to_numpy(np.int64).view(U64), common["n"].to_numpy(np.int64))
     settings = {r["setting"]: r["n"] for r in words.groupBy("setting").agg(F.sum("n").alias("n")).collect()}
-    frequent = words.filter(often & (F.col("n") > 1)).select("setting", "hash", "n").toPandas()
+    tables = spark.sparkContext.broadcast(model)
+
+    def spell(batch: pa.RecordBatch):
+        scores = word_scores(batch.column(3).to_pylist(), batch.column(0).to_numpy(), *tables.value)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(scores, pa.float64())], ["setting", "hash", "n", "spelled"])
+
+    frequent = map_batches(words.filter(often & (F.col("n") > 1)).select("setting", "hash", "n", "word"), spell,
+                           "setting long, hash long, n long, spelled double").toPandas()
     share = frequent["n"] / frequent["setting"].map(settings)
     spelled = {s: max(1 - x, 1e-4) for s, x in share.groupby(frequent["setting"]).sum().items()}
     keys = frequent["hash"].to_numpy(np.int64).view(U64) ^ mix(frequent["setting"].to_numpy(np.int64).view(U64))
-    shares = lookup(keys, share.to_numpy(float))
-    shared = spark.sparkContext.broadcast((counts, shares, spelled, model))
+    rest = frequent["setting"].map(spelled).to_numpy(float)
+    scores = lookup(keys, np.log10(share.to_numpy(float) * (1 - 1e-4) + rest * 10.0 ** frequent["spelled"].to_numpy(float)))
+    shared = spark.sparkContext.broadcast((counts, scores, spelled))
 
     def score(batch: pa.RecordBatch):
-        counts, shares, spelled, model = shared.value
+        (counts, known_scores, spelled), model = shared.value, tables.value
         find = lambda table, keys: np.where(table[0][at := np.searchsorted(table[0], keys)] == keys, table[1][at], 0)
         settings, columns = batch.column(3).to_numpy(), [[], [], [], [], [], []]
 
         def log_probability(words, keys, setting):
-            rest = np.array([spelled.get(s, 1.0) for s in setting.tolist()])
-            return np.log10(find(shares, keys) * (1 - 1e-4) + rest * 10.0 ** word_scores(words, setting, *model) + 1e-300)
+            out = find(known_scores, keys).astype(float)
+            new = np.flatnonzero(out == 0)
+            rest = np.array([spelled.get(s, 1.0) for s in setting[new].tolist()])
+            out[new] = np.log10(rest) + word_scores([words(i) for i in new], setting[new], *model)
+            return out
 
         for first, raw, offsets in text_slices(batch.column(2), SLICE):
             words, own = Words(raw, offsets), settings[first:first + len(offsets) - 1]
             (keys, where, which, _), setting = _distinct(words, own)
-            scores = log_probability([words.text(i) for i in where], keys, setting[where])[which]
+            scores = log_probability(lambda i: words.text(where[i]), keys, setting[where])[which]
             seen = find(counts, words.hash[where])
             logs, known = np.where(seen > 0, np.log10(seen + 0.5), 0.0)[which], (seen > 0)[which]
-            ends = log_probability([END] * len(own), mix(own.view(U64)), own)
+            ends = log_probability(lambda i: END, mix(own.view(U64)), own)
             for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
                 rest = words.hash[a:b][~known[a:b]].view(np.int64)
                 for column, value in zip(columns, (b - a + 1, int(known[a:b].sum()), float(logs[a:b].sum()), float(scores[a:b].sum() + ends[i]),

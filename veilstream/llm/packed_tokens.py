@@ -33,7 +33,7 @@ from veilstream.session import ship_package
 
 BLOCK_IDS = 1 << 16  # a block ends with the document that reaches this many token ids
 NO_ID = -(1 << 63)
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 
 def pack_ids(ids: np.ndarray, width: int) -> bytes:
@@ -110,7 +110,7 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, tuple[int, int]] = {}
+        self.known: dict[int, int] = {}  # place of the first id, times 2**24, plus the number of ids
         self.ids = np.zeros(1 << 20, np.uint32)
         self.used = 0
 
@@ -122,7 +122,7 @@ class WordEncoder:
             while self.used + len(ids) > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
             self.ids[self.used:self.used + len(ids)] = ids
-            self.known[h] = (self.used, len(ids))
+            self.known[h] = self.used << 24 | len(ids)
             self.used += len(ids)
 
     def encode(self, texts: pa.Array):
@@ -137,9 +137,10 @@ class WordEncoder:
                 new = range(len(keys))
             if new:
                 self._learn([keys[i] for i in new], [words.text(where[i]).decode() for i in new])
-            spans = np.array([self.known[h] for h in keys], np.int64).reshape(-1, 2)[which]
-            ends = np.concatenate([[0], np.cumsum(spans[:, 1])])
-            flat = self.ids[np.repeat(spans[:, 0] - ends[:-1], spans[:, 1]) + np.arange(ends[-1])]
+            spans = np.array([self.known[h] for h in keys], np.int64)[which]
+            first, count = spans >> 24, spans & (1 << 24) - 1
+            ends = np.concatenate([[0], np.cumsum(count)])
+            flat = self.ids[np.repeat(first - ends[:-1], count) + np.arange(ends[-1])]
             yield from np.split(flat, ends[words.first[1:-1]])
 
 

@@ -59,7 +59,7 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     ``near_next`` say how much the fingerprint agrees with that of the edited text and of the next
     document.
     """
-    docs = documents(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = documents(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartition("doc_id")
     order = add_ordinals(docs.select("doc_id", F.length("text").cast("long").alias("n_chars")), [F.col("doc_id").desc()],
                          f"{run_dir(spark, 'fingerprints')}/order")
     last = order.agg(F.max("ordinal")).first()[0] or 1
