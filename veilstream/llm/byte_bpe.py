@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame
 from veilstream.llm.tables import map_batches
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 150_000  # states kept by one Python worker; beyond it, it starts anew
+MAX_STATES = 60_000  # states kept by one Python worker; beyond it, it starts anew
 CHUNK = 4096  # tokens decoded at once
 NEVER = 1 << 60  # the rank of two parts that don't merge
-MAX_PIECES = 400_000  # pieces whose tokens one worker remembers
+MAX_PIECES = 200_000  # pieces whose tokens one worker remembers
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
