@@ -4,9 +4,10 @@ BPE merges neighbouring tokens by rank. A sequence of tokens is what BPE makes o
 if each two neighbours are what BPE makes of their joined bytes. That turns the merges into an
 automaton: while it reads a piece byte by byte it keeps every way to cut what it has read into
 fitting tokens plus the beginning of a next one. These are few, as a beginning is never longer
-than the longest token. What all of them agree on is final and is emitted at once; so the
-lookahead is bounded by the longest token. Sets of such ways are the states of a deterministic
-transducer, built when a text first needs them and kept up to a fixed number.
+than the longest token. Sets of such ways are the states of a deterministic transducer, built when a
+text first needs them and kept up to a fixed number. A state tells the last token of the bytes read
+so far, so tokens are read off the path of states, at the end of a piece or, in long ones, after a
+fixed lookahead, as far as all ways agree.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from veilstream.llm.tables import map_batches
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_STATES = 60_000  # states kept by one Python worker; beyond it, it starts anew
+LOOKAHEAD = 4096  # bytes of a piece after which its final tokens are emitted
 CHUNK = 4096  # tokens decoded at once
 NEVER = 1 << 60  # the rank of two parts that don't merge
 MAX_PIECES = 200_000  # pieces whose tokens one worker remembers
@@ -44,30 +46,30 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        # Beginnings of tokens, numbered; 0 is the empty one.
-        self.beginnings: dict[bytes, int] = {b"": 0}
-        self.next: list[dict[int, int]] = [{}]
-        self.token_at: list[int] = [-1]
+        # Beginnings of tokens, numbered; 0 is the empty one. ``next``: beginning and byte -> longer beginning.
+        self.next: dict[int, int] = {}
+        self.depth, self.token_at, self.goes_on = [0], [-1], [True]
         for token, rank in ranks.items():
             node = 0
             for i, byte in enumerate(token):
-                if byte not in self.next[node]:
-                    self.next[node][byte] = len(self.next)
-                    self.next.append({})
+                self.goes_on[node] = True
+                node = self.next.setdefault(node << 8 | byte, len(self.depth))
+                if node == len(self.depth):
+                    self.depth.append(i + 1)
                     self.token_at.append(-1)
-                node = self.next[node][byte]
+                    self.goes_on.append(False)
             self.token_at[node] = rank
         self.edges: dict[int, tuple | None] = {}
         self.pieces: dict[str, tuple[int, ...]] = {}
         self._restart()
 
     def _restart(self) -> None:
-        # A way to cut: tokens not emitted yet, the last token (-1: none), the beginning of the next.
-        start = (((), -1, 0),)
+        # A way to cut: the last token plus 1 (0: none) times 2**24, plus the beginning of the next.
         self.fits: dict[int, bool] = {}
-        self.ways = [start]
-        self.number = {start: 0}
-        self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        self.ways: list[tuple[int, ...]] = [(0,)]
+        self.number = {(0,): 0}
+        self.last = [-1]  # the last token when a state's bytes end the piece
+        self.moves: dict[int, int] = {}
 
     def _edges(self, token: int) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]] | None:
         """What stands at the left and the right end of a token while it is merged, each with the
@@ -107,34 +109,39 @@ class Transducer:
                     return False
         return True
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The state after ``byte`` and the tokens that have become final."""
-        ways, fits = [], self.fits
-        for waiting, last, node in self.ways[state]:
-            node = self.next[node].get(byte)
+    def _move(self, state: int, byte: int) -> int:
+        """The state after ``byte``. Of the tokens that may end there, exactly one fits what is before it."""
+        ways, fits, ended, longer, token_at, goes_on = [], self.fits, -1, self.next, self.token_at, self.goes_on
+        for way in self.ways[state]:
+            node = longer.get((way & 0xFFFFFF) << 8 | byte)
             if node is None:
                 continue
-            token = self.token_at[node]
-            if token >= 0:
-                pair = last << 20 | token
+            last, token = way >> 24, token_at[node]
+            if token >= 0 and ended < 0:
+                pair = last << 24 | token
                 if pair not in fits:
-                    fits[pair] = self._fit(last, token)
+                    fits[pair] = self._fit(last - 1, token)
                 if fits[pair]:
-                    ways.append(((*waiting, token), token, 0))
-            if self.next[node]:
-                ways.append((waiting, last, node))
-        final = ways[0][0]
-        for waiting, _, _ in ways:
-            while waiting[:len(final)] != final:
-                final = final[:-1]
-        after = tuple([(w[len(final):], last, node) for w, last, node in ways] if final else ways)
+                    ended = token
+                    ways.append(token + 1 << 24)
+            if goes_on[node]:
+                ways.append(last << 24 | node)
+        after = tuple(ways)
         number = self.number.get(after)
         if number is None:
             number = self.number[after] = len(self.ways)
             self.ways.append(after)
-            self.moves.append({})
-        self.moves[state][byte] = move = (number, final)
-        return move
+            self.last.append(ended)
+        self.moves[state << 8 | byte] = number
+        return number
+
+    def _cut(self, path: list[int], end: int) -> list[int]:
+        """Tokens of the first ``end`` bytes of a path of states."""
+        out = []
+        while end > 0:
+            out.append(self.last[path[end]])
+            end -= len(self.bytes_of[out[-1]])
+        return out[::-1]
 
     def encode_piece(self, data: bytes) -> tuple[int, ...]:
         """Tokens of one piece. A piece that is a token is that token, whatever its merges give."""
@@ -143,14 +150,17 @@ class Transducer:
         if len(self.ways) > MAX_STATES:
             self._restart()
         out: list[int] = []
-        state, moves = 0, self.moves
-        for byte in data:
-            move = moves[state].get(byte) or self._move(state, byte)
-            state = move[0]
-            if move[1]:
-                out += move[1]
-        out += next(waiting for waiting, _, node in self.ways[state] if node == 0)
-        return tuple(out)
+        state, moves, path = 0, self.moves, [0]
+        for start in range(0, len(data), LOOKAHEAD):
+            for byte in data[start:start + LOOKAHEAD]:
+                state = moves.get(state << 8 | byte) or self._move(state, byte)
+                path.append(state)
+            if start + LOOKAHEAD < len(data):
+                final = os.path.commonprefix([self._cut(path, len(path) - 1 - self.depth[way & 0xFFFFFF])
+                                              for way in self.ways[state]])
+                out += final
+                del path[:sum(len(self.bytes_of[token]) for token in final)]
+        return (*out, *self._cut(path, len(path) - 1))
 
     def encode(self, text: str, pattern: regex.Pattern) -> list[int]:
         out: list[int] = []
@@ -189,6 +199,11 @@ def _transducer(name: str) -> Transducer:
     return Transducer(read_ranks(SparkFiles.get(name)))
 
 
+@functools.cache
+def _vocabulary(name: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(SparkFiles.get(name)).items()}
+
+
 def encode_texts(df: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, text_column: str = "text",
                  ids_column: str = "token_ids") -> DataFrame:
     """Add the token ids of every whole text as ``array<int>``.
@@ -221,7 +236,7 @@ def decode_texts(df: DataFrame, ranks_path: str, ids_column: str = "token_ids",
     names, at = [*kept.columns, text_column], kept.columns.index(ids_column)
 
     def decode(batch: pa.RecordBatch):
-        bytes_of = _transducer(name).bytes_of
+        bytes_of = _vocabulary(name)
         texts = []
         for ids in batch.column(at):
             tokens = ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32)
