@@ -47,6 +47,12 @@ class BatchTables:
         df = self.spark.read.parquet(self.path(name))
         return df if keep_batch else df.drop("batch_id")
 
+    def read_before(self, name: str, batch_id: int) -> DataFrame | None:
+        """What batches before ``batch_id`` wrote, so that a replayed batch doesn't see its own rows."""
+        if not self._exists(name):
+            return None
+        return self.read(name, keep_batch=True).filter(F.col("batch_id") < int(batch_id)).drop("batch_id")
+
     def earlier_keys(self, name: str, batch_id: int, key: str, dates: list | None = None) -> DataFrame | None:
         """Keys written by batches before ``batch_id`` (only the given publish dates, if any).
 
