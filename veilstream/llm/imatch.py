@@ -49,7 +49,7 @@ def fingerprints(texts: DataFrame, lexicon: DataFrame, keys: list[str], text_col
     marked = lexicon.select(F.col("term").alias("_term")).unionByName(lexicon.sparkSession.range(END, END + 1).toDF("_term"))
     found = (terms.select(*keys, "_whole", F.explode("_terms").alias("_term")).join(F.broadcast(marked), "_term")
              .groupBy(*keys).agg(F.first("_whole").alias("_whole"),
-                                 F.sort_array(F.collect_list(F.when(F.col("_term") != END, F.col("_term")))).alias("_terms")))
+                                 F.sort_array(F.collect_set(F.when(F.col("_term") != END, F.col("_term")))).alias("_terms")))
     part = lambda k: F.filter("_terms", lambda t: F.pmod(t, F.lit(PARTS)) == k)
     digits = lambda a: F.when(F.size(a) == 0, "0" * 8).otherwise(F.substring(F.lpad(F.hex(F.xxhash64(a)), 16, "0"), 1, 8))
     hashed = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda k: digits(part(k))), "")

@@ -57,32 +57,36 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     The other text is the beginning of the next document by descending id (the first after the
     last), as long as the part it replaces or as long as that document is. ``near_edited`` and
     ``near_next`` say how much the fingerprint agrees with that of the edited text and of the next
-    document.
+    document. A null id is an id, the last one; rows with equal ids follow a hash of their texts, and
+    rows equal in both are one document.
     """
-    docs = documents(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartition("doc_id")
-    order = add_ordinals(docs.select("doc_id", F.length("text").cast("long").alias("n_chars")), [F.col("doc_id").desc()],
-                         f"{run_dir(spark, 'fingerprints')}/order")
+    docs = documents(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # Both joins below read the same two columns by the same key, so Spark shuffles the texts once,
+    # and all that is done to a text afterwards stays in its task.
+    key = F.concat_ws(" ", "doc_id", F.hex(F.xxhash64("text"))).alias("key")
+    texts = docs.select(key, "text")
+    order = add_ordinals(docs.select("doc_id", key, F.length("text").cast("long").alias("n_chars")).distinct(),
+                         [F.col("doc_id").desc(), F.col("key")], f"{run_dir(spark, 'fingerprints')}/order")
     last = order.agg(F.max("ordinal")).first()[0] or 1
-    following = order.select(F.col("doc_id").alias("next_id"), F.when(F.col("ordinal") == 1, last).otherwise(F.col("ordinal") - 1)
+    following = order.select(F.col("key").alias("next_key"), F.when(F.col("ordinal") == 1, last).otherwise(F.col("ordinal") - 1)
                              .alias("ordinal"))
-    pairs = order.join(following, "ordinal").select("doc_id", "n_chars", "next_id")
+    pairs = order.join(following, "ordinal").select(F.col("key").alias("own_key"), "doc_id", "n_chars", F.col("next_key").alias("key"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
-    pieces = (docs.withColumnRenamed("doc_id", "next_id").join(pairs, "next_id")
-              .select("doc_id", "n_chars", "next_id", F.substring("text", F.lit(1), half).alias("piece")))
+    pieces = texts.join(pairs, "key").select(F.col("own_key").alias("key"), "doc_id", "n_chars", F.col("key").alias("next_key"),
+                                             F.substring("text", F.lit(1), half).alias("piece"))
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.col("piece"))
-    both = docs.join(pieces, "doc_id").select(
-        "doc_id", F.inline(F.array(F.struct(F.lit(0).alias("version"), F.col("text").alias("text")),
-                                   F.struct(F.lit(1).alias("version"), edited.alias("text")))), "n_chars", "next_id")
+    both = texts.join(pieces, "key").select(
+        "key", F.inline(F.array(F.struct(F.lit(0).alias("version"), F.col("text").alias("text")),
+                                F.struct(F.lit(1).alias("version"), edited.alias("text")))), "doc_id", "n_chars", "next_key")
     both = both.withColumn("sha256", F.when(F.col("version") == 1, _digest(F.col("text"))))
-    keys = ["doc_id", "version", "n_chars", "next_id", "sha256"]
-    prints = fingerprints(both, build_lexicon(docs), keys)
+    prints = fingerprints(both, build_lexicon(docs), ["key", "version", "doc_id", "n_chars", "next_key", "sha256"])
     of = lambda version, column: F.max(F.when(F.col("version") == version, F.col(column)))
-    rows = (prints.groupBy("doc_id", "n_chars", "next_id")
+    rows = (prints.groupBy("key", "doc_id", "n_chars", "next_key")
             .agg(of(1, "sha256").alias("edited_sha256"), of(0, "fingerprint").alias("fingerprint"),
                  of(1, "fingerprint").alias("edited_fingerprint")))
     rows = store(rows, "fingerprints")
-    after = rows.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    return (rows.join(after, "next_id")
+    after = rows.select(F.col("key").alias("next_key"), F.col("fingerprint").alias("next_fingerprint"))
+    return (rows.join(after, "next_key")
             .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                     likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                     likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next")))
