@@ -106,6 +106,21 @@ def snapshot_changes(records: DataFrame, versions: DataFrame) -> DataFrame:
             .select(F.col("from_snapshot").cast("bigint"), F.col("to_snapshot").cast("bigint"), "user_id", "change"))
 
 
+def name_changes_by_field(records: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per pair of consecutive valid versions, users in both whose first name, last name or both differ."""
+    order = _in_order(versions).filter("prev_id is not null")
+    pairs = order.select(F.col("prev_id").cast("bigint").alias("from_snapshot"), F.col("snapshot_id").cast("bigint").alias("to_snapshot"))
+    after = (records.withColumnRenamed("snapshot_id", "to_snapshot").join(pairs, "to_snapshot")
+             .select("from_snapshot", "to_snapshot", "user_id", F.col("first_name").alias("f1"), F.col("last_name").alias("l1")))
+    before = records.select(F.col("snapshot_id").alias("from_snapshot"), "user_id", "first_name", "last_name")
+    first, last = ~F.col("first_name").eqNullSafe(F.col("f1")), ~F.col("last_name").eqNullSafe(F.col("l1"))
+    counts = (before.join(after, ["from_snapshot", "user_id"]).groupBy("to_snapshot")
+              .agg(F.count_if(first & ~last).alias("first_only"), F.count_if(last & ~first).alias("last_only"),
+                   F.count_if(first & last).alias("both")))
+    return (pairs.join(counts, "to_snapshot", "left").select("from_snapshot", "to_snapshot", "first_only", "last_only", "both")
+            .fillna(0, ["first_only", "last_only", "both"]))
+
+
 def lookup_history(records: DataFrame, versions: DataFrame) -> DataFrame:
     """Validity intervals of each user's names over consecutive valid versions (type 2 history)."""
     order = _in_order(versions)

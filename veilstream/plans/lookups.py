@@ -54,6 +54,12 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.snapshot_changes(records, versions)
 
 
+def lookup_snapshot_diff_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users changed which name between consecutive valid versions, to size re-enrichment."""
+    versions, records = valid_records(lines(spark, data_dir))
+    return L.name_changes_by_field(records, versions)
+
+
 def user_lookup_history_scd2(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """Validity intervals of each user's names; merged into a history table."""
     versions, records = valid_records(lines(spark, data_dir))
