@@ -110,6 +110,23 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(got[i].text == texts[i] and got[i].lines_dropped == 0 for i in range(12, len(texts)))
 
 
+def test_notices_go_however_many_near_copies_hold_them(spark):
+    rng = random.Random(11)
+    notice = [prose(rng, 9) for _ in range(8)]
+    unrelated = [[prose(rng, 14) for _ in range(3)] for _ in range(60)]
+    base = [prose(rng, 25) for _ in range(6)]
+    texts = ["\n".join([*lines, *notice]) for lines in unrelated]
+    for _ in range(300):
+        copy = [line.split() for line in base]
+        for _ in range(4):
+            line = rng.choice(copy)
+            line[rng.randrange(len(line))] = prose(rng, 1)
+        texts.append("\n".join([*map(" ".join, copy), notice[0]]))
+    got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()}
+    assert all(got[i] == "\n".join(lines) for i, lines in enumerate(unrelated))
+    assert all(got[i] == texts[i].rpartition("\n")[0] for i in range(60, 360))
+
+
 def test_lines_of_odd_rows(spark, odd_rows):
     docs = spark.createDataFrame(odd_rows, SCHEMA)
     assert Counter(drop_recurring_lines(docs).drop("lines_dropped").collect()) == Counter(docs.collect())

@@ -4,23 +4,25 @@ Lines are parsed to a fixed depth: the number of tokens, then the leading tokens
 Numbers are variable fields. In a leaf, lines that agree with its most common line in most
 positions are one template, and the positions in which they differ are variable too.
 
-A template that recurs in unrelated documents is boilerplate and goes. Copies of a document share
-all their lines, so lines are not counted by document but by family: documents of which the
-smallest hash of the other lines is the same. Copies fall into few families, documents that share one passage
-into nearly as many as there are documents.
+A template that recurs in unrelated documents is boilerplate and goes. Near copies of a document
+share its lines as well, so each group of them counts once: a text of which the least common lines
+are found in ``c`` texts adds ``1 / c`` to the evidence against its lines. To find edited lines again,
+lines are cut into pieces at certain letters, and a line is as common as the most common of its pieces.
 """
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilstream.llm.tables import store
 
 DEPTH = 3  # leading tokens that lead to a leaf
-SALTS = (1, 2, 3)  # one way to form families for each; a template must pass in most
+BREAKS = r"(?<=[nsайнה])\P{L}+|(?<=[的了是、。，])"  # a piece of some words ends here, whatever stands before it
+PIECE = 12  # characters of a piece that says something
+SAMPLE = 6  # pieces by which a line is found again, and which a text needs to stand on its own
+OWN_SHARE = 0.2  # of its pieces, which a text needs as well; near copies may have some lines of their own
+LEAST_TOKENS = 5  # of a line that is looked at
 
 
 def _general(line: Column) -> Column:
@@ -36,63 +38,84 @@ def _leaf(line: Column) -> Column:
     return F.xxhash64(_tokens(line), F.substring_index(line, " ", DEPTH))
 
 
-def _recurring(lines: DataFrame, key: str, min_families: int) -> DataFrame:
-    """Keys whose lines occur in ``min_families`` families and in half as many as in documents."""
-    found = []
-    for salt in SALTS:
-        sizes = lines.groupBy(key, f"family{salt}").agg(F.count(F.lit(1)).alias("n"))
-        one = (sizes.groupBy(key).agg(F.count(F.lit(1)).alias("families"), F.sum("n").alias("documents"))
-               .filter((F.col("families") >= min_families) & (2 * F.col("families") >= F.col("documents"))).select(key))
-        found.append(one)
-    votes = functools.reduce(DataFrame.unionByName, found).groupBy(key).agg(F.count(F.lit(1)).alias("votes"))
-    return votes.filter(2 * F.col("votes") > len(SALTS)).select(key)
+def _pieces(line: Column) -> Column:
+    """Hashes of some pieces of the line, by and large the same ones in an edited line."""
+    long = F.filter(F.split(F.lower(line), BREAKS), lambda x: F.length(x) >= PIECE)
+    return F.slice(F.sort_array(F.array_distinct(F.transform(long, lambda x: F.xxhash64(x)))), 1, SAMPLE)
+
+
+def _needed(tokens: Column) -> Column:
+    """Unrelated texts that make a line boilerplate."""
+    return F.when(tokens >= LEAST_TOKENS, 4.0).otherwise(float("inf"))
+
+
+def _weigh(lines: DataFrame) -> DataFrame:
+    """``content, template, leaf, tokens`` of all lines and ``weight``, what their text counts as evidence."""
+    pieces = lines.select("content", "template", F.explode("pieces").alias("piece"))
+    common = (pieces.groupBy("piece").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
+              .filter("a < b").select("piece", "n"))
+    found = pieces.join(common, "piece").select("content", "template", "n", *[F.lit(None).cast(t).alias(c) for c, t in (
+        ("leaf", "long"), ("tokens", "int"), ("k", "int"))])
+    every = lines.select("content", "template", F.lit(1).cast("long").alias("n"), "leaf", "tokens", F.size("pieces").alias("k"))
+    per_line = (every.unionByName(found).repartition("content").groupBy("content", "template")
+                .agg(F.max("n").alias("n"), F.max("k").alias("k"), F.max("leaf").alias("leaf"), F.max("tokens").alias("tokens")))
+    per_text = per_line.groupBy("content").agg(F.sort_array(F.collect_list(F.struct("n", "k", "template", "leaf", "tokens"))).alias("lines"),
+                                                 F.sum("k").alias("pieces"))
+    # The least common lines that have enough pieces together say how many near copies there are. Of a
+    # text with fewer pieces nobody can say whether it is an edited copy, so it is no evidence.
+    so_far = lambda k, n: F.struct(k, n).cast("struct<k: int, n: long>")
+    enough = F.greatest(F.lit(SAMPLE), OWN_SHARE * F.col("pieces"))
+    least = F.aggregate("lines", so_far(F.lit(0), F.lit(1)), lambda a, x: F.when(a["k"] >= enough, a).otherwise(
+        so_far(a["k"] + x["k"], x["n"])))
+    weight = F.when(least["k"] >= SAMPLE, 1 / least["n"]).otherwise(0.0)
+    return per_text.select("content", weight.alias("weight"), F.inline("lines")).select("content", "template", "leaf", "tokens", "weight")
+
+
+def _recurring(lines: DataFrame, key: str) -> DataFrame:
+    """Keys whose lines occur in enough unrelated texts."""
+    found = lines.groupBy(key).agg(F.sum("weight").alias("texts"), F.max("tokens").alias("tokens"))
+    return found.filter(F.col("texts") > _needed(F.col("tokens")) - 0.01).select(key)
 
 
-def drop_recurring_lines(docs: DataFrame, min_families: int = 4, min_tokens: int = 5, agreement: float = 0.7,
-                         text_column: str = "text") -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, agreement: float = 0.7, text_column: str = "text") -> DataFrame:
     """Return ``docs`` with boilerplate lines taken out of the text, and ``lines_dropped`` (int).
 
-    A line goes if its template has at least ``min_tokens`` tokens and recurs in ``min_families``
-    or more families of documents; all its occurrences go. Other lines keep their order and their
+    A line goes if its template recurs in unrelated documents, in four or
+    more; all its occurrences go. Blank lines stay. Other lines keep their order and their
     exact text. A null text stays null, an empty one empty, and a text of which nothing is left
     becomes empty. Repeated rows are treated alike and all returned; the other columns, whatever
     their names, are untouched, except that a column ``lines_dropped`` is replaced.
     """
     text = F.col(text_column)
     lines = F.split(text, "\n")
-    texts = docs.filter(text.isNotNull()).select(F.md5(text.cast("binary")).alias("content"),
-                                                 F.transform(lines, _general).alias("lines"))
-    hashes = F.transform("lines", lambda x: F.xxhash64(x))
-    lowest = lambda s: F.slice(F.array_sort(F.array_distinct(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(s))))), 1, 2)
-    per_text = texts.select("content", *[lowest(s).alias(f"lowest{s}") for s in SALTS], F.array_distinct("lines").alias("lines"))
-    per_line = per_text.withColumn("line", F.explode("lines")).drop("lines").filter(_tokens(F.col("line")) >= min_tokens)
-    own = lambda s: F.xxhash64(F.xxhash64("line"), F.lit(s))
-    family = lambda s: F.when(F.col(f"lowest{s}")[0] != own(s), F.col(f"lowest{s}")[0]).otherwise(
-        F.coalesce(F.get(f"lowest{s}", F.lit(1)), own(s)))
-    narrow = store(per_line.select("content", *[family(s).alias(f"family{s}") for s in SALTS], F.xxhash64("line").alias("template"),
-                                   _leaf(F.col("line")).alias("leaf")).distinct(), "line-templates")
-
-    exact = _recurring(narrow, "template", min_families)
-
-    # Leaves that hold several different lines of several families: their most common line is the template's seed.
-    spread = (narrow.groupBy("leaf", "family1").count().groupBy("leaf").agg(F.count(F.lit(1)).alias("families"))
-              .filter(F.col("families") >= min_families).select("leaf"))
-    leaves = (narrow.groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf")
-              .agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("documents"), F.max_by("template", F.struct("n", "template")).alias("seed"))
-              .filter((F.col("kinds") > 1) & (F.col("documents") >= min_families)).select("leaf", "seed"))
-    leaves = store(leaves.join(spread, "leaf", "left_semi"), "line-seeds")
-    wanted = store(texts.select(F.array_distinct("lines").alias("lines")).select(F.explode("lines").alias("line")).filter(_tokens(F.col("line")) >= min_tokens)
-                   .select(_leaf(F.col("line")).alias("leaf"), F.xxhash64("line").alias("template"), "line")
+    # Texts of equal hashes would only count as one and share the list of lines to drop.
+    per_line = (docs.filter(text.isNotNull()).select(F.xxhash64(text).alias("content"), F.explode(lines).alias("line"))
+                .select("content", _general(F.col("line")).alias("line")).filter("line <> ''"))
+    line = F.col("line")
+    narrow = store(per_line.select("content", F.xxhash64(line).alias("template"), _leaf(line).alias("leaf"),
+                                   _tokens(line).alias("tokens"), _pieces(line).alias("pieces")).distinct(), "line-pieces")
+    narrow = store(_weigh(narrow), "line-templates")
+
+    exact = _recurring(narrow, "template")
+
+    # Leaves that hold several different lines of enough texts: their most common line is the template's seed.
+    leaves = (narrow.groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("texts"), F.max("tokens").alias("tokens"))
+              .groupBy("leaf").agg(F.count(F.lit(1)).alias("kinds"), F.sum("texts").alias("texts"), F.max("tokens").alias("tokens"),
+                                   F.max_by("template", F.struct("n", "template")).alias("seed"))
+              .filter((F.col("kinds") > 1) & (F.col("texts") > _needed(F.col("tokens")) - 0.01)).select("leaf", "seed"))
+    leaves = store(leaves, "line-seeds")
+    wanted = store(per_line.select(_leaf(line).alias("leaf"), F.xxhash64("line").alias("template"), "line")
                    .join(leaves, "leaf").groupBy("leaf", "seed", "template").agg(F.first("line").alias("line")), "line-leaves")
     seeds = wanted.filter("template = seed").select("leaf", F.col("line").alias("seed_line"))
     same = F.size(F.filter(F.zip_with(F.split("line", " "), F.split("seed_line", " "), lambda a, b: a == b), lambda x: x))
     alike = wanted.join(seeds, "leaf").filter(same >= agreement * _tokens(F.col("line"))).select("leaf", "template")
-    members = narrow.join(alike, ["leaf", "template"], "left_semi")
-    general = alike.join(_recurring(members, "leaf", min_families), "leaf", "left_semi").select("template")
+    members = (narrow.join(alike, ["leaf", "template"], "left_semi").groupBy("leaf", "content")
+               .agg(F.max("weight").alias("weight"), F.max("tokens").alias("tokens")))
+    general = alike.join(_recurring(members, "leaf"), "leaf", "left_semi").select("template")
 
     dropped = exact.unionByName(general).distinct()
     per_text = (narrow.join(dropped, "template").groupBy("content").agg(F.collect_set("template").alias("_dropped")))
-    keyed = docs.drop("lines_dropped").withColumn("_content", F.md5(text.cast("binary")))
+    keyed = docs.drop("lines_dropped").withColumn("_content", F.xxhash64(text))
     joined = keyed.join(per_text.withColumnRenamed("content", "_content"), "_content", "left")
     kept = F.filter(lines, lambda x: ~F.array_contains("_dropped", F.xxhash64(_general(x))))
     changed = F.when(F.col("_dropped").isNull(), text).otherwise(F.array_join(kept, "\n"))
