@@ -112,19 +112,22 @@ def test_recurring_lines_go_and_copies_stay(spark):
 
 def test_notices_go_however_many_near_copies_hold_them(spark):
     rng = random.Random(11)
-    notice = [prose(rng, 9) for _ in range(8)]
+    notice, passage = [prose(rng, 9) for _ in range(8)], prose(rng, 70)
     unrelated = [[prose(rng, 14) for _ in range(3)] for _ in range(60)]
     base = [prose(rng, 25) for _ in range(6)]
-    texts = ["\n".join([*lines, *notice]) for lines in unrelated]
+    texts = ["\n".join([*lines, *notice, "Rights reserved."]) for lines in unrelated]
     for _ in range(300):
         copy = [line.split() for line in base]
         for _ in range(4):
             line = rng.choice(copy)
             line[rng.randrange(len(line))] = prose(rng, 1)
         texts.append("\n".join([*map(" ".join, copy), notice[0]]))
+    alone = [[prose(rng, 30) for _ in range(2)] for _ in range(2)]
+    texts += ["\n".join([*lines, passage]) for lines in alone]
     got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()}
     assert all(got[i] == "\n".join(lines) for i, lines in enumerate(unrelated))
     assert all(got[i] == texts[i].rpartition("\n")[0] for i in range(60, 360))
+    assert [got[360], got[361]] == ["\n".join(lines) for lines in alone]
 
 
 def test_lines_of_odd_rows(spark, odd_rows):

@@ -22,7 +22,7 @@ BREAKS = r"(?<=[nsайнה])\P{L}+|(?<=[的了是、。，])"  # a piece of some
 PIECE = 12  # characters of a piece that says something
 SAMPLE = 6  # pieces by which a line is found again, and which a text needs to stand on its own
 OWN_SHARE = 0.2  # of its pieces, which a text needs as well; near copies may have some lines of their own
-LEAST_TOKENS = 5  # of a line that is looked at
+LONG = 50  # tokens of a line that two unrelated texts hardly share by chance
 
 
 def _general(line: Column) -> Column:
@@ -45,8 +45,8 @@ def _pieces(line: Column) -> Column:
 
 
 def _needed(tokens: Column) -> Column:
-    """Unrelated texts that make a line boilerplate."""
-    return F.when(tokens >= LEAST_TOKENS, 4.0).otherwise(float("inf"))
+    """Unrelated texts that make a line of so many tokens boilerplate: 2 for long lines, 4 for others, up to 20 for a word."""
+    return F.when(tokens >= LONG, 2.0).otherwise(F.greatest(F.lit(4.0), 20 / tokens))
 
 
 def _weigh(lines: DataFrame) -> DataFrame:
@@ -80,8 +80,8 @@ def _recurring(lines: DataFrame, key: str) -> DataFrame:
 def drop_recurring_lines(docs: DataFrame, agreement: float = 0.7, text_column: str = "text") -> DataFrame:
     """Return ``docs`` with boilerplate lines taken out of the text, and ``lines_dropped`` (int).
 
-    A line goes if its template recurs in unrelated documents, in four or
-    more; all its occurrences go. Blank lines stay. Other lines keep their order and their
+    A line goes if its template recurs in unrelated documents, in two if it is long and in more the
+    shorter it is; all its occurrences go. Blank lines stay. Other lines keep their order and their
     exact text. A null text stays null, an empty one empty, and a text of which nothing is left
     becomes empty. Repeated rows are treated alike and all returned; the other columns, whatever
     their names, are untouched, except that a column ``lines_dropped`` is replaced.
