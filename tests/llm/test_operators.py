@@ -151,6 +151,23 @@ def test_fingerprints_tell_edits_from_other_texts(spark, odd_rows):
     assert fingerprints(odd, build_lexicon(odd), ["doc_id"]).filter("length(fingerprint) = 512").count() == 32
 
 
+def test_near_copies_agree_however_many_there_are(spark):
+    rng = random.Random(12)
+    vocabulary = [prose(rng, 1) + str(i) for i in range(900)]
+    text = lambda: [rng.choice(vocabulary) + rng.choice(["", "", "s"]) for _ in range(90)]
+    base, texts = text(), [" ".join(text()) for _ in range(300)]
+    for _ in range(150):
+        copy = list(base)
+        for _ in range(3):
+            copy[rng.randrange(90)] = prose(rng, 1)
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(rows_of(texts), SCHEMA)
+    prints = {r.doc_id: r.fingerprint for r in fingerprints(docs, build_lexicon(docs, most_share=0.1), ["doc_id"]).collect()}
+    pairs = spark.createDataFrame([(prints[i], prints[i + 1], prints[i - 300]) for i in range(300, 449)], "a string, b string, c string")
+    near, other = pairs.select(F.avg(likeness(F.col("a"), F.col("b"))), F.avg(likeness(F.col("a"), F.col("c")))).first()
+    assert near > 0.6 and other < 0.2
+
+
 def test_shards_are_gapless_and_keep_copies_together(spark, odd_rows):
     rng = random.Random(2)
     texts = [prose(rng, rng.randint(1, 60)) for _ in range(300)] + ["the same text"] * 3 + [None]

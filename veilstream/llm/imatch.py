@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veilstream.llm.line_templates import BREAKS, PIECE
+from veilstream.llm.tables import store
+
 END = 0
 PARTS = 64  # random parts of the lexicon, eight hexadecimal digits of the fingerprint each
+SAMPLE = 16  # pieces by which near copies of a text are found, and terms of a text without any of the lexicon
 LEAST_SHARE, MOST_SHARE = 0.001, 0.01  # of the documents that hold a term of the lexicon
 
 
@@ -21,39 +25,62 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w)))
 
 
+def _copies(docs: DataFrame, text: Column) -> DataFrame:
+    """``content``, the hash of a text that has copies or near copies, and ``weight``, its share of one document.
+
+    A piece is some words up to one that ends in certain letters, so an edit changes few of them. Half
+    of a text's pieces are found in no more texts than there are near copies of it.
+    """
+    pieces = F.array_distinct(F.transform(F.filter(F.split(F.lower(text), BREAKS), lambda x: F.length(x) >= PIECE),
+                                          lambda x: F.xxhash64(x)))
+    texts = store(docs.select(F.xxhash64(text).alias("content"), F.slice(F.sort_array(pieces), 1, SAMPLE).alias("pieces"))
+                  .groupBy("content", "pieces").agg(F.count(F.lit(1)).alias("copies")), "text-pieces")
+    rows = texts.select("content", F.explode("pieces").alias("piece"))
+    common = rows.groupBy("piece").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    near = (rows.join(common, "piece").groupBy("content").agg(F.sort_array(F.collect_list("n"), asc=False).alias("n")))
+    middle = F.coalesce(F.get("n", F.floor(F.size("pieces") / 2).cast("int")), F.lit(1))
+    return (texts.join(near, "content", "left").select("content", (1 / (F.col("copies") * middle)).alias("weight")).filter("weight < 1"))
+
+
 def build_lexicon(docs: DataFrame, text_column: str = "text", least_share: float = LEAST_SHARE,
                   most_share: float = MOST_SHARE) -> DataFrame:
     """Hashes of the terms in the band, as column ``term``.
 
-    A document with ``d`` distinct terms adds ``1 / (least_share * documents)`` of a place for each
-    at most, so the lexicon has no more than ``d / least_share`` terms for the mean ``d``, however
-    many documents there are. In small tables a term needs two documents.
+    Copies and near copies of a text count as one document together, however many there are. A document
+    with ``d`` distinct terms adds ``1 / (least_share * documents)`` of a place for each at most, so the
+    lexicon has no more than ``d / least_share`` terms for the mean ``d``, however many documents there
+    are. In small tables a term needs two documents.
     """
-    documents = docs.count()
-    terms = docs.select(_terms(F.col(text_column)).alias("terms"))
-    counts = terms.select(F.explode("terms").alias("term")).groupBy("term").count()
-    return counts.filter(F.col("count").between(max(2, least_share * documents), max(2, most_share * documents))).select("term")
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    copies = store(_copies(docs, text), "text-copies")
+    documents = docs.count() - (docs.select(F.xxhash64(text).alias("content")).join(copies, "content")
+                                .agg(F.coalesce(F.sum(1 - F.col("weight")), F.lit(0.0))).first()[0])
+    terms = (docs.select(F.xxhash64(text).alias("content"), text.alias("text")).join(copies, "content", "left")
+             .select(F.coalesce("weight", F.lit(1.0)).alias("weight"), F.explode(_terms(F.col("text"))).alias("term")))
+    counts = terms.groupBy("term").agg(F.sum("weight").alias("n"))
+    return counts.filter(F.col("n").between(max(2, least_share * documents) - 0.01, max(2, most_share * documents) + 0.01)).select("term")
 
 
 def fingerprints(texts: DataFrame, lexicon: DataFrame, keys: list[str], text_column: str = "text") -> DataFrame:
     """Fingerprint per row of ``texts``: ``keys`` (which tell the rows apart) and ``fingerprint``.
 
     Parts of the lexicon of which the text has no term are zeros. A text without any term of the
-    lexicon has the hash of the whole text in every part, so that it agrees with equal texts only.
-    A null text counts as empty.
+    lexicon has those of its own terms with the lowest hashes instead, most of which its near copies
+    have too. Texts without terms agree with each other. A null text counts as empty.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     # The end mark is a term of every text, so that none gets lost in the join.
-    terms = texts.select(*keys, F.substring(F.md5(text.cast("binary")), 1, 8).alias("_whole"),
+    terms = texts.select(*keys, F.slice(F.sort_array(_terms(text)), 1, SAMPLE).alias("_lowest"),
                          F.array_append(_terms(text), F.lit(END)).alias("_terms"))
     marked = lexicon.select(F.col("term").alias("_term")).unionByName(lexicon.sparkSession.range(END, END + 1).toDF("_term"))
-    found = (terms.select(*keys, "_whole", F.explode("_terms").alias("_term")).join(F.broadcast(marked), "_term")
-             .groupBy(*keys).agg(F.first("_whole").alias("_whole"),
+    found = (terms.select(*keys, "_lowest", F.explode("_terms").alias("_term")).join(F.broadcast(marked), "_term")
+             .groupBy(*keys).agg(F.first("_lowest").alias("_lowest"),
                                  F.sort_array(F.collect_set(F.when(F.col("_term") != END, F.col("_term")))).alias("_terms")))
+    found = found.withColumn("_terms", F.when(F.size("_terms") == 0, F.col("_lowest")).otherwise(F.col("_terms")))
     part = lambda k: F.filter("_terms", lambda t: F.pmod(t, F.lit(PARTS)) == k)
     digits = lambda a: F.when(F.size(a) == 0, "0" * 8).otherwise(F.substring(F.lpad(F.hex(F.xxhash64(a)), 16, "0"), 1, 8))
     hashed = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda k: digits(part(k))), "")
-    return found.select(*keys, F.lower(F.when(F.size("_terms") == 0, F.repeat("_whole", F.lit(PARTS))).otherwise(hashed)).alias("fingerprint"))
+    return found.select(*keys, F.lower(F.when(F.size("_terms") == 0, F.lit("f" * 8 * PARTS)).otherwise(hashed)).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:
