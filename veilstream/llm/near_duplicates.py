@@ -30,11 +30,11 @@ from pyspark.sql import functions as F
 
 from veilstream.llm.components import connected_components
 from veilstream.llm.key_filter import key_filter, may_hold
+from veilstream.llm.overlap import linked_sets, smallest_reachable
 from veilstream.llm.tables import map_batches, store
 from veilstream.llm.words import U64, mix, shingle_sets
 
 TILE = 1024  # classes compared with each other in one task: a matrix of 1024 x 1024 counts
-FRAGMENT = 8192  # n-grams of a cluster counted at once
 _GROWTH = 1.5  # size classes: sets of up to 1.5 times the smallest size share their fragments
 
 
@@ -76,38 +76,6 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def _linked(sizes: np.ndarray, sets: list[np.ndarray], threshold_pct: int) -> np.ndarray:
-    """Which of the sets are linked: a square matrix of booleans."""
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    grams = np.concatenate(sets)
-    order = np.argsort(grams, kind="stable")
-    grams, owner = grams[order], owner[order]
-    new = np.diff(grams, prepend=grams[:1] ^ 1) != 0
-    column = np.cumsum(new) - 1
-    shared = np.bincount(column)[column] > 1
-    owner, column = owner[shared], column[shared]
-    column = np.cumsum(np.diff(column, prepend=-1) != 0) - 1
-    overlap = np.zeros((len(sets), len(sets)), np.float64)
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, FRAGMENT):
-        a, b = np.searchsorted(column, (low, low + FRAGMENT))
-        member = np.zeros((len(sets), FRAGMENT), np.float32)
-        member[owner[a:b], column[a:b] - low] = 1
-        overlap += member @ member.T
-    union = sizes[:, None] + sizes[None, :] - overlap
-    return 100 * overlap >= threshold_pct * union
-
-
-def _forest(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The smallest id that each row reaches by links."""
-    label = ids.copy()
-    top = np.iinfo(np.int64).max
-    while True:
-        new = np.minimum(label, np.where(linked, label[None, :], top).min(axis=1))
-        if (new == label).all():
-            return label
-        label = new
-
-
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold_pct: int = 80, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of ``threshold_pct`` or more.
@@ -167,8 +135,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold_pct: int =
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("head")
         ids, grams = group["head"].to_numpy(), [np.asarray(g) for g in group["grams"]]
-        linked = _linked(np.array([len(g) for g in grams]), grams, threshold_pct)
-        out = pd.DataFrame({"a": ids, "b": _forest(linked, ids)})
+        linked = linked_sets(np.array([len(g) for g in grams]), grams, threshold_pct)
+        out = pd.DataFrame({"a": ids, "b": smallest_reachable(linked, ids)})
         return out[out["a"] != out["b"]]
 
     links = (placed.join(sets_of, "head").groupBy("cluster", "row", "col").applyInPandas(link, "a long, b long"))

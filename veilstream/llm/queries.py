@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilstream.llm.byte_bpe import decode_texts, encode_texts
+from veilstream.llm.chosen_path import chosen_path_groups
 from veilstream.llm.context_mixing import score_documents
 from veilstream.llm.imatch import build_lexicon, fingerprints, likeness
 from veilstream.llm.line_templates import drop_recurring_lines
@@ -18,8 +19,10 @@ from veilstream.llm.page_text import extract_main_text
 from veilstream.llm.quality import judge_documents
 from veilstream.llm.sharding import assign_shards
 from veilstream.llm.tables import documents, store
+from veilstream.llm.vector_codes import compress_vectors
+from veilstream.llm.whitening import whiten_vectors
 from veilstream.operators.paging import add_ordinals
-from veilstream.session import run_dir
+from veilstream.session import run_dir, spread
 
 
 def _digest(value: Column) -> Column:
@@ -121,3 +124,23 @@ def score_document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of all documents; each fifth one, by a hash of its id, is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return score_documents(documents(spark, data_dir), held_out, F.col("lang"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code every embedding by 16 codebook entries, one for each part of it."""
+    return compress_vectors(spread(spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")))
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose sets of 3-word shingles have a Jaccard similarity of 0.85 or more; keep one of each group."""
+    groups = chosen_path_groups(documents(spark, data_dir), words=3, threshold_pct=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the first eight principal components of all embeddings, at unit variance.
+
+    The deviation is a whole number of type long; one beyond its range is null.
+    """
+    whitened = whiten_vectors(spread(spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
