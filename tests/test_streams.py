@@ -78,29 +78,30 @@ def test_restart_after_stops_is_exactly_once(spark, sf001, tmp_path):
 
 def test_messages_wait_for_first_notice(spark, sf001, tmp_path):
     landing = _landing(spark, tmp_path, _made_up_messages()[:1])
-    out_root = str(tmp_path / "out")
-    tables = BatchTables(spark, out_root)
-
-    def loader():
-        return EN.lines(spark, sf001)
-
-    notices = J.NoticeJob(spark, f"{out_root}/_notices", loader)
-    enrich = J.on_change_enricher(spark, loader, tables, notices)
-    job = J.MessageJob(spark, out_root, "sub-user-events", enrich)
-    J.start(read_stream(spark, landing, "messages", MESSAGE_SCHEMA), job, f"{out_root}/_cp")
-    assert not tables._exists(J.ENRICHED)
-    assert tables.read("pending").count() == 2
-    notice_dir = str(tmp_path / "notices")
-    t = dt.datetime(2024, 3, 28, 13)
-    # A made-up change notification that arrives after the messages.
-    spark.createDataFrame([("n1", t, "users.ndjson", 1, "OBJECT_FINALIZE", b"{}")], NOTICE_SCHEMA) \
-        .write.parquet(f"{notice_dir}/file_notices.parquet")
-    J.start(read_stream(spark, notice_dir, "file_notices", NOTICE_SCHEMA), notices, f"{out_root}/_ncp")
-    more = _made_up_messages()[2]
-    spark.createDataFrame(more, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{landing}/messages.parquet")
-    J.start(read_stream(spark, landing, "messages", MESSAGE_SCHEMA), job, f"{out_root}/_cp")
-    got = {r.msg_id: r.snapshot_id for r in tables.read(J.ENRICHED).collect()}
-    assert got == {1: 6, 2: 6, 5: 6}
+    notices = f"{landing}/file_notices.parquet"
+    spark.createDataFrame([], NOTICE_SCHEMA).write.parquet(notices)
+    run = lambda: ST.enrich_on_change_stream(spark, landing, lookup_dir=sf001, out_root=str(tmp_path / "out"))
+    waiting = run()
+    assert waiting.count() == 0 and "snapshot_id" in waiting.columns
+    # A made-up change notification; it arrives after the messages, and alone.
+    spark.createDataFrame([("n1", dt.datetime(2024, 3, 28, 13), "users.ndjson", 1, "OBJECT_FINALIZE", b"{}")], NOTICE_SCHEMA) \
+        .write.mode("append").parquet(notices)
+    assert {r.msg_id: r.snapshot_id for r in run().collect()} == {1: 6, 2: 6}
+    spark.createDataFrame(_made_up_messages()[2], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{landing}/messages.parquet")
+    assert {r.msg_id: r.snapshot_id for r in run().collect()} == {1: 6, 2: 6, 5: 6}
+
+
+def test_empty_tables_give_empty_results(spark, sf001, tmp_path):
+    folder = str(tmp_path)
+    for name in ("user_snapshots", "user_profiles", "name_service", "reply_cache"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    for name, schema in (("messages", MESSAGE_SCHEMA), ("file_notices", NOTICE_SCHEMA)):
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    for job in (ST.enrich_from_file_stream, ST.enrich_periodic_reload_stream, ST.enrich_on_change_stream, ST.resolve_unknown_users_stream,
+                ST.enrich_from_table_cached_stream, ST.enrich_from_service_cached_stream, ST.events_per_window_stream,
+                ST.ingest_messages_to_table):
+        rows = job(spark, folder)
+        assert rows.count() == 0 and rows.columns
 
 
 def test_window_counts_and_landing(spark, odd):

@@ -3,15 +3,13 @@ and lookup histories of many hundred versions."""
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from veilstream.functions import ff3
 from veilstream.operators import lookup as L
 from veilstream.operators import validate as V
 from veilstream.operators.inference import ExtractiveSummarizer, ModelSettings
-from veilstream.streaming import jobs as J
-from veilstream.streaming.sink import BatchTables
+from veilstream.sources import lookup_file as LF
 
 DAY = dt.datetime(2024, 3, 1)
 
@@ -19,6 +17,8 @@ DAY = dt.datetime(2024, 3, 1)
 def test_only_one_whole_object_is_accepted(spark):
     # Made-up payloads.
     payloads = {'{"user_id":"1"}': "1", ' {"user_id": 1.50} ': "1.50", '{"user_id":1e3}': "1e3", '{"user_id":{"b":1,"a":2}}': '{"b":1,"a":2}',
+                '{"us\\u0065r_id":1.50}': "1.50", '{"x":{"user_id":1.00},"user_id":1.0}': "1.0", '{"a":"\\\\","b":"\\"7","user_id":-0.10}': "-0.10",
+                '{"user_id":7.0,"n":"' + "\\n" * 20_000 + '"}': "7.0",
                 '{"user_id":"1"} x': None, '{"user_id":"1"}{"a":2}': None, '{"user_id":"1"},{"a":2}': None, '{"user_id":"1"}]': None,
                 '{"user_id":"1"}],"x': None, "": None, '{"user_id":null}': None}
     rows = [(i, DAY, DAY, "sub-user-events", p) for i, p in enumerate(payloads)]
@@ -26,6 +26,13 @@ def test_only_one_whole_object_is_accepted(spark):
     assert {r.msg_id: r.key_value for r in got.collect()} == dict(enumerate(payloads.values()))
 
 
+def test_lookup_ids_keep_their_spelling(spark):
+    # Made-up lookup lines.
+    lines = [(1, DAY, i, f'{{"user_id":{x},"first_name":2.0}}') for i, x in enumerate(("1.50", "1e3", '"7"'))]
+    got = LF.lookup_records(spark.createDataFrame(lines, "snapshot_id long, written_ts timestamp, line_no long, line string"))
+    assert sorted((r.user_id, r.first_name) for r in got.collect()) == [("1.50", "2.0"), ("1e3", "2.0"), ("7", "2.0")]
+
+
 def test_a_line_end_is_no_digit(spark):
     rows = spark.createDataFrame([("4000123412341234",), ("4000123412341234\n",)], "card string")
     assert [r[0] for r in rows.select(ff3.valid_input(F.col("card"))).collect()] == [True, False]
@@ -48,24 +55,3 @@ def test_six_hundred_versions(spark):
 def test_summary_reads_the_whole_text():
     text = "Hello there. I am new. " + "Filler words come first. " * 2 + "The parser fails. Why does the parser reject parser output?"
     assert "parser output" in ExtractiveSummarizer(ModelSettings()).generate("Sum up: " + text)
-
-
-def test_replayed_release_keeps_held_messages(spark, tmp_path):
-    schema = "msg_id long, publish_ts timestamp, received_ts timestamp, subscription string, payload string"
-    message = lambda i: (i, DAY + dt.timedelta(minutes=i), DAY, "sub-user-events", '{"user_id":"7","event":"e"}')
-    lines = spark.createDataFrame([(1, DAY, 1, '{"user_id":"7","first_name":"Abo","last_name":"Ebo"}')],
-                                  "snapshot_id long, written_ts timestamp, line_no long, line string")
-    tables = BatchTables(spark, str(tmp_path))
-    notices = J.NoticeJob(spark, f"{tmp_path}/notices", lambda: lines)
-    enrich = J.on_change_enricher(spark, lambda: lines, tables, notices)
-
-    def stop(batch_id):
-        raise RuntimeError("stopped")
-
-    job = lambda fail=None: J.MessageJob(spark, str(tmp_path), "sub-user-events", enrich, fail)
-    job()(spark.createDataFrame([message(1), message(2)], schema), 0)
-    notices(spark.createDataFrame([("n", DAY + dt.timedelta(minutes=1))], "notice_id string, received_ts timestamp"), 0)
-    with pytest.raises(RuntimeError):
-        job(stop)(spark.createDataFrame([message(3)], schema), 1)
-    job()(spark.createDataFrame([message(3)], schema), 1)
-    assert sorted(r.msg_id for r in tables.read(J.ENRICHED).collect()) == [1, 2, 3]

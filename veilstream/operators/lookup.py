@@ -66,6 +66,28 @@ def load_steps(loads: DataFrame) -> list:
     return version_steps(loads.filter(F.col("snapshot_id").isNotNull()), "received_ts", "snapshot_id")
 
 
+def first_later_match(messages: DataFrame, steps: list, records: DataFrame) -> DataFrame:
+    """Add the earliest load that knows a message's user and is later than the load the message used.
+
+    ``messages`` have ``publish_ts`` and ``user_id``; ``steps`` are the loads as ``(micros, version)``;
+    ``records`` hold the users of these versions. Adds ``resolved_ts, snapshot_id, first_name,
+    last_name``, all NULL when no later load knows the user.
+    """
+    spark = messages.sparkSession
+    # A load of the version already in use tells nothing new.
+    loads = [(i, us, version) for i, (us, version) in enumerate(steps) if i == 0 or version != steps[i - 1][1]]
+    changes = spark.createDataFrame(loads, "i int, us bigint, snapshot_id bigint")
+    found = F.struct("i", F.timestamp_micros("us").alias("resolved_ts"), "snapshot_id", "first_name", "last_name")
+    # One row per user, as long as the list of version changes.
+    known = (records.join(messages.select("user_id").distinct(), "user_id", "left_semi").join(changes, "snapshot_id")
+             .groupBy("user_id").agg(F.array_sort(F.collect_list(found)).alias("_known")))
+    used = latest_at_or_before(F.col("publish_ts"), [(us, i) for i, us, _ in loads], F.lit(0))
+    rows = messages.withColumn("_used", used).join(known, "user_id", "left")
+    first = F.get(F.filter("_known", lambda x: x["i"] > F.col("_used")), F.lit(0))
+    return (rows.withColumn("_first", first).select(*messages.columns, "_first.resolved_ts", "_first.snapshot_id", "_first.first_name",
+                                                    "_first.last_name"))
+
+
 def _in_order(versions: DataFrame) -> DataFrame:
     """``snapshot_id, idx, prev_id, next_id, next_ts`` of every version; one row per file write."""
     w = Window.orderBy("written_ts", "snapshot_id")

@@ -106,7 +106,7 @@ def user_event_fields(tagged: DataFrame) -> DataFrame:
     p = F.col("parsed")
     return tagged.select(
         "msg_id",
-        J.field_text(p, "user_id").alias("user_id"),
+        J.source_text(F.col("payload"), p, "user_id").alias("user_id"),
         J.field_string(p, "event").alias("event"),
         J.field_number(p, "amount").alias("amount"),
         J.nested_string(p, "props", "campaign").alias("campaign"),

@@ -24,14 +24,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     df = lines.select("snapshot_id", "written_ts", "line_no", "line", blank.alias("blank"),
                       parsed.alias("parsed"))
     is_obj = J.is_object(F.col("line"), F.col("parsed"))
-    uid = J.field_text(F.col("parsed"), "user_id")
+    uid = J.source_text(F.col("line"), F.col("parsed"), "user_id")
     return df.select(
         "snapshot_id", "written_ts", "line_no", "blank",
         (~F.col("blank") & ~is_obj).alias("bad_json"),
         (~F.col("blank") & is_obj & uid.isNull()).alias("missing_key"),
         F.when(~F.col("blank") & is_obj, uid).alias("user_id"),
-        J.field_text(F.col("parsed"), "first_name").alias("first_name"),
-        J.field_text(F.col("parsed"), "last_name").alias("last_name"),
+        J.source_text(F.col("line"), F.col("parsed"), "first_name").alias("first_name"),
+        J.source_text(F.col("line"), F.col("parsed"), "last_name").alias("last_name"),
     )
 
 

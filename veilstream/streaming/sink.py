@@ -9,6 +9,7 @@ publish dates the new batch touches, so each batch reads only the partitions it
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ class BatchTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schemas: dict = {}  # of the tables written by this process
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -39,19 +41,28 @@ class BatchTables:
         """
         if partition_by:
             df = df.hint("rebalance", *partition_by)
-        (df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        df = df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        self.schemas[name] = df.schema
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by, "batch_id").parquet(self.path(name)))
 
     def read(self, name: str, keep_batch: bool = False) -> DataFrame:
         df = self.spark.read.parquet(self.path(name))
         return df if keep_batch else df.drop("batch_id")
 
+    def read_any(self, name: str) -> DataFrame | None:
+        """The table with ``batch_id``, or None when no batch has written rows to it."""
+        try:
+            return self.read(name, keep_batch=True)
+        except AnalysisException as e:
+            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+
     def read_before(self, name: str, batch_id: int) -> DataFrame | None:
         """What batches before ``batch_id`` wrote, so that a replayed batch doesn't see its own rows."""
-        if not self._exists(name):
-            return None
-        return self.read(name, keep_batch=True).filter(F.col("batch_id") < int(batch_id)).drop("batch_id")
+        rows = self.read_any(name)
+        return None if rows is None else rows.filter(F.col("batch_id") < int(batch_id)).drop("batch_id")
 
     def earlier_keys(self, name: str, batch_id: int, key: str, dates: list | None = None) -> DataFrame | None:
         """Keys written by batches before ``batch_id`` (only the given publish dates, if any).
