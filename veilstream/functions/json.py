@@ -72,6 +72,11 @@ def source_text(text: Column, parsed: Column, name: str) -> Column:
     return F.when(other, written).otherwise(value)
 
 
+def fields(parsed: Column) -> Column:
+    """All fields of an object as a map of variants; of a repeated field, the last value."""
+    return F.try_variant_get(parsed, "$[0]", "map<string,variant>")
+
+
 def json_type(value: Column) -> Column:
     """Type name of a VARIANT value: STRING, BIGINT, DOUBLE, DECIMAL(p,s), OBJECT<..>, ARRAY<..>, VOID ..."""
     return F.schema_of_variant(value)

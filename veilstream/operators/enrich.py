@@ -263,3 +263,16 @@ def fetch_per_key(keys: DataFrame, key_col: str, client_factory, timeout_s: floa
 
     distinct = keys.select(F.col(key_col).cast("string").alias(key_col)).distinct()
     return distinct.mapInPandas(run, schema)
+
+
+def ask_service(names: DataFrame, client_factory, **limits) -> DataFrame:
+    """Replies of the name service for ``first_name``: ``name, status, gender, probability, error``."""
+    gender, probability = parse_reply(F.col("reply"))
+    return (fetch_per_key(names, "first_name", client_factory, **limits)
+            .select(F.col("first_name").alias("name"), "status", gender.alias("gender"), probability.alias("probability"), "error"))
+
+
+def listed_replies(names: DataFrame, replies: DataFrame) -> DataFrame:
+    """As ``ask_service``, from a table of the service's replies; a name without one is a failed call."""
+    known = replies.select(F.col("name").alias("first_name"), "status", "gender", "probability", F.lit(None).cast("string").alias("error"))
+    return names.join(known, "first_name", "left").withColumnRenamed("first_name", "name")

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from veilstream.functions import json as J
 from veilstream.functions import tokens as TK
 
 EMAIL = "EMAIL_ADDRESS"
@@ -232,3 +233,46 @@ def reidentify(df: DataFrame, keys: TK.KeyRing, text_col: str = "body", label: s
     joined = F.array_join(F.zip_with(gaps, F.concat(restored, F.array(F.lit(""))),
                                      lambda g, r: F.concat(g, F.coalesce(r, F.lit("")))), "")
     return bound.withColumn(text_col, F.when(text.isNull(), text).otherwise(joined)).drop("_enc")
+
+
+def rotate_tokens(df: DataFrame, old: TK.KeyRing, new: TK.KeyRing, text_col: str = "body", label: str = TK.DEFAULT_LABEL) -> DataFrame:
+    """Replace every token in ``text_col`` that opens under the old key by that of the new key for the
+    same text. Adds ``n_rotated`` and ``n_left``, the tokens replaced and the other ones."""
+    fresh = new.material()
+    bound = df.withColumn("_old", old.enc_key()).withColumn("_new", fresh)
+    text = F.col(text_col)
+    matches, gaps, pat = _token_parts(text, label)
+
+    def rotate(m):
+        n = F.regexp_extract(m, pat, 1).try_cast("int")
+        run = F.regexp_extract(m, pat, 2)
+        whole = F.coalesce(F.length(run) >= n, F.lit(False))
+        token = TK.token_from_parts(TK.open_token_body(F.substring(run, 1, n), F.col("_old")), F.col("_new.enc_key"), F.col("_new.ipad"),
+                                    F.col("_new.opad"), label)
+        token = F.when(whole, token)
+        return F.struct(F.coalesce(F.concat(token, F.substring(run, n + 1, F.length(run))), m).alias("text"),
+                        token.isNotNull().alias("rotated"), whole.alias("whole"))
+
+    rows = bound.withColumn("_tokens", F.transform(matches, rotate))
+    found = lambda kind: F.coalesce(F.size(F.filter("_tokens", kind)), F.lit(0)).cast("int")
+    joined = F.array_join(F.zip_with(gaps, F.concat(F.transform("_tokens", lambda t: t["text"]), F.array(F.lit(""))),
+                                     lambda g, t: F.concat(g, F.coalesce(t, F.lit("")))), "")
+    return (rows.withColumn("n_rotated", F.greatest(found(lambda t: t["rotated"]), F.lit(0)))
+            .withColumn("n_left", F.greatest(found(lambda t: t["whole"] & ~t["rotated"]), F.lit(0)))
+            .withColumn(text_col, F.when(text.isNotNull(), joined)).drop("_old", "_new", "_tokens"))
+
+
+def tokenize_fields(df: DataFrame, names: list[str], keys: TK.KeyRing, text_col: str = "payload", parsed_col: str = "parsed") -> DataFrame:
+    """Replace top-level fields of JSON objects by tokens of their text.
+
+    Fields that are absent or JSON null stay as they are; the other fields keep their values. Adds
+    ``tokens``, a map from field to token.
+    """
+    text, parsed = F.col(text_col), F.col(parsed_col)
+    # Keys are read by subqueries, which array functions don't take: tokens become columns first.
+    bound = df.withColumns({f"_{name}": TK.token(J.source_text(text, parsed, name), keys) for name in names})
+    tokens = F.create_map(*[x for name in names for x in (F.lit(name), F.col(f"_{name}"))])
+    rows = bound.withColumn("tokens", F.map_filter(tokens, lambda _, token: token.isNotNull())).drop(*[f"_{name}" for name in names])
+    others = F.map_filter(J.fields(F.col(parsed_col)), lambda name, value: ~name.isin(names) | F.is_variant_null(value))
+    hidden = F.transform_values("tokens", lambda _, token: token.cast("variant"))
+    return rows.withColumn(text_col, F.to_json(F.map_concat(others, hidden)))

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veilstream.functions import json as J
-from veilstream.functions.time import floor_ts
+from veilstream.functions.time import floor_ts, utc_hour
 from veilstream.operators import enrich as E
 from veilstream.operators import lookup as L
 from veilstream.operators import validate as V
+from veilstream.operators.asof import cache_hits, latest_before
 from veilstream.plans.lookups import DEFAULT_VERSION, lines, lookup_version
+from veilstream.session import keep_table
 from veilstream.sources import lookup_file as LF
 from veilstream.sources.tables import NAME_SUBSCRIPTION, USER_SUBSCRIPTION, read_table
 
@@ -246,3 +248,39 @@ def lookup_coverage_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
                     message_users.alias("message_users"),
                     F.coalesce("known_messages", F.lit(0)).cast("bigint").alias("known_messages"),
                     all_messages.cast("bigint").alias("messages")))
+
+
+def attribute_purchases_to_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase with the user's latest e-mail click before it, for revenue reports per campaign."""
+    parsed = F.col("parsed")
+    tagged = V.tag_messages(read_table(spark, data_dir, "messages")).select(
+        "msg_id", "received_ts", "publish_ts", "subscription", "status", F.col("key_value").alias("user_id"),
+        J.field_text(parsed, "event").alias("event"), J.field_number(parsed, "amount").alias("amount"),
+        J.nested_string(parsed, "props", "campaign").alias("campaign"))
+    # The few columns and events that matter are stored once; the join reads them several times.
+    wanted = (F.col("event") == "purchase") | ((F.col("event") == "email_click") & F.col("campaign").isNotNull())
+    events = keep_table(V.first_deliveries(tagged).filter((F.col("subscription") == USER_SUBSCRIPTION) & (F.col("status") == "ok") & wanted)
+                        .select("msg_id", "publish_ts", "user_id", "event", "amount", "campaign"), "events")
+    purchases = events.filter("event = 'purchase'").select("msg_id", "user_id", "publish_ts", "amount")
+    clicks = events.filter("event = 'email_click'").select("msg_id", "user_id", "publish_ts", "campaign")
+    return (latest_before(purchases, clicks, "user_id", "publish_ts", "msg_id")
+            .select("msg_id", "user_id", "publish_ts", "amount", F.col("fact.msg_id").alias("click_msg_id"), "fact.campaign"))
+
+
+def cache_hit_rate_over_time(spark: SparkSession, data_dir: str, lifetime_seconds: int = CACHE_TTL_SECONDS) -> DataFrame:
+    """Per hour of the enrichment run, the share of name lookups served from the reply cache.
+
+    The run starts with the stored replies and adds those it fetches, so it shows what a lifetime
+    would have saved.
+    """
+    tagged = V.tag_messages(read_table(spark, data_dir, "messages")).select("msg_id", "received_ts", "subscription", "status",
+                                                                           F.col("key_value").alias("name"))
+    lookups = (V.first_deliveries(tagged).filter((F.col("subscription") == NAME_SUBSCRIPTION) & (F.col("status") == "ok"))
+               .select("name", F.col("received_ts").alias("t"), "msg_id"))
+    prefix = E.cache_key(F.lit(""))
+    seeds = (read_table(spark, data_dir, "reply_cache").filter(F.startswith("cache_key", prefix))
+             .select(F.substring("cache_key", F.length(prefix) + 1, F.length("cache_key")).alias("name"), "stored_ts"))
+    answered = read_table(spark, data_dir, "name_service").filter("status = 200").select("name")
+    rows = cache_hits(lookups, seeds, answered, lifetime_seconds, lambda df: keep_table(df, "cache-hits"))
+    return (rows.groupBy(utc_hour("t").alias("hour")).agg(F.count(F.lit(1)).alias("lookups"), F.count_if("hit").alias("hits"))
+            .withColumn("hit_rate", F.col("hits") / F.col("lookups")))

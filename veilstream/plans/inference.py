@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilstream.functions.text import render_prompt
 from veilstream.operators import inference as I
-from veilstream.session import run_dir
+from veilstream.session import keep_table, run_dir
 from veilstream.sources.tables import read_table
 
 
@@ -50,6 +52,50 @@ def batch_summarize_questions(spark: SparkSession, data_dir: str, client_factory
                       F.coalesce("status", F.lit("skipped")).alias("status"), "started_at", "ended_at")
 
 
+def resume_batch_summaries(spark: SparkSession, data_dir: str, client_factory=I.ExtractiveSummarizer,
+                           settings: I.ModelSettings = I.ModelSettings(), output: str | None = None, steps: int = 8) -> DataFrame:
+    """Finish an interrupted summarisation run: ask the model only for prompts that no call has answered.
+
+    The call log ``model_calls`` tells which prompts are answered. New calls are appended to
+    ``output``, a part of the prompts at a time. Started again with the same folder, a stopped job keeps
+    what these calls have answered and asks only for the rest.
+    """
+    output = output or run_dir(spark, "resumed-summaries")
+    prompts = keep_table(render_prompts(spark, data_dir).withColumn("prompt_id", F.sha2("prompt", 256)), "prompts")
+    answered = (prompts.join(model_calls(spark, data_dir).filter("status = 'ok'").select("question_id"), "question_id", "left_semi")
+                .select("prompt_id").distinct())
+    open_prompts = (prompts.filter("prompt is not null").join(answered, "prompt_id", "left_anti")
+                    .groupBy("prompt_id").agg(F.min("question_id").alias("question_id")))
+    log = CallLog(spark, f"{output}/calls", uuid.uuid4().hex)
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    for step in range(steps):
+        todo = open_prompts.filter(F.pmod(F.xxhash64("prompt_id"), F.lit(steps)) == step).join(log.answered(), "prompt_id", "left_anti")
+        asked = todo.join(prompts.select("question_id", "prompt"), "question_id").repartition(tasks, "prompt_id")
+        log.append(I.batch_infer(asked, "prompt", client_factory, settings).drop("prompt"))
+    replies = log.read().filter(F.col("run") == log.run).groupBy("prompt_id").agg(F.max("response").alias("response"), F.lit(True).alias("called"))
+    action = F.when(F.col("prompt").isNull(), "skipped").when(F.col("called"), "called").otherwise("kept")
+    return prompts.join(replies, "prompt_id", "left").select("question_id", action.alias("action"), "response")
+
+
+class CallLog:
+    """Calls of a model with their replies, in a folder that grows while a job runs."""
+
+    SCHEMA = "prompt_id string, question_id bigint, response string, status string, started_at double, ended_at double, error string, run string"
+
+    def __init__(self, spark: SparkSession, path: str, run: str):
+        self.spark, self.path, self.run = spark, path, run
+        spark.createDataFrame([], self.SCHEMA).write.mode("append").parquet(path)
+
+    def append(self, calls: DataFrame) -> None:
+        calls.withColumn("run", F.lit(self.run)).write.mode("append").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path)
+
+    def answered(self) -> DataFrame:
+        return self.read().filter("status = 'ok'").select("prompt_id").distinct()
+
+
 def model_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_calls")
 

@@ -9,8 +9,9 @@ from veilstream.functions import ff3
 from veilstream.functions import tokens as TK
 from veilstream.functions.text import concat_dash, pad_min_length, render_prompt
 from veilstream.operators import privacy as P
-from veilstream.session import run_dir
-from veilstream.sources.tables import read_table
+from veilstream.operators import validate as V
+from veilstream.session import keep_table, run_dir, spread
+from veilstream.sources.tables import USER_SUBSCRIPTION, read_table
 
 # Sample format-preserving key and tweak of the column tokenisation jobs (public test values, the
 # published FF3-1 sample; production jobs pass their own key through a secret table).
@@ -96,6 +97,42 @@ def deidentify_question_bodies_before_inference(spark: SparkSession, data_dir: s
     return masked.select("question_id", render_prompt(F.col("body")).alias("prompt"), "n_email", "n_name")
 
 
+def token_key_rotation(spark: SparkSession, data_dir: str, old_secret_path: str | None = None,
+                       new_secret_path: str | None = None, masked_dir: str | None = None) -> DataFrame:
+    """Batch job: re-encrypt the tokens of de-identified texts from an old key to a new one.
+
+    ``masked_dir`` holds the de-identified texts; without it they are made with the old key first.
+    """
+    old, new = run_keys(spark, old_secret_path), run_keys(spark, new_secret_path)
+    masked = spark.read.parquet(masked_dir) if masked_dir else deidentify_texts(spark, data_dir, old)
+    return keep_table(P.rotate_tokens(masked.select("text_id", "body"), old, new).select("text_id", "body", "n_rotated", "n_left"), "rotated")
+
+
+PERSONAL_FIELDS = ["user_id", "first_name", "last_name", "user_name"]
+
+
+def share_deidentified_events(spark: SparkSession, data_dir: str, secret_path: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Batch job: copies of the messages and the user table for sharing, with tokens for user ids and names.
+
+    Equal texts have equal tokens in both copies, so they still join. They go to the folders
+    ``messages`` and ``user_profiles`` of ``out_dir``.
+    """
+    keys, out_dir = run_keys(spark, secret_path), out_dir or run_dir(spark, "shared")
+    profiles = read_table(spark, data_dir, "user_profiles")
+    hidden = [TK.token(F.col(c), keys).alias(c) if c in PERSONAL_FIELDS else c for c in profiles.columns]
+    profiles.select(*hidden).write.parquet(f"{out_dir}/user_profiles")
+    users = spark.read.parquet(f"{out_dir}/user_profiles").select(F.col("user_id").alias("user_token"), F.lit(True).alias("_known")).distinct()
+
+    valid = V.tag_messages(V.first_deliveries(read_table(spark, data_dir, "messages"))).filter("status = 'ok'")
+    user_token = F.when(F.col("subscription") == USER_SUBSCRIPTION, F.col("tokens")["user_id"])
+    rows = (P.tokenize_fields(spread(valid), PERSONAL_FIELDS, keys)
+            .select("msg_id", "publish_ts", "subscription", user_token.alias("user_token"), "payload", F.size("tokens").alias("n_fields")))
+    known = F.when(F.col("user_token").isNotNull(), F.coalesce("_known", F.lit(False)))
+    (rows.join(users, "user_token", "left").select("msg_id", "publish_ts", "subscription", "user_token", "payload", "n_fields", known.alias("known"))
+     .write.parquet(f"{out_dir}/messages"))
+    return spark.read.parquet(f"{out_dir}/messages")
+
+
 # ---------------------------------------------------------------------------------------------
 # Column tokenisation with format-preserving encryption.
 

@@ -75,6 +75,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def keep_table(df, name: str):
+    """Write ``df`` below the shared folder and read it back: later steps neither repeat earlier ones
+    nor lose them with an executor."""
+    path = f"{run_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def default_parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 

@@ -46,6 +46,10 @@ class BatchTables:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by, "batch_id").parquet(self.path(name)))
 
+    def add(self, name: str, df: DataFrame) -> None:
+        """Append rows that stay even if the batch at hand is replayed."""
+        df.write.mode("append").parquet(self.path(name))
+
     def read(self, name: str, keep_batch: bool = False) -> DataFrame:
         df = self.spark.read.parquet(self.path(name))
         return df if keep_batch else df.drop("batch_id")
