@@ -130,6 +130,15 @@ def test_notices_go_however_many_near_copies_hold_them(spark):
     assert [got[360], got[361]] == ["\n".join(lines) for lines in alone]
 
 
+@pytest.mark.parametrize("letters, space, n", [("abcdefgh", " ", 15), ("αβγδεζηθ", " ", 60), ("कखगघचछजझ", " ", 60), ("天地玄黄宇宙洪荒日月", "", 60)])
+def test_shared_lines_go_in_any_script(spark, letters, space, n):
+    rng = random.Random(13)
+    text = lambda k: space.join("".join(rng.choice(letters) for _ in range(rng.randint(3, 7))) for _ in range(k))
+    own, notice = [text(n) for _ in range(200)], text(8)
+    got = drop_recurring_lines(spark.createDataFrame(rows_of([f"{t}\n{notice}" for t in own]), SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in got} == dict(enumerate(own))
+
+
 def test_lines_of_odd_rows(spark, odd_rows):
     docs = spark.createDataFrame(odd_rows, SCHEMA)
     assert Counter(drop_recurring_lines(docs).drop("lines_dropped").collect()) == Counter(docs.collect())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilstream.llm.line_templates import BREAKS, PIECE
+from veilstream.llm.line_templates import pieces
 from veilstream.llm.tables import store
 
 END = 0
@@ -28,12 +28,10 @@ def _terms(text: Column) -> Column:
 def _copies(docs: DataFrame, text: Column) -> DataFrame:
     """``content``, the hash of a text that has copies or near copies, and ``weight``, its share of one document.
 
-    A piece is some words up to one that ends in certain letters, so an edit changes few of them. Half
-    of a text's pieces are found in no more texts than there are near copies of it.
+    An edit changes few of a text's pieces, so half of them are found in no more texts than there are
+    near copies of it.
     """
-    pieces = F.array_distinct(F.transform(F.filter(F.split(F.lower(text), BREAKS), lambda x: F.length(x) >= PIECE),
-                                          lambda x: F.xxhash64(x)))
-    texts = store(docs.select(F.xxhash64(text).alias("content"), F.slice(F.sort_array(pieces), 1, SAMPLE).alias("pieces"))
+    texts = store(docs.select(F.xxhash64(text).alias("content"), pieces(text, SAMPLE).alias("pieces"))
                   .groupBy("content", "pieces").agg(F.count(F.lit(1)).alias("copies")), "text-pieces")
     rows = texts.select("content", F.explode("pieces").alias("piece"))
     common = rows.groupBy("piece").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")

@@ -7,7 +7,7 @@ positions are one template, and the positions in which they differ are variable
 A template that recurs in unrelated documents is boilerplate and goes. Near copies of a document
 share its lines as well, so each group of them counts once: a text of which the least common lines
 are found in ``c`` texts adds ``1 / c`` to the evidence against its lines. To find edited lines again,
-lines are cut into pieces at certain letters, and a line is as common as the most common of its pieces.
+lines are cut into pieces of a few words, and a line is as common as the most common of its pieces.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from veilstream.llm.tables import store
 
 DEPTH = 3  # leading tokens that lead to a leaf
-BREAKS = r"(?<=[nsайнה])\P{L}+|(?<=[的了是、。，])"  # a piece of some words ends here, whatever stands before it
-PIECE = 12  # characters of a piece that says something
+WORDS, LETTERS = 5, 12  # neighbouring words that make a piece, or characters where words aren't spaced
+UNSPACED = 20  # characters for each space in a text, from which on it counts as one without spaces between words
 SAMPLE = 6  # pieces by which a line is found again, and which a text needs to stand on its own
 OWN_SHARE = 0.2  # of its pieces, which a text needs as well; near copies may have some lines of their own
 LONG = 50  # tokens of a line that two unrelated texts hardly share by chance
@@ -38,10 +38,22 @@ def _leaf(line: Column) -> Column:
     return F.xxhash64(_tokens(line), F.substring_index(line, " ", DEPTH))
 
 
-def _pieces(line: Column) -> Column:
-    """Hashes of some pieces of the line, by and large the same ones in an edited line."""
-    long = F.filter(F.split(F.lower(line), BREAKS), lambda x: F.length(x) >= PIECE)
-    return F.slice(F.sort_array(F.array_distinct(F.transform(long, lambda x: F.xxhash64(x)))), 1, SAMPLE)
+def pieces(text: Column, sample: int) -> Column:
+    """The ``sample`` lowest hashes of pieces of the text, by and large the same ones in an edited text.
+
+    A piece is a few neighbouring words. Scripts that don't space their words are cut into characters.
+    """
+    lower = F.lower(text)
+
+    def of(units: Column, n: int) -> Column:
+        # The outer function binds the units, which would else be cut again for every piece.
+        joined = lambda u: F.transform(F.sequence(F.lit(0), F.greatest(F.size(u) - n, F.lit(0))),
+                                       lambda i: F.xxhash64(*[F.get(u, i + k) for k in range(n)]))
+        return F.get(F.transform(F.array(units), joined), 0)
+
+    spaced = F.length(text) < UNSPACED * _tokens(text)
+    every = F.when(spaced, of(F.split(lower, " "), WORDS)).otherwise(of(F.split(lower, ""), LETTERS))
+    return F.slice(F.sort_array(F.array_distinct(every)), 1, sample)
 
 
 def _needed(tokens: Column) -> Column:
@@ -61,14 +73,13 @@ def _weigh(lines: DataFrame) -> DataFrame:
                 .agg(F.max("n").alias("n"), F.max("k").alias("k"), F.max("leaf").alias("leaf"), F.max("tokens").alias("tokens")))
     per_text = per_line.groupBy("content").agg(F.sort_array(F.collect_list(F.struct("n", "k", "template", "leaf", "tokens"))).alias("lines"),
                                                  F.sum("k").alias("pieces"))
-    # The least common lines that have enough pieces together say how many near copies there are. Of a
-    # text with fewer pieces nobody can say whether it is an edited copy, so it is no evidence.
+    # The least common lines that have enough pieces together say how many near copies there are. In a
+    # text with fewer pieces its most common line does.
     so_far = lambda k, n: F.struct(k, n).cast("struct<k: int, n: long>")
     enough = F.greatest(F.lit(SAMPLE), OWN_SHARE * F.col("pieces"))
     least = F.aggregate("lines", so_far(F.lit(0), F.lit(1)), lambda a, x: F.when(a["k"] >= enough, a).otherwise(
         so_far(a["k"] + x["k"], x["n"])))
-    weight = F.when(least["k"] >= SAMPLE, 1 / least["n"]).otherwise(0.0)
-    return per_text.select("content", weight.alias("weight"), F.inline("lines")).select("content", "template", "leaf", "tokens", "weight")
+    return per_text.select("content", (1 / least["n"]).alias("weight"), F.inline("lines")).select("content", "template", "leaf", "tokens", "weight")
 
 
 def _recurring(lines: DataFrame, key: str) -> DataFrame:
@@ -93,7 +104,7 @@ def drop_recurring_lines(docs: DataFrame, agreement: float = 0.7, text_column: s
                 .select("content", _general(F.col("line")).alias("line")).filter("line <> ''"))
     line = F.col("line")
     narrow = store(per_line.select("content", F.xxhash64(line).alias("template"), _leaf(line).alias("leaf"),
-                                   _tokens(line).alias("tokens"), _pieces(line).alias("pieces")).distinct(), "line-pieces")
+                                   _tokens(line).alias("tokens"), pieces(line, SAMPLE).alias("pieces")).distinct(), "line-pieces")
     narrow = store(_weigh(narrow), "line-templates")
 
     exact = _recurring(narrow, "template")

@@ -9,7 +9,7 @@ four steps:
 1. Documents with the same n-gram set form a class; from here on a class counts once.
 2. Each class emits the hashes of its first ``D + 1`` filled segments. Classes that share one are
    put into a cluster under the smallest of them. Counting per segment combines map-side, so a
-   segment that very many documents share is no burden.
+   segment that very many documents share is no burden. Clusters within other ones are left out.
 3. In a cluster, partial overlaps are counted fragment by fragment and summed per pair. Pairs stay
    inside the task as a matrix of counts; only a spanning forest of the links leaves it. Clusters
    beyond ``TILE`` classes are cut into tiles, and each pair of tiles is a task of its own.
@@ -76,6 +76,19 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
+def _without_contained(members: DataFrame) -> DataFrame:
+    """The clusters whose classes are not all together in another cluster as well.
+
+    Each cluster is compared with the smallest one that its own first class belongs to, which has a
+    smaller number. So of clusters that contain each other one stays, and no pair of classes is lost.
+    """
+    home = members.groupBy("content").agg(F.min("cluster").alias("home")).select(F.col("content").alias("cluster"), "home").filter("home < cluster")
+    inside = members.select(F.col("cluster").alias("home"), "content", F.lit(True).alias("inside"))
+    contained = (members.select("cluster", "content").join(home, "cluster").join(inside, ["home", "content"], "left")
+                 .groupBy("cluster").agg(F.count("inside").alias("inside"), F.count(F.lit(1)).alias("all")).filter("inside = all"))
+    return members.join(contained, "cluster", "left_anti")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold_pct: int = 80, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of ``threshold_pct`` or more.
@@ -118,6 +131,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold_pct: int =
 
     members = store(map_batches(filled.select("content", "segments"), select, "content long, segment long").join(shared, "segment")
                     .select("cluster", "content").distinct().join(classes, "content"), "near-duplicate-clusters")
+    members = store(_without_contained(members), "near-duplicate-clusters")
     heads = key_filter(members.select(F.xxhash64("head").alias("head")), "head")
 
     def sets(batch: pa.RecordBatch):

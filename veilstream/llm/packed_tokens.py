@@ -22,6 +22,7 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
@@ -129,7 +130,9 @@ class WordEncoder:
         """Yield the token ids of each text."""
         for _, raw, offsets in text_slices(texts):
             words = Words(raw, offsets, cut_marks=True)
-            hashes, where, which = np.unique(words.hash, return_index=True, return_inverse=True)
+            which, hashes = pd.factorize(words.hash)  # by hashing, which is faster than np.unique's sorting
+            where = np.empty(len(hashes), np.int64)
+            where[which] = np.arange(len(which))
             keys = hashes.tolist()
             new = [i for i, h in enumerate(keys) if h not in self.known]
             if new and len(self.known) + len(new) > CACHED_WORDS:
