@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 import veilstream.llm.chosen_path as chosen_path
+import veilstream.llm.families as families
 
 SCHEMA = "doc_id long, text string, tokens string, head string, family string"
 
@@ -39,7 +40,7 @@ def expected(rows, size, percent):
 @pytest.mark.parametrize("limits", [{}, {"NODE": 8, "TILE": 16, "LEADERS": 2}])
 def test_groups_match_all_pairs(spark, monkeypatch, limits):
     for name, value in limits.items():
-        monkeypatch.setattr(chosen_path, name, value)
+        monkeypatch.setattr(chosen_path if hasattr(chosen_path, name) else families, name, value)
     rng = random.Random(7)
     texts = [None, "", "\t\n ", "one", "One", "one two", "one two", " ".join(prose(rng, 30_000))]
     for n, copies in ((12, 30), (60, 90), (200, 30)):

@@ -16,6 +16,7 @@ from veilstream.llm.context_mixing import score_documents
 from veilstream.llm.imatch import build_lexicon, fingerprints, likeness
 from veilstream.llm.line_templates import drop_recurring_lines
 from veilstream.llm.mixing import mix_sources, schedule, slots_of
+from veilstream.llm import families, near_duplicates
 from veilstream.llm.near_duplicates import near_duplicate_groups
 from veilstream.llm.page_text import extract_main_text, shared_lines
 from veilstream.llm.quality import judge_documents
@@ -45,8 +46,10 @@ def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate({c: c + 32 for c in range(65, 91)}))
 
 
-@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
-def test_near_duplicates_match_all_pairs(spark, size, percent):
+@pytest.mark.parametrize("size, percent, tile", [(3, 90, 1024), (5, 80, 1024), (5, 80, 8)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, size, percent, tile):
+    monkeypatch.setattr(near_duplicates, "TILE", tile)
+    monkeypatch.setattr(families, "TILE", tile)
     rng = random.Random(size)
     texts = [None, "", "one", "one", "ONE", "one two"]
     for n in (12, 40, 150):

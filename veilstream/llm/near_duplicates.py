@@ -4,16 +4,17 @@ The global order of n-grams is the order of their 64-bit hashes. It is cut into
 document's n-grams fall into one segment per fragment. Two documents with Jaccard similarity of at
 least ``t`` differ in at most ``D = (1 - t) / (1 + t) * (|x| + |y|)`` n-grams, hence in at most
 ``D`` segments, so among any ``D + 1`` filled segments one is equal in both. The join works in
-four steps:
+five steps:
 
 1. Documents with the same n-gram set form a class; from here on a class counts once.
 2. Each class emits the hashes of its first ``D + 1`` filled segments. Classes that share one are
    put into a cluster under the smallest of them. Counting per segment combines map-side, so a
-   segment that very many documents share is no burden. Clusters within other ones are left out.
-3. In a cluster, partial overlaps are counted fragment by fragment and summed per pair. Pairs stay
-   inside the task as a matrix of counts; only a spanning forest of the links leaves it. Clusters
-   beyond ``TILE`` classes are cut into tiles, and each pair of tiles is a task of its own.
-4. Connected components of those links give every document its group.
+   segment that very many documents share is no burden.
+3. In a cluster, classes are compared by a bitmap that tells for each part of the hash range whether
+   an even or odd number of n-grams falls there. Bitmaps differ in no more bits than the sets do in
+   n-grams, so pairs beyond ``D`` are ruled out for certain. Pairs that remain form families.
+4. In a family, partial overlaps are counted fragment by fragment and summed per pair.
+5. Connected components of those links give every document its group.
 
 No link is lost and none is invented, up to collisions of 64-bit hashes.
 """
@@ -21,20 +22,24 @@ No link is lost and none is invented, up to collisions of 64-bit hashes.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilstream.llm.components import connected_components
+from veilstream.llm.families import family_links, set_hash
 from veilstream.llm.key_filter import key_filter, may_hold
-from veilstream.llm.overlap import linked_sets, smallest_reachable
+from veilstream.llm.overlap import smallest_reachable
 from veilstream.llm.tables import map_batches, store
 from veilstream.llm.words import U64, mix, shingle_sets
+from veilstream.session import ship_package
 
-TILE = 1024  # classes compared with each other in one task: a matrix of 1024 x 1024 counts
+TILE = 1024  # classes of a cluster compared with each other at once
+MOST_BITS = 1 << 16  # of a bitmap; beyond that many n-grams it rules out fewer pairs
 _GROWTH = 1.5  # size classes: sets of up to 1.5 times the smallest size share their fragments
 
 
@@ -76,17 +81,43 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def _without_contained(members: DataFrame) -> DataFrame:
-    """The clusters whose classes are not all together in another cluster as well.
+def parities(grams: np.ndarray) -> bytes:
+    """One bit for each part of the hash range: whether an odd number of n-grams falls there."""
+    bits = min(max(64, 1 << max(len(grams) - 1, 0).bit_length()), MOST_BITS)
+    return np.packbits((np.bincount((grams & U64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(bool)).tobytes()
 
-    Each cluster is compared with the smallest one that its own first class belongs to, which has a
-    smaller number. So of clusters that contain each other one stays, and no pair of classes is lost.
-    """
-    home = members.groupBy("content").agg(F.min("cluster").alias("home")).select(F.col("content").alias("cluster"), "home").filter("home < cluster")
-    inside = members.select(F.col("cluster").alias("home"), "content", F.lit(True).alias("inside"))
-    contained = (members.select("cluster", "content").join(home, "cluster").join(inside, ["home", "content"], "left")
-                 .groupBy("cluster").agg(F.count("inside").alias("inside"), F.count(F.lit(1)).alias("all")).filter("inside = all"))
-    return members.join(contained, "cluster", "left_anti")
+
+def may_link(sizes: np.ndarray, bitmaps: list[bytes], threshold_pct: int) -> np.ndarray:
+    """Which of the sets may be linked, by their sizes and parities: a square matrix of booleans."""
+    width = min(map(len, bitmaps)) // 8
+    # Longer bitmaps are folded to the length of the shortest, which keeps them parities.
+    folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(b, U64).reshape(-1, width), axis=0) for b in bitmaps])
+    differ = np.stack([np.bitwise_count(folded ^ row).sum(axis=1, dtype=np.int64) for row in folded])
+    differ = np.maximum(differ, np.abs(sizes[:, None] - sizes[None, :]))
+    return (100 + threshold_pct) * differ <= (100 - threshold_pct) * (sizes[:, None] + sizes[None, :])
+
+
+def _candidates(placed: DataFrame, threshold_pct: int) -> DataFrame:
+    """Links ``(a, b)`` between the classes of each part of a cluster that may be similar."""
+    ship_package(placed.sparkSession)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []  # rows of a part that the next batch may continue
+        for batch in chain(batches, [None]):
+            waiting += [batch] if batch is not None else []
+            if not waiting:
+                continue
+            rows = pa.Table.from_batches(waiting).combine_chunks()
+            part, head, size = (rows.column(i).to_numpy() for i in range(3))
+            ends = np.append(np.flatnonzero(np.diff(part)) + 1, [len(part)] if batch is None else np.zeros(0, np.int64))
+            bitmaps, low, done = rows.column(3), head.copy(), int(ends[-1]) if len(ends) else 0
+            for a, b in zip([0, *ends[:-1]], ends):
+                low[a:b] = smallest_reachable(may_link(size[a:b], bitmaps.slice(a, b - a).to_pylist(), threshold_pct), head[a:b])
+            found = np.flatnonzero(low[:done] != head[:done])
+            waiting = rows.slice(done).to_batches()
+            yield pa.RecordBatch.from_arrays([pa.array(head[found]), pa.array(low[found])], ["a", "b"])
+
+    return placed.repartition("part").sortWithinPartitions("part").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold_pct: int = 80, id_column: str = "doc_id",
@@ -103,18 +134,22 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold_pct: int =
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
 
     def describe(batch: pa.RecordBatch):
-        size, content, segments = [], [], []
+        size, content, segments, bitmaps = [], [], [], []
         for grams in shingle_sets(batch.column(1), words):
             size.append(len(grams))
-            content.append(int(mix(np.array([mix(grams).sum(dtype=U64) ^ U64(len(grams))], U64)).view(np.int64)[0]))
+            content.append(set_hash(grams))
             segments.append(segment_hashes(grams, threshold))
+            bitmaps.append(parities(grams))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size, pa.int64()), pa.array(content, pa.int64()),
-                                          _lists(segments)], ["doc_id", "n_shingles", "content", "segments"])
+                                          _lists(segments), pa.array(bitmaps, pa.binary())],
+                                         ["doc_id", "n_shingles", "content", "segments", "parities"])
 
-    described = store(map_batches(docs, describe, "doc_id long, n_shingles long, content long, segments array<long>"),
+    described = store(map_batches(docs, describe, "doc_id long, n_shingles long, content long, segments array<long>, parities binary"),
                       "near-duplicates")
     filled = described.filter("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("content").agg(F.min("doc_id").alias("head"))
+    measures = filled.groupBy("content").agg(F.min("doc_id").alias("head"), F.max("n_shingles").alias("n_shingles"),
+                                             F.max("parities").alias("parities"))
 
     emitted = filled.select("content", F.explode("segments").alias("segment"))
     shared = (emitted.groupBy("segment").agg(F.min("content").alias("cluster"), F.max("content").alias("last"))
@@ -130,31 +165,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold_pct: int =
         yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner[held])), pa.array(segments[held])], ["content", "segment"])
 
     members = store(map_batches(filled.select("content", "segments"), select, "content long, segment long").join(shared, "segment")
-                    .select("cluster", "content").distinct().join(classes, "content"), "near-duplicate-clusters")
-    members = store(_without_contained(members), "near-duplicate-clusters")
-    heads = key_filter(members.select(F.xxhash64("head").alias("head")), "head")
-
-    def sets(batch: pa.RecordBatch):
-        wanted = pa.array(may_hold(heads.value, batch.column(2).to_numpy()))
-        yield pa.RecordBatch.from_arrays([batch.column(0).filter(wanted), _lists(list(shingle_sets(batch.column(1).filter(wanted), words)))],
-                                         ["head", "grams"])
-
-    sets_of = map_batches(docs.select("doc_id", "text", F.xxhash64("doc_id")), sets, "head long, grams array<long>")
+                    .select("cluster", "content").distinct().join(measures, "content"), "near-duplicate-clusters")
     tiles = (members.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles")))
     tile = F.pmod(F.xxhash64("head"), F.col("tiles")).cast("int")
     placed = (members.join(tiles, "cluster").withColumn("tile", tile)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-              .select("cluster", "head", F.least("tile", "other").alias("row"), F.greatest("tile", "other").alias("col")))
-
-    def link(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("head")
-        ids, grams = group["head"].to_numpy(), [np.asarray(g) for g in group["grams"]]
-        linked = linked_sets(np.array([len(g) for g in grams]), grams, threshold_pct)
-        out = pd.DataFrame({"a": ids, "b": smallest_reachable(linked, ids)})
-        return out[out["a"] != out["b"]]
-
-    links = (placed.join(sets_of, "head").groupBy("cluster", "row", "col").applyInPandas(link, "a long, b long"))
-    roots = connected_components(links)
+              .select(F.xxhash64("cluster", F.least("tile", "other"), F.greatest("tile", "other")).alias("part"),
+                      "head", "n_shingles", "parities"))
+    families = connected_components(_candidates(placed, threshold_pct)).select(F.col("root").alias("family"), F.col("node").alias("head"))
+    families = store(families.join(members.select("head", "content", "n_shingles").distinct(), "head"), "near-duplicate-families")
+    roots = connected_components(family_links(families, docs, words, threshold_pct))
     return (described.select("doc_id", "n_shingles", "content").join(classes, "content", "left")
             .join(roots.withColumnRenamed("node", "head"), "head", "left")
             .select("doc_id", "n_shingles",
