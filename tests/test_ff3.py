@@ -1,5 +1,6 @@
 """Format-preserving encryption: published vectors, round trips, format and rejection rules."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +23,13 @@ def test_known_answers(spark, key, tweak, pt, ct):
     assert (r.c, r.p) == (ct, pt)
 
 
+@pytest.mark.parametrize("length,block", [(16, "69c4e0d86a7b0430d8cdb78070b4c55a"), (24, "dda97ca4864cdfe06eaf70a0ec0d7191"),
+                                          (32, "8ea2b7ca516745bfeafc49904b496089")])
+def test_published_aes_blocks(length, block):
+    plain = np.frombuffer(bytes.fromhex("00112233445566778899aabbccddeeff") * 2, np.uint8).reshape(2, 16)
+    assert ff3.aes_blocks(plain, bytes(range(length))).tobytes().hex() == block * 2
+
+
 def test_lengths_and_rejections(spark):
     k = PV.card_key(spark)
     rows = [("12345",), ("123456",), ("9" * 56,), ("9" * 57,), ("1234 5678",), (None,), ("",)]

@@ -1,14 +1,12 @@
-"""Format-preserving encryption, FF3-1 (NIST SP 800-38G Rev. 1), as a Spark SQL expression.
+"""Format-preserving encryption, FF3-1 (NIST SP 800-38G Rev. 1), for columns and SQL.
 
-The cipher runs entirely JVM-side: eight Feistel rounds are an ``aggregate`` over
-``sequence(0, 7)`` whose state is the two halves held as numbers (``DECIMAL(38,0)``), and each
-round function is one AES block from ``aes_encrypt(.., 'ECB')``. Numbers stay below ``10^38``:
-half-values are below ``radix^m < 2^96`` and the 128-bit AES output is reduced modulo
-``radix^m`` one byte at a time.
+The cipher runs over whole Arrow batches: in each of the eight Feistel rounds the AES blocks of all
+values of a batch are encrypted together by numpy. Spark's own ``aes_encrypt`` sets up its cipher
+anew for every block, and every value needs eight.
 
 A 7-byte tweak gives FF3-1; an 8-byte tweak gives the original FF3 split, kept so published FF3
-vectors can check the rounds. The key is never part of the expression text: callers bind the
-byte-reversed key as a column (see :class:`FpeKey`).
+vectors can check the rounds. The key is never part of a plan's text: it comes in as a column
+(see :class:`FpeKey`).
 
 FF3-1 has published weaknesses; use it where the format must be kept, and the AES-GCM tokens of
 :mod:`veilstream.functions.tokens` otherwise.
@@ -16,17 +14,20 @@ FF3-1 has published weaknesses; use it where the format must be kept, and the AE
 
 from __future__ import annotations
 
+import functools
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilstream.session import ship_package, spread
+
 DIGITS = "0123456789"
 # Alphabet for names: ASCII letters, the space, hyphen and apostrophe.
 NAME_ALPHABET = " ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz-'"
 
-_D = "DECIMAL(38,0)"
-
 
 def length_bounds(radix: int) -> tuple[int, int]:
     """Shortest and longest input for a radix: ``radix^min >= 10^6``, ``max = 2 floor(log_radix 2^96)``."""
@@ -39,8 +40,8 @@ def length_bounds(radix: int) -> tuple[int, int]:
     return max(lo, 2), hi
 
 
-def tweak_halves(tweak_hex: str) -> tuple[str, str]:
-    """Left and right 32-bit tweak halves as hex."""
+def tweak_halves(tweak_hex: str) -> tuple[bytes, bytes]:
+    """Left and right 32-bit tweak halves."""
     t = bytes.fromhex(tweak_hex)
     if len(t) == 7:
         tl = t[0:3] + bytes([t[3] & 0xF0])
@@ -49,80 +50,105 @@ def tweak_halves(tweak_hex: str) -> tuple[str, str]:
         tl, tr = t[0:4], t[4:8]
     else:
         raise ValueError("tweak must be 7 bytes (FF3-1) or 8 bytes (FF3)")
-    return tl.hex().upper(), tr.hex().upper()
+    return tl, tr
 
 
 def _sql_str(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _round_tails(tl: str, tr: str) -> list[str]:
-    """Per round i: the last four bytes of the reversed block, i.e. REVB(W xor [i]_4)."""
-    out = []
-    for i in range(8):
-        w = bytes.fromhex(tr if i % 2 == 0 else tl)
-        w = w[:3] + bytes([w[3] ^ i])
-        out.append(w[::-1].hex().upper())
+def _doubled(x: np.ndarray) -> np.ndarray:
+    """Bytes times 2 in the field of AES."""
+    return (x << 1) ^ (x >> 7) * np.uint8(0x1B)
+
+
+def _substitutes() -> np.ndarray:
+    """The substitution of AES: the inverse in the field, then an affine map of its bits."""
+    powers = [1]  # of 3, which generates all field elements but 0
+    for _ in range(254):
+        powers.append(powers[-1] ^ int(_doubled(np.array([powers[-1]], np.uint8))[0]))
+    out = np.full(256, 0x63, np.uint8)
+    for i, x in enumerate(powers):
+        inverse = powers[-i % 255] * 0x101
+        out[x] ^= (inverse ^ inverse >> 4 ^ inverse >> 5 ^ inverse >> 6 ^ inverse >> 7) & 0xFF
     return out
 
 
-def _num(chars_sql: str, alphabet: str, radix: int) -> str:
-    """Number of a digit string read least-significant-first (NUM_radix(REV(X)))."""
-    return (f"aggregate(reverse(split({chars_sql}, '')), CAST(0 AS {_D}), "
-            f"(acc, ch) -> CAST(acc * {radix} + (instr({_sql_str(alphabet)}, ch) - 1) AS {_D}))")
-
-
-def _str(num_sql: str, length_sql: str, alphabet: str, radix: int) -> str:
-    """Digits of a number, least significant first, ``length`` of them (REV(STR_radix(x)))."""
-    return (f"aggregate(sequence(1, {length_sql}), named_struct('n', CAST({num_sql} AS {_D}), 's', ''), "
-            f"(st, k) -> named_struct('n', CAST((st.n - st.n % {radix}) / {radix} AS {_D}), "
-            f"'s', concat(st.s, substr({_sql_str(alphabet)}, CAST(st.n % {radix} AS INT) + 1, 1)))).s")
-
-
-def _pow(length_sql: str, radix: int) -> str:
-    return (f"aggregate(sequence(1, {length_sql}), CAST(1 AS {_D}), (p, k) -> CAST(p * {radix} AS {_D}))")
-
-
-def _y_mod(half_sql: str, i_sql: str, mod_sql: str, tails: list[str], key_col: str) -> str:
-    """NUM(S) mod M for the round: AES of REVB(W xor i || [half]^12), bytes read as little-endian."""
-    le12 = (f"aggregate(sequence(0, 11), named_struct('n', CAST({half_sql} AS {_D}), 'h', ''), "
-            f"(s2, j) -> named_struct('n', CAST((s2.n - s2.n % 256) / 256 AS {_D}), "
-            f"'h', concat(s2.h, lpad(hex(CAST(s2.n % 256 AS INT)), 2, '0')))).h")
-    tail = "element_at(array(" + ", ".join(_sql_str(t) for t in tails) + f"), {i_sql} + 1)"
-    block = f"unhex(concat({le12}, {tail}))"
-    out_hex = f"hex(substring(aes_encrypt({block}, {key_col}, 'ECB', 'PKCS'), 1, 16))"
-    reduce = (f"aggregate(sequence(15, 0, -1), CAST(0 AS {_D}), "
-              f"(acc2, b) -> CAST(pmod(acc2 * 256 + CAST(conv(substr(oh, 2 * b + 1, 2), 16, 10) AS INT), {mod_sql}) AS {_D}))")
-    return f"element_at(transform(array({out_hex}), oh -> {reduce}), 1)"
-
-
-def ff3_sql(x_sql: str, key_col: str, tweak_hex: str, alphabet: str = DIGITS, decrypt: bool = False) -> str:
-    """SQL expression: FF3-1 of the string ``x_sql`` (assumed valid) under the key column ``key_col``
-    (the AES key with its bytes reversed)."""
-    radix = len(alphabet)
-    tl, tr = tweak_halves(tweak_hex)
-    tails = _round_tails(tl, tr)
-    n = f"char_length({x_sql})"
-    u = f"CAST(({n} + 1) DIV 2 AS INT)"
-    v = f"CAST({n} - ({n} + 1) DIV 2 AS INT)"
-    a0 = _num(f"substr({x_sql}, 1, p.uu)", alphabet, radix)
-    b0 = _num(f"substr({x_sql}, p.uu + 1)", alphabet, radix)
-    m_i = "CASE WHEN i % 2 = 0 THEN p.mu ELSE p.mv END"
-    if not decrypt:
-        y = _y_mod("st.b", "i", m_i, tails, key_col)
-        step = f"named_struct('a', st.b, 'b', CAST(pmod(st.a + {y}, {m_i}) AS {_D}))"
-        order = "sequence(0, 7)"
-    else:
-        y = _y_mod("st.a", "i", m_i, tails, key_col)
-        step = f"named_struct('a', CAST(pmod(st.b - {y}, {m_i}) AS {_D}), 'b', st.a)"
-        order = "sequence(7, 0, -1)"
-    rounds = (f"aggregate({order}, named_struct('a', CAST({a0} AS {_D}), 'b', CAST({b0} AS {_D})), "
-              f"(st, i) -> {step})")
-    halves = f"concat({_str('r.a', 'p.uu', alphabet, radix)}, {_str('r.b', 'p.vv', alphabet, radix)})"
-    params = (f"named_struct('uu', {u}, 'vv', {v}, 'mu', {_pow(u, radix)}, 'mv', {_pow(v, radix)})")
-    # Bind the half lengths and moduli once (p), run the rounds (r), then write the halves back.
-    return (f"element_at(transform(array({params}), p -> "
-            f"element_at(transform(array({rounds}), r -> {halves}), 1)), 1)")
+_SUBSTITUTE = _substitutes()
+_SHIFTED_ROWS = np.array([(i + 4 * (i % 4)) % 16 for i in range(16)])
+
+
+@functools.lru_cache(4)
+def _round_keys(key: bytes) -> np.ndarray:
+    """The AES key schedule: one row of 16 bytes a round."""
+    n = len(key) // 4
+    words = list(np.frombuffer(key, np.uint8).reshape(n, 4))
+    constant = np.array([1, 0, 0, 0], np.uint8)
+    for i in range(n, 4 * (n + 7)):
+        word = words[-1]
+        if i % n == 0:
+            word = _SUBSTITUTE[np.roll(word, -1)] ^ constant
+            constant = _doubled(constant)
+        elif n > 6 and i % n == 4:
+            word = _SUBSTITUTE[word]
+        words.append(words[i - n] ^ word)
+    return np.array(words).reshape(-1, 16)
+
+
+def aes_blocks(blocks: np.ndarray, key: bytes) -> np.ndarray:
+    """Encrypt every row of 16 bytes by AES."""
+    first, *middle, last = _round_keys(key)
+    state = blocks ^ first
+    for round_key in middle:
+        column = _SUBSTITUTE[state][:, _SHIFTED_ROWS].reshape(-1, 4, 4)
+        total = np.bitwise_xor.reduce(column, axis=2, keepdims=True)
+        state = (column ^ total ^ _doubled(column ^ np.roll(column, -1, axis=2))).reshape(-1, 16) ^ round_key
+    return _SUBSTITUTE[state][:, _SHIFTED_ROWS] ^ last
+
+
+def transform(texts: list[str], reversed_key: bytes, tweak_hex: str, alphabet: str = DIGITS, decrypt: bool = False) -> list[str]:
+    """FF3-1 of valid texts under the AES key whose bytes are given in reverse."""
+    radix, digit = len(alphabet), {c: i for i, c in enumerate(alphabet)}
+
+    def number(part: str) -> int:  # the first character counts least
+        return functools.reduce(lambda n, c: n * radix + digit[c], reversed(part), 0)
+
+    def spelled(n: int, length: int) -> str:
+        out = []
+        for _ in range(length):
+            n, rest = divmod(n, radix)
+            out.append(alphabet[rest])
+        return "".join(out)
+
+    halves = [(len(t) + 1) // 2 for t in texts]
+    a, b = [number(t[:u]) for t, u in zip(texts, halves)], [number(t[u:]) for t, u in zip(texts, halves)]
+    sizes = [[radix ** u for u in halves], [radix ** (len(t) - u) for t, u in zip(texts, halves)]]
+    left, right = tweak_halves(tweak_hex)
+    for i in reversed(range(8)) if decrypt else range(8):
+        tweak = left if i % 2 else right
+        tail = bytes([tweak[3] ^ i, *tweak[2::-1]])
+        blocks = b"".join([n.to_bytes(12, "little") + tail for n in (a if decrypt else b)])
+        mixed = aes_blocks(np.frombuffer(blocks, np.uint8).reshape(-1, 16), reversed_key).tobytes()
+        added = (int.from_bytes(mixed[k:k + 16], "little") for k in range(0, len(mixed), 16))
+        if decrypt:
+            a, b = [(n - y) % m for n, y, m in zip(b, added, sizes[i % 2])], a
+        else:
+            a, b = b, [(n + y) % m for n, y, m in zip(a, added, sizes[i % 2])]
+    return [spelled(n, u) + spelled(k, len(t) - u) for n, k, t, u in zip(a, b, texts, halves)]
+
+
+def _cipher(key: FpeKey, decrypt: bool):
+    """A function of a text column (null: null) and the column of the one key."""
+    tweak, alphabet = key.tweak_hex, key.alphabet
+
+    def run(texts: pd.Series, keys: pd.Series) -> pd.Series:
+        out = pd.Series([None] * len(texts), index=texts.index, dtype=object)
+        given = texts.notna()
+        if given.any():
+            out[given] = transform(texts[given].tolist(), bytes(keys.iloc[0]), tweak, alphabet, decrypt)
+        return out
+
+    return F.pandas_udf(run, "string")
 
 
 def _char_class(alphabet: str) -> str:
@@ -166,12 +192,9 @@ class FpeKey:
 
 
 def _apply(df: DataFrame, col: Column, key: FpeKey, out: str, decrypt: bool) -> DataFrame:
-    from veilstream.session import spread
-
-    bound = spread(df).withColumn("_fpe_in", col).withColumn("_fpe_k", key.key_column())
-    expr = F.expr(ff3_sql("_fpe_in", "_fpe_k", key.tweak_hex, key.alphabet, decrypt))
-    ok = valid_input(F.col("_fpe_in"), key.alphabet)
-    return bound.withColumn(out, F.when(ok, expr)).drop("_fpe_in", "_fpe_k")
+    ship_package(df.sparkSession)
+    bound = spread(df).withColumn("_fpe_in", F.when(valid_input(col, key.alphabet), col)).withColumn("_fpe_k", key.key_column())
+    return bound.withColumn(out, _cipher(key, decrypt)("_fpe_in", "_fpe_k")).drop("_fpe_in", "_fpe_k")
 
 
 def encrypt(df: DataFrame, col: Column, key: FpeKey, out: str) -> DataFrame:
@@ -194,6 +217,7 @@ def register_sql_function(spark: SparkSession, key: FpeKey, name: str = "encrypt
     """
     import uuid
 
+    ship_package(spark)
     view = key.view(f"_fpe_key_{uuid.uuid4().hex[:8]}")
     lo, hi = length_bounds(len(key.alphabet))
     cls = _char_class(key.alphabet)
@@ -202,9 +226,8 @@ def register_sql_function(spark: SparkSession, key: FpeKey, name: str = "encrypt
         if not fn:
             continue
         inner = f"_{fn}_fpe_{uuid.uuid4().hex[:6]}"
-        core = ff3_sql("x", "k", key.tweak_hex, key.alphabet, decrypt=dec)
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {inner}(x STRING, k BINARY) RETURNS STRING RETURN "
-                  f"CASE WHEN x RLIKE {_sql_str('^[' + cls + ']*\\z')} AND char_length(x) BETWEEN {lo} AND {hi} "
-                  f"THEN {core} END")
+        spark.udf.register(inner, _cipher(key, dec))
+        text = src if not dec else "s"
+        valid = f"{text} RLIKE {_sql_str('^[' + cls + ']*\\z')} AND char_length({text}) BETWEEN {lo} AND {hi}"
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {fn}(s STRING) RETURNS STRING RETURN "
-                  f"{inner}({src if not dec else 's'}, (SELECT revk FROM {view}))")
+                  f"{inner}(CASE WHEN {valid} THEN {text} END, (SELECT revk FROM {view}))")
