@@ -16,7 +16,7 @@ from veilstream.llm.context_mixing import score_documents
 from veilstream.llm.imatch import build_lexicon, fingerprints, likeness
 from veilstream.llm.line_templates import drop_recurring_lines
 from veilstream.llm.mixing import mix_sources, schedule, slots_of
-from veilstream.llm import families, near_duplicates
+from veilstream.llm import context_mixing, families, near_duplicates
 from veilstream.llm.near_duplicates import near_duplicate_groups
 from veilstream.llm.page_text import extract_main_text, shared_lines
 from veilstream.llm.quality import judge_documents
@@ -212,11 +212,11 @@ def test_quality_rules(spark, odd_rows):
     assert judge_documents(odd.limit(0), odd).count() == 0
 
 
-def test_model_beats_counts_on_held_out_texts(spark, odd_rows):
+def test_token_counts_of_scored_texts(spark, odd_rows):
     rng = random.Random(6)
     docs = spark.createDataFrame(rows_of([prose(rng, 150) for _ in range(80)]), SCHEMA)
     held = F.col("doc_id") % 4 == 0
-    got = score_documents(docs, held, F.col("lang")).collect()
+    got = score_documents(docs, held).collect()
     train = Counter(w for r in docs.collect() if r.doc_id % 4 for w in [*words(r.text), None])
     total, distinct = sum(train.values()), len(train)
     for r, text in ((r, rows.text) for r in got for rows in docs.filter(F.col("doc_id") == r.doc_id).collect()[:1] if r.doc_id < 5):
@@ -228,6 +228,19 @@ def test_model_beats_counts_on_held_out_texts(spark, odd_rows):
     assert score_documents(odd.limit(0), held).count() == 0
 
 
+@pytest.mark.parametrize("shared", [1 << 17, 4])
+def test_model_sees_word_order_and_beats_counts_on_held_out_texts(spark, monkeypatch, shared):
+    monkeypatch.setattr(context_mixing, "SHARED_WORDS", shared)
+    rng = random.Random(14)
+    lists = [[prose(rng, 1) + str(i * 10 + k) for k in range(10)] for i in range(6)]
+    texts = [[rng.choice(lists[i % 6]) for i in range(120)] for _ in range(60)]
+    mixed = [rng.sample(t, len(t)) for t in texts[:20]]
+    docs = spark.createDataFrame(rows_of([" ".join(t) for t in texts + mixed]), SCHEMA)
+    got = {r.doc_id: r for r in score_documents(docs, ~F.col("doc_id").between(20, 59)).collect()}
+    assert all(got[i].score > got[i + 60].score + 20 and got[i].score > got[i].base_score for i in range(20))
+    assert all(got[i].base_score == pytest.approx(got[i + 60].base_score) for i in range(20))
+
+
 def test_main_text_of_pages(spark):
     menu = "<ul><li>Home</li><li>About us</li></ul>"
     plain = [(i, f"http://a.example/x/{i}", f"<body>{menu}<p>Story {i}&amp;\n more</p><p>Contact</p>") for i in range(4)]

@@ -1,16 +1,18 @@
 """Language-model scores of documents by online logistic context mixing.
 
-A text is a sequence of words and an end; a word is spelled byte by byte, a byte in eight binary
-decisions. Several predictors each look at another stretch of the letters before a decision and
-count, in a hashed table, how often it went either way. Their log-odds are summed with weights
-chosen by a gate: the position of the bit and how many predictors have seen their context. The
-weights are learned online from the training words, first alone in each task, then refined from
-the tasks' average. The log-probabilities of all decisions add up to that of the word.
-
-What a document says about itself, such as its language, is a context of every predictor. Frequent
-words are a predictor of their own: they take their share of all tokens, and the spelled words get
-the share of the others. As no other context reaches across words, each distinct word of a language
-is scored once wherever it occurs.
+A text is a sequence of words and an end. A word seen in training has its share of all tokens, less a
+discount, which new words get together, each by its spelling. What stands before a word then changes its probability: words fall into 256 classes by hash, and the class
+is predicted from the previous word and the previous two.
+
+Spelling and word order work alike. A letter or a class is decided in eight binary steps. For each, a
+predictor per context counts in a hashed table how often the step went either way, and says how far
+that departs from what is known without a context. These log-odds are summed with weights chosen by a
+gate: the step and how many contexts were seen before. Training reads everything twice: first tasks
+count and their tables are added up, then each task predicts stretch by stretch, leaving out the step
+itself, and corrects its weights by the error. The tasks' weights are averaged.
+
+Word counts are a table that grows with the corpus; each task knows its most frequent part, the rest
+is joined. The hashed tables have a fixed size.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,234 +28,295 @@ from veilstream.llm.tables import map_batches, store
 from veilstream.llm.words import U64, Words, mix, text_slices
 from veilstream.session import ship_package
 
-ORDERS = (1, 2, 3, 5)  # bytes of context of each predictor, within the word
-SLOTS = 1 << 20  # of each predictor's table
-CHUNK = 1 << 17  # slots sent in one row
-KNOWN_WORDS = 1 << 19  # so many of the most frequent words are known to every task
-SLICE = 1 << 21  # bytes of text whose distinct words are taken together
+LETTERS_BEFORE = (1, 2, 3, 5)  # letters in each context of a letter, within its word
+SHARED_WORDS = 1 << 18  # so many of the most frequent words are known to every task; others are joined
+SLICE = 1 << 21  # bytes of text worked on together
+STRETCH = 1 << 12  # letters or words between two corrections of the weights
+CHUNK = 1 << 18  # counts sent in one row
+TASKS_PER_CORE = 4  # of the training, as each task sends whole tables
+RATE = 0.3
+SHORT = 3  # bytes of a short word
 END = b"\0"
-STEP = 2048  # words between two corrections of the weights
-CLIP = 8.0
-
-
-class Spelling:
-    """The binary decisions that spell some words: ``slots(bit)`` and ``went(bit)`` for all letters."""
-
-    def __init__(self, words: list[bytes], settings: np.ndarray):
-        self.lengths = np.array([len(w) + 1 for w in words], np.int64)
-        self.letters = np.frombuffer(b" ".join(words) + b" " if words else b"", np.uint8)
-        self.first = np.cumsum(self.lengths) - self.lengths
-        place = np.arange(len(self.letters)) - np.repeat(self.first, self.lengths)
-        setting = np.repeat(settings.astype(np.int64).view(U64), self.lengths)
-        context, self.contexts = np.zeros(len(self.letters), U64), []
-        for k in range(1, max(ORDERS) + 1):
-            inside = np.flatnonzero(place >= k)
-            if len(inside):
-                context[inside] = (context[inside] + self.letters[inside - k] + U64(1)) * U64(0x9E3779B97F4A7C15)
-            context[place == k - 1] += U64(k << 40)  # the beginning of the word
-            if k in ORDERS:
-                self.contexts.append(mix((context ^ setting) + U64(k)))
-
-    def slots(self, bit: int) -> np.ndarray:
-        node = (1 << bit) | (self.letters >> (8 - bit)).astype(U64) if bit else np.ones(len(self.letters), U64)
-        node = node * U64(0xD6E8FEB86659FD93)
-        return np.stack([((c ^ node) * U64(0xFF51AFD7ED558CCD) >> U64(44)).astype(np.int64) + i * SLOTS
-                         for i, c in enumerate(self.contexts)])
-
-    def went(self, bit: int) -> np.ndarray:
-        return (self.letters >> (7 - bit) & 1).astype(np.float32)
-
-
-def _inputs(zeros, ones, slots, bit, left_out=None, went=None):
-    """Log-odds of every predictor and the gate. ``left_out``: 1 to take the decision itself out of the counts."""
-    n0, n1 = zeros[slots], ones[slots]
-    if left_out is not None:
-        n0, n1 = np.maximum(n0 - (1 - went), 0), np.maximum(n1 - went, 0)
-    odds = np.clip(np.log((n1 + 0.02) / (n0 + 0.02)), -CLIP, CLIP)
-    return odds, (n0 + n1 > 0).sum(axis=0) * 8 + bit
-
-
-def _learn(zeros, ones, weights, words, settings, rate):
-    """A gradient step on the words' decisions for each bit."""
-    spelling = Spelling(words, settings)
-    for bit in range(8):
-        went = spelling.went(bit)
-        odds, gate = _inputs(zeros, ones, spelling.slots(bit), bit, 1, went)
-        error = (went - 1 / (1 + np.exp(-(weights[gate].T * odds).sum(axis=0))))
-        total = np.bincount(gate, minlength=len(weights)) + 1
-        for k in range(len(ORDERS)):
-            weights[:, k] += rate * np.bincount(gate, error * odds[k], len(weights)) / total
-
-
-def word_scores(words: list[bytes], settings: np.ndarray, zeros, ones, weights) -> np.ndarray:
-    """Log10 probability of each word with the space after it, by its spelling."""
-    spelling = Spelling(words, settings)
-    total = np.zeros(len(spelling.letters))
-    for bit in range(8):
-        odds, gate = _inputs(zeros, ones, spelling.slots(bit), bit)
-        mixed = (weights[gate].T * odds).sum(axis=0)
-        total -= np.logaddexp(0, np.where(spelling.went(bit) > 0, -mixed, mixed))
-    return np.add.reduceat(total, spelling.first) / np.log(10) if words else total
-
-
-def _distinct(words: Words, settings: np.ndarray):
-    """The run's distinct words in their texts' settings: key, setting, position, index of each word and count."""
-    setting = np.repeat(settings, np.diff(words.first))
-    return np.unique(words.hash ^ mix(setting.view(U64)), return_index=True, return_inverse=True, return_counts=True), setting
+CLIP = 12.0
+
+
+class Mixer:
+    """Probabilities of symbols from 0 to 255 in several contexts each.
+
+    ``shares`` are the symbols' shares without a context, alike by default. ``prior`` is how many
+    observations a context starts with on either side.
+    """
+
+    def __init__(self, contexts: int, slot_bits: int, prior: float, shares: np.ndarray | None = None):
+        self.slot_bits, self.prior = slot_bits, np.float32(prior)
+        # Zeros and ones of a slot are the two parts of one complex number, so that they are fetched together.
+        self.counts = np.zeros((contexts, 1 << slot_bits), np.complex64)
+        self.weights = np.full((contexts + 1, 8 * (contexts + 1)), 1 / (contexts + 1), np.float32)
+        self.weights[-1, :8] = 1  # of the shares, where no context was seen before
+        self.seen, self.counted = 0, False
+        tree = np.append(np.zeros(256), np.ones(256) if shares is None else shares)
+        for node in range(255, 0, -1):
+            tree[node] = tree[2 * node] + tree[2 * node + 1]
+        self.known = np.append(0, np.log(tree[3::2] / tree[2::2][:255])).astype(np.float32)
+        self.log_shares = np.log(tree[256:] / tree[1])
+
+    def __setstate__(self, state: dict) -> None:
+        """Tables travel as whole numbers of 16 bits."""
+        self.__dict__ = state | {"counts": state["counts"].astype(np.float32).view(np.complex64)}
+
+    def _slots(self, contexts: list[np.ndarray], symbols: np.ndarray, bit: int) -> tuple[list[np.ndarray], np.ndarray]:
+        node = (symbols >> (8 - bit) if bit else 0 * symbols).astype(np.int64) | 1 << bit
+        salt, shift = node.astype(U64) * U64(0xD6E8FEB86659FD93), U64(64 - self.slot_bits)
+        return [(((c ^ salt) * U64(0xFF51AFD7ED558CCD)) >> shift).view(np.int64) for c in contexts], node
+
+    def _predict(self, contexts: list[np.ndarray], symbols: np.ndarray, bit: int, left_out: np.ndarray | None = None):
+        """Log-odds by context, those of the shares last; gate; mixed log-odds of a step being 1."""
+        slots, node = self._slots(contexts, symbols, bit)
+        odds, gate = [], np.full(len(symbols), bit)
+        for table, slot in zip(self.counts, slots):
+            counts = table.take(slot)
+            if left_out is not None:
+                counts -= left_out
+            odds.append(np.log((counts.imag + self.prior) / (counts.real + self.prior)))
+            gate += (counts != 0) * 8
+        odds.append(self.known.take(node))
+        mixed = self.weights[0].take(gate) * odds[0]
+        for weight, x in zip(self.weights[1:], odds[1:]):
+            mixed += weight.take(gate) * x
+        return odds, gate, mixed
+
+    def learn(self, contexts: list[np.ndarray], symbols: np.ndarray) -> None:
+        """Count the symbols, or correct the weights if all were counted before; each step then leaves itself out."""
+        sides = self.counts.view(np.float32)
+        for at in range(0, len(symbols), STRETCH):
+            some, own = symbols[at:at + STRETCH], [c[at:at + STRETCH] for c in contexts]
+            found = []
+            for bit in range(8):
+                went = some >> (7 - bit) & 1
+                if not self.counted:
+                    found.append([slot * 2 + went for slot in self._slots(own, some, bit)[0]])
+                    continue
+                odds, gate, mixed = self._predict(own, some, bit, np.where(went, np.complex64(1j), np.complex64(1)))
+                error, total = went - 1 / (1 + np.exp(-mixed)), np.bincount(gate, minlength=self.weights.shape[1]) + 8
+                for weight, x in zip(self.weights, odds):
+                    weight += RATE * np.bincount(gate, error * x, len(weight)) / total
+            for side, slots in zip(sides, zip(*found)):
+                np.add.at(side, np.concatenate(slots), np.float32(1))
+            self.seen += len(some)
+
+    def log_probability(self, contexts: list[np.ndarray], symbols: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each symbol's probability."""
+        out = np.zeros(len(symbols))
+        for at in range(0, len(symbols), STRETCH):
+            some, own = symbols[at:at + STRETCH], [c[at:at + STRETCH] for c in contexts]
+            chance = np.ones(len(some))
+            for bit in range(8):
+                mixed = self._predict(own, some, bit)[2].clip(-CLIP, CLIP)
+                chance *= 1 + np.exp(np.where(some >> (7 - bit) & 1, -mixed, mixed))
+            out[at:at + STRETCH] = -np.log(chance)
+        return out
+
+
+def spelling_mixer() -> Mixer:
+    return Mixer(len(LETTERS_BEFORE), 20, 0.02)
+
+
+def order_mixer(shares: np.ndarray) -> Mixer:
+    return Mixer(3, 21, 1.0, shares)
+
+
+def spell(words: list[bytes]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Contexts and letters of words with a space after each, and where each word begins."""
+    lengths = np.array([len(w) + 1 for w in words], np.int64)
+    letters = np.frombuffer(b" ".join(words) + b" " if words else b"", np.uint8)
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(len(letters)) - np.repeat(first, lengths)
+    context, contexts = np.zeros(len(letters), U64), []
+    for k in range(1, max(LETTERS_BEFORE) + 1):
+        inside = np.flatnonzero(place >= k)
+        context[inside] = (context[inside] + letters[inside - k] + U64(1)) * U64(0x9E3779B97F4A7C15)
+        context[place == k - 1] += U64(k << 40)  # the beginning of the word
+        if k in LETTERS_BEFORE:
+            contexts.append(mix(context + U64(k)))
+    return contexts, letters, first
+
+
+def in_order(words: Words) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Contexts and classes of all words and ends of a run of texts, and where each text begins.
+
+    The contexts are the previous word, the previous two, and the last short word, which tells the
+    language and often the grammar. Nothing before a text counts as context.
+    """
+    texts = np.arange(len(words.first) - 1)
+    tokens = np.zeros(len(words) + len(texts), U64)
+    ends = words.first[1:] + texts
+    inside = np.ones(len(tokens), bool)
+    inside[ends] = False
+    tokens[inside] = words.hash
+    stops = ~inside
+    stops[inside] = words.end - words.start <= SHORT
+    last, second = np.append(U64(0), tokens[:-1]), np.append(np.zeros(2, U64), tokens[:-2])[:len(tokens)]
+    second[last == 0] = 0
+    near = np.maximum.accumulate(np.where(stops, np.arange(1, len(tokens) + 1), 0))  # place of the last short word or end, from 1
+    short = np.append(U64(0), tokens)[np.append(0, near[:-1])]
+    contexts = [mix(last + U64(1)), mix(last * U64(0x9E3779B97F4A7C15) + second + U64(2)), mix(short + U64(3))]
+    return contexts, (tokens >> U64(56)).astype(np.uint8), words.first[:-1] + texts
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``setting, hash, word, n`` of every distinct word in column ``text``, and of the end mark (hash 0)."""
+    """``hash, word, n`` of every distinct word in column ``text``, and of the end mark (hash 0)."""
     def count(batch: pa.RecordBatch):
-        settings = batch.column(1).to_numpy()
-        for first, raw, offsets in text_slices(batch.column(0), SLICE):
-            words, own = Words(raw, offsets), settings[first:first + len(offsets) - 1]
-            (_, where, _, n), setting = _distinct(words, own)
-            ended, ends = np.unique(own, return_counts=True)
+        for _, raw, offsets in text_slices(batch.column(0), SLICE):
+            words = Words(raw, offsets)
+            keys, where, n = np.unique(words.hash, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(setting[where], ended)), pa.array(np.append(words.hash[where].view(np.int64), 0 * ended)),
-                 pa.array([*(words.text(i) for i in where), *[END] * len(ended)], pa.binary()), pa.array(np.append(n, ends))],
-                ["setting", "hash", "word", "n"])
+                [pa.array(np.append(keys.view(np.int64), 0)), pa.array([*(words.text(i) for i in where), END], pa.binary()),
+                 pa.array(np.append(n, len(offsets) - 1))], ["hash", "word", "n"])
+
+    return map_batches(docs.select("text"), count, "hash long, word binary, n long").groupBy("hash", "word").agg(F.sum("n").alias("n"))
+
 
-    return (map_batches(docs.select("text", "setting"), count, "setting long, hash long, word binary, n long")
-            .groupBy("setting", "hash").agg(F.min("word").alias("word"), F.sum("n").alias("n")))
+def _pack(counts: np.ndarray) -> bytes:
+    """Zeros and ones of slots as numbers of 16 bits; greater ones are scaled down together."""
+    most, pairs = np.iinfo(np.uint16).max, counts.reshape(-1, 2)
+    scaled = np.ceil(pairs * (most / np.maximum(pairs.max(axis=1, keepdims=True), most)))
+    return np.minimum(scaled, most).astype(np.uint16).tobytes()
 
 
-def train_mixer(words: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tables of zeros and ones, and the mixing weights, from all distinct words.
+def train(rows: DataFrame, new_mixer, learn) -> tuple[Broadcast, np.ndarray]:
+    """Tables and weights of the mixer that ``learn(mixer, batch)`` teaches, for ``trained``.
 
-    Tasks send tables of fixed size, whatever the number of words.
+    Tasks send tables of fixed size, whatever the number of rows.
     """
-    ship_package(words.sparkSession)
-    spark, size = words.sparkSession, SLOTS * len(ORDERS)
+    spark = rows.sparkSession
+    ship_package(spark)
+    rows = rows.coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
-    def tally(batches):
-        sums = np.zeros((2, size), np.float32)
+    def count(batches):
+        mixer = new_mixer()
         for batch in batches:
-            spelling = Spelling(batch.column(0).to_pylist(), batch.column(1).to_numpy())
-            for bit in range(8):
-                went = spelling.went(bit)
-                for slots in spelling.slots(bit):
-                    low = int(slots.min(initial=size)) // SLOTS * SLOTS
-                    for side, part in enumerate((1 - went, went)):
-                        found = np.bincount(slots - low, part)
-                        sums[side, low:low + len(found)] += found
-        yield pa.RecordBatch.from_arrays([pa.array(range(0, size, CHUNK)), *[pa.array([s[i:i + CHUNK].tobytes() for i in range(0, size, CHUNK)])
-                                                                           for s in sums]], ["first", "zeros", "ones"])
+            learn(mixer, batch)
+        if mixer.seen:
+            counts = mixer.counts.reshape(-1).view(np.float32)
+            starts = range(0, len(counts), CHUNK)
+            parts = [_pack(counts[i:i + CHUNK]) for i in starts]
+            yield pa.RecordBatch.from_arrays([pa.array(starts), pa.array(parts)], ["first", "part"])
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
-        one = lambda c: np.sum([np.frombuffer(x, np.float32) for x in group[c]], axis=0, dtype=np.float32).tobytes()
-        return pd.DataFrame({"first": group["first"][:1], "zeros": [one("zeros")], "ones": [one("ones")]})
-
-    rows = (words.select("word", "setting").mapInArrow(tally, "first long, zeros binary, ones binary")
-            .groupBy("first").applyInPandas(add, "first long, zeros binary, ones binary").orderBy("first").collect())
-    join = lambda c: np.frombuffer(b"".join(r[c] for r in rows), np.float32) if rows else np.zeros(size, np.float32)
-    tables = spark.sparkContext.broadcast((join("zeros"), join("ones")))
-    weights = np.full(((len(ORDERS) + 1) * 8, len(ORDERS)), 1.0 / len(ORDERS))
-    for rate in (0.3, 0.1):
-        def learn(batches, start=weights, rate=rate):
-            own, seen = start.copy(), 0
-            for batch in batches:
-                spelled, settings = batch.column(0).to_pylist(), batch.column(1).to_numpy()
-                for i in range(0, len(spelled), STEP):
-                    _learn(*tables.value, own, spelled[i:i + STEP], settings[i:i + STEP], rate)
-                seen += batch.num_rows
-            yield pa.RecordBatch.from_arrays([pa.array([own.tobytes()]), pa.array([seen])], ["weights", "seen"])
-
-        found = [r for r in words.select("word", "setting").mapInArrow(learn, "weights binary, seen long").collect() if r["seen"]]
-        if found:
-            weights = np.average([np.frombuffer(r["weights"]).reshape(weights.shape) for r in found], axis=0,
-                                 weights=[r["seen"] for r in found])
-    return *tables.value, weights
-
-
-def score_documents(docs: DataFrame, held_out: Column, setting: Column | None = None, id_column: str = "doc_id",
-                    text_column: str = "text") -> DataFrame:
+        total = np.zeros(CHUNK)
+        for part in group["part"]:
+            total += np.frombuffer(part, np.uint16)
+        return pd.DataFrame({"first": group["first"].iloc[:1], "part": [_pack(total)]})
+
+    mixer = new_mixer()
+    counts = np.zeros(2 * mixer.counts.size, np.uint16)
+    for first, part in (rows.mapInArrow(count, "first long, part binary").groupBy("first")
+                        .applyInPandas(add, "first long, part binary").toLocalIterator()):
+        counts[first:first + CHUNK] = np.frombuffer(part, np.uint16)
+    mixer.counts, mixer.counted = counts.reshape(len(mixer.counts), -1), True
+    shared, weights = spark.sparkContext.broadcast(mixer), mixer.weights
+
+    def refine(batches):
+        own = trained(shared, weights)
+        for batch in batches:
+            learn(own, batch)
+        yield pa.RecordBatch.from_arrays([pa.array([own.weights.tobytes()]), pa.array([own.seen])], ["weights", "seen"])
+
+    found = [r for r in rows.mapInArrow(refine, "weights binary, seen long").collect() if r["seen"]]
+    if found:
+        weights = np.average([np.frombuffer(r["weights"], np.float32).reshape(weights.shape) for r in found], axis=0,
+                             weights=[r["seen"] for r in found]).astype(np.float32)
+    return shared, weights
+
+
+def trained(shared: Broadcast, weights: np.ndarray) -> Mixer:
+    mixer = object.__new__(Mixer)
+    mixer.__dict__ = shared.value.__dict__ | {"weights": weights.copy(), "seen": 0}
+    return mixer
+
+
+def _learn_spelling(mixer: Mixer, batch: pa.RecordBatch) -> None:
+    mixer.learn(*spell(batch.column(0).to_pylist())[:2])
+
+
+def _learn_order(mixer: Mixer, batch: pa.RecordBatch) -> None:
+    for _, raw, offsets in text_slices(batch.column(0), SLICE):
+        mixer.learn(*in_order(Words(raw, offsets))[:2])
+
+
+def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every whole text by a model of the rows for which ``held_out`` is not true.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte``.
     Tokens are the lower-cased words and one end per text. ``base_score`` is the log10 probability
     by token counts alone, each count raised by a half, ``score`` that of the context-mixing model,
     ``bits_per_byte`` the latter in bits over the text's bytes (null without bytes). A null text
-    counts as empty, its end is scored. ``setting`` is what is known of a document besides its text and
-    has few values, such as its language; null is a value. Repeated rows are scored alike and all returned.
+    counts as empty, its end is scored. Repeated rows are scored alike and all returned.
     """
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_column).alias("text"),
-                       F.xxhash64(F.lit(0) if setting is None else setting).alias("setting"))
-    spark = docs.sparkSession
-    words = store(count_words(rows.filter(~F.col("held_out"))), "words")
-    totals = words.groupBy("hash").agg(F.sum("n").alias("n"))
-    train_tokens, distinct = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    model = train_mixer(words)
-    least, words_above = 1, 0
-    for r in totals.groupBy("n").count().orderBy(F.desc("n")).limit(KNOWN_WORDS).collect():
-        words_above += r["count"]
-        if words_above > KNOWN_WORDS:
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_column).alias("text"))
+    spark, training = docs.sparkSession, rows.filter(~F.col("held_out")).select("text")
+    words = store(count_words(training).sortWithinPartitions("hash"), "words")
+    total = lambda value, rows: F.coalesce(F.sum(F.when(rows, value)), F.lit(0))
+    train_tokens, distinct, ends, once, twice = words.agg(
+        total(F.col("n"), F.lit(True)), F.count(F.lit(1)), total(F.col("n"), F.col("hash") == 0),
+        *(total(F.lit(1), F.col("n") == k) for k in (1, 2))).first()
+    discount = min(max(once, 1) / max(once + 2 * twice, 1), 0.95)  # of every count, in favour of new words
+    tokens, new = max(train_tokens, 1), max(discount * distinct, 0.05)
+    classes = np.full(256, new / 256)  # new words are spread evenly over the classes
+    for r in (words.groupBy(F.shiftrightunsigned("hash", 56).alias("class"))
+              .agg(F.sum(F.col("n") - F.lit(discount)).alias("n")).collect()):
+        classes[r["class"]] += r["n"]
+    by_letters = train(words.select("word"), spelling_mixer, _learn_spelling)
+    by_order = train(training, lambda: order_mixer(classes), _learn_order)
+    least, above = 1, 0
+    for r in words.groupBy("n").count().orderBy(F.desc("n")).limit(SHARED_WORDS).collect():
+        above += r["count"]
+        if above > SHARED_WORDS:
             least = r["n"] + 1
             break
-    often = F.col("n") >= least
-
-    def lookup(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(keys)
-        return np.append(keys[order], U64(2**64 - 1)), np.append(values[order], 0)
-
-    common = totals.filter(often).toPandas()
-    counts = lookup(common["hash"].to_numpy(np.int64).view(U64), common["n"].to_numpy(np.int64))
-    settings = {r["setting"]: r["n"] for r in words.groupBy("setting").agg(F.sum("n").alias("n")).collect()}
-    tables = spark.sparkContext.broadcast(model)
-
-    def spell(batch: pa.RecordBatch):
-        scores = word_scores(batch.column(3).to_pylist(), batch.column(0).to_numpy(), *tables.value)
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(scores, pa.float64())], ["setting", "hash", "n", "spelled"])
-
-    frequent = map_batches(words.filter(often & (F.col("n") > 1)).select("setting", "hash", "n", "word"), spell,
-                           "setting long, hash long, n long, spelled double").toPandas()
-    share = frequent["n"] / frequent["setting"].map(settings)
-    spelled = {s: max(1 - x, 1e-4) for s, x in share.groupby(frequent["setting"]).sum().items()}
-    keys = frequent["hash"].to_numpy(np.int64).view(U64) ^ mix(frequent["setting"].to_numpy(np.int64).view(U64))
-    rest = frequent["setting"].map(spelled).to_numpy(float)
-    scores = lookup(keys, np.log10(share.to_numpy(float) * (1 - 1e-4) + rest * 10.0 ** frequent["spelled"].to_numpy(float)))
-    shared = spark.sparkContext.broadcast((counts, scores, spelled))
+    frequent = words.filter(F.col("n") >= least).select("hash", "n").toPandas()
+    keys, order = frequent["hash"].to_numpy(np.int64).view(U64), np.argsort(frequent["hash"].to_numpy(np.int64).view(U64))
+    shared = spark.sparkContext.broadcast((np.append(keys[order], U64(2**64 - 1)), np.append(frequent["n"].to_numpy(np.int64)[order], 0)))
+    end_score = float(np.log10(max(ends - discount, 0.05) / tokens))
 
     def score(batch: pa.RecordBatch):
-        (counts, known_scores, spelled), model = shared.value, tables.value
-        find = lambda table, keys: np.where(table[0][at := np.searchsorted(table[0], keys)] == keys, table[1][at], 0)
-        settings, columns = batch.column(3).to_numpy(), [[], [], [], [], [], []]
-
-        def log_probability(words, keys, setting):
-            out = find(known_scores, keys).astype(float)
-            new = np.flatnonzero(out == 0)
-            rest = np.array([spelled.get(s, 1.0) for s in setting[new].tolist()])
-            out[new] = np.log10(rest) + word_scores([words(i) for i in new], setting[new], *model)
-            return out
-
-        for first, raw, offsets in text_slices(batch.column(2), SLICE):
-            words, own = Words(raw, offsets), settings[first:first + len(offsets) - 1]
-            (keys, where, which, _), setting = _distinct(words, own)
-            scores = log_probability(lambda i: words.text(where[i]), keys, setting[where])[which]
-            seen = find(counts, words.hash[where])
-            logs, known = np.where(seen > 0, np.log10(seen + 0.5), 0.0)[which], (seen > 0)[which]
-            ends = log_probability(lambda i: END, mix(own.view(U64)), own)
+        (known, counts), columns = shared.value, [[] for _ in range(7)]
+        spelling, word_order = trained(*by_letters), trained(*by_order)
+        for _, raw, offsets in text_slices(batch.column(2), SLICE):
+            words = Words(raw, offsets)
+            keys, where, which = np.unique(words.hash, return_index=True, return_inverse=True)
+            n = np.where(known[at := np.searchsorted(known, keys)] == keys, counts[at], 0)
+            scores, unknown = np.log10(np.maximum(n - discount, 0.05) / tokens), np.flatnonzero(n == 0)
+            if len(unknown):
+                contexts, letters, first = spell([words.text(where[i]) for i in unknown])
+                scores[unknown] = np.log10(new / tokens) + np.add.reduceat(spelling.log_probability(contexts, letters), first) / np.log(10)
+            logs, scores, n = np.where(n > 0, np.log10(n + 0.5), 0.0)[which], scores[which], n[which]
+            contexts, classes, first = in_order(words)
+            gains = np.add.reduceat(word_order.log_probability(contexts, classes) - word_order.log_shares[classes], first) / np.log(10)
             for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
-                rest = words.hash[a:b][~known[a:b]].view(np.int64)
-                for column, value in zip(columns, (b - a + 1, int(known[a:b].sum()), float(logs[a:b].sum()), float(scores[a:b].sum() + ends[i]),
-                                                   int(offsets[i + 1] - offsets[i]), rest)):
+                rest = np.flatnonzero(n[a:b] == 0) + a
+                for column, value in zip(columns, (b - a + 1, b - a - len(rest), logs[a:b].sum(), scores[a:b].sum() + end_score + gains[i],
+                                                   offsets[i + 1] - offsets[i], words.hash[rest].view(np.int64), scores[rest])):
                     column.append(value)
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *[pa.array(c, t) for c, t in zip(columns, (
-            pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.int64())))]],
-            ["doc_id", "held_out", "n_tokens", "common", "logs", "score", "bytes", "rest"])
+        types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *[pa.array(c, t) for c, t in zip(columns, types)]],
+                                         ["doc_id", "held_out", "n_tokens", "common", "logs", "score", "bytes", "rest", "spelled"])
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
     scored = store(map_batches(rows, score, f"doc_id {id_type}, held_out boolean, n_tokens long, common long, logs double, score double, "
-                                            "bytes long, rest array<long>").withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = (scored.select("row", F.explode("rest").alias("hash")).join(totals, "hash")
-            .groupBy("row").agg(F.count(F.lit(1)).alias("found"), F.sum(F.log10(F.col("n") + 0.5)).alias("found_logs")))
-    ends = totals.filter("hash = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+                                            "bytes long, rest array<long>, spelled array<double>")
+                   .withColumn("row", F.monotonically_increasing_id()), "scores")
+    # The words that tasks don't know: those found after all have a share of their own instead of their spelling.
+    counted = F.log10((F.col("n") - F.lit(discount)) / tokens) - F.col("spelled")
+    rare = (scored.select("row", F.inline(F.arrays_zip("rest", "spelled"))).join(words.filter(F.col("n") < least).select("hash", "n"),
+                                                                               F.col("rest") == F.col("hash"))
+            .groupBy("row").agg(F.count(F.lit(1)).alias("found"), F.sum(F.log10(F.col("n") + 0.5)).alias("found_logs"),
+                                F.sum(counted).alias("counted")))
     found, unseen = F.coalesce("found", F.lit(0)), F.size("rest") - F.coalesce("found", F.lit(0))
-    total = F.log10(F.lit(train_tokens + 0.5 * (distinct + 1)))
+    all_counts = F.log10(F.lit(train_tokens + 0.5 * (distinct + 1)))
     base = (F.col("logs") + F.coalesce("found_logs", F.lit(0.0)) + unseen * F.log10(F.lit(0.5)) + F.log10(F.lit(ends + 0.5))
-            - F.col("n_tokens") * total)
-    return (scored.join(rare, "row", "left")
+            - F.col("n_tokens") * all_counts)
+    return (scored.join(rare, "row", "left").withColumn("score", F.col("score") + F.coalesce("counted", F.lit(0.0)))
             .select("doc_id", "held_out", "n_tokens", (F.col("common") + found + int(ends > 0)).cast("long").alias("n_known"),
                     F.lit(train_tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
                     F.when(F.col("bytes") > 0, -F.col("score") * float(np.log2(10)) / F.col("bytes")).alias("bits_per_byte")))

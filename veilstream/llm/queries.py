@@ -123,7 +123,7 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of all documents; each fifth one, by a hash of its id, is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
-    return score_documents(documents(spark, data_dir), held_out, F.col("lang"))
+    return score_documents(documents(spark, data_dir), held_out)
 
 
 def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
