@@ -197,6 +197,16 @@ def test_shards_are_gapless_and_keep_copies_together(spark, odd_rows):
     assert assign_shards(odd, 4).count() == len(odd_rows) and assign_shards(odd.limit(0), 4).count() == 0
 
 
+def test_groups_of_up_to_a_shard_stay_whole(spark):
+    rng = random.Random(15)
+    texts = [prose(rng, 20) for _ in range(360)] + [prose(rng, 20)] * 40  # the copies make up 0.4 of a shard
+    got = assign_shards(spark.createDataFrame(rows_of(texts), SCHEMA), 4).collect()
+    size = Counter()
+    for row in got:
+        size[row.shard] += row.size
+    assert len({row.shard for row in got if row.doc_id >= 360}) == 1 and max(size.values()) < 1.05 * min(size.values())
+
+
 def test_quality_rules(spark, odd_rows):
     rng = random.Random(4)
     good = [prose(rng, 120) for _ in range(60)]
@@ -253,6 +263,13 @@ def test_main_text_of_pages(spark):
     assert sum(got[i].text == f"Story {i}& more" for i in range(4)) >= 3
 
 
+def test_comments_in_articles_of_their_own_go(spark):
+    page = ("<main><article><h1>T</h1><p>Text</p></article><section class='comments'><article><p>First</p></article>"
+            "<article><p>Second</p></article></section><p>End</p></main>")
+    rows = spark.createDataFrame([(1, "http://a.example/", page)], "page_id long, url string, html string")
+    assert extract_main_text(rows).first().text == "T\nText\nEnd"
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(1)
     for _ in range(200):

@@ -40,6 +40,7 @@ def text_lines(page: str) -> list[tuple[str, bool | None]]:
     lines: list[tuple[str, bool | None]] = []
     words: list[str] = []
     article, frame, inner = 0, "", 0  # open article elements; the outermost frame element and such in it
+    nested = 0  # article elements opened within the frame
 
     def end_line():
         line = " ".join(html.unescape("".join(words)).split())
@@ -57,19 +58,21 @@ def text_lines(page: str) -> list[tuple[str, bool | None]]:
         if tag not in _BLOCKS and tag not in _FRAME and not (frame and tag == frame):
             if tag and not part[2] and tag not in _VOID and not frame and _is_frame(part[4]):
                 end_line()
-                frame, inner = tag, 1
+                frame, inner, nested = tag, 1, 0
             continue
         end_line()
         if frame:
             inner += (tag == frame) * (-1 if part[2] else 1)
             frame = frame if inner else ""
-            if part[2] and tag in ("article", "main") and frame not in ("article", "main"):
-                frame, article = "", max(0, article - 1)
+            if tag in ("article", "main") and frame not in ("article", "main", ""):
+                nested += -1 if part[2] else 1
+                if nested < 0:  # the article around the frame ends, so the frame's own end is missing
+                    frame, article = "", max(0, article - 1)
         elif tag in ("article", "main") and not _is_frame(part[4]):
             article = max(0, article + (-1 if part[2] else 1))
         elif not part[2] and tag not in _VOID and tag not in ("html", "body") and (
                 tag in _FRAME or tag == "header" and not article or _is_frame(part[4])):
-            frame, inner = tag, 1
+            frame, inner, nested = tag, 1, 0
     words.append(page[at:])
     end_line()
     return lines

@@ -17,7 +17,7 @@ from veilstream.operators.paging import add_ordinals
 from veilstream.session import run_dir
 
 UNITS_PER_SHARD = 1024
-WHOLE = 0.25  # a group of up to this part of a shard is never cut
+LARGE = 0.25  # a group above this part of a shard is a unit of its own, or several if it is above a whole shard
 
 
 def pack_units(sizes: np.ndarray, shards: int) -> np.ndarray:
@@ -38,8 +38,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, id_column: str = "doc_id",
     """Return ``doc_id, size, text_crc32, shard, slot`` for every row.
 
     ``size`` is the text's UTF-8 bytes plus 1, ``slot`` the row's place in its shard, from 0
-    without gaps, by ascending id. Equal texts share a shard, unless they make up more than a
-    quarter of one: then they are dealt over several units by id. A null text counts as empty. No
+    without gaps, by ascending id. Equal texts share a shard, unless they exceed
+    a whole one: then they are dealt over several units by id. A null text counts as empty. No
     rows give no rows.
     """
     text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
@@ -51,10 +51,10 @@ def assign_shards(docs: DataFrame, shards: int = 16, id_column: str = "doc_id",
     if not total[2]:
         return rows.select("doc_id", "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     part = F.greatest(F.sum("size") / total[0], F.sum("tokens") / total[1], F.count(F.lit(1)) / total[2])
-    # Fewer than shards / WHOLE groups can be as large as that.
-    large = (rows.groupBy("group").agg((part * shards).alias("share")).filter(F.col("share") > WHOLE)
-             .select("group", F.ceil(F.col("share") * 64).alias("cuts")))
-    unit = F.when(F.col("cuts").isNull(), F.pmod("group", F.lit(units))).otherwise(
+    # At most 3 * shards / LARGE groups can be as large as that.
+    large = (rows.groupBy("group").agg((part * shards).alias("share")).filter(F.col("share") > LARGE)
+             .select("group", F.when(F.col("share") > 1, F.ceil(F.col("share") * 64)).otherwise(1).alias("cuts")))
+    unit = F.when(F.col("cuts").isNull(), F.pmod("group", F.lit(units))).when(F.col("cuts") == 1, F.col("group")).otherwise(
         units + F.pmod(F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), F.col("cuts"))), F.lit(units)))
     placed = rows.join(F.broadcast(large), "group", "left").withColumn("unit", unit)
     sizes = (placed.groupBy("unit").agg(F.sum("size"), F.sum("tokens"), F.count(F.lit(1))).orderBy("unit").collect())
