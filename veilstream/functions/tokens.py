@@ -71,7 +71,7 @@ def token_from_parts(text: Column, enc: Column, ipad: Column, opad: Column,
     data = F.encode(text, "UTF-8")
     iv = F.substring(hmac_sha256(ipad, opad, data), 1, 12)
     sealed = F.aes_encrypt(data, enc, F.lit("GCM"), F.lit("DEFAULT"), iv)
-    b64 = F.regexp_replace(F.base64(sealed), r"[\r\n]", "")
+    b64 = F.translate(F.base64(sealed), "\r\n", "")
     # IV (12 bytes) + cipher text + tag (16 bytes), in base64: the length follows from the input
     # size, so the encryption runs once per value.
     n = (F.ceil((F.octet_length(data) + F.lit(28)) / F.lit(3)) * 4).cast("bigint")

@@ -262,17 +262,24 @@ def rotate_tokens(df: DataFrame, old: TK.KeyRing, new: TK.KeyRing, text_col: str
             .withColumn(text_col, F.when(text.isNotNull(), joined)).drop("_old", "_new", "_tokens"))
 
 
-def tokenize_fields(df: DataFrame, names: list[str], keys: TK.KeyRing, text_col: str = "payload", parsed_col: str = "parsed") -> DataFrame:
+def tokenize_fields(df: DataFrame, names: list[str], keys: TK.KeyRing, text_col: str = "payload", parsed_col: str = "parsed",
+                    made: dict[str, str] | None = None) -> DataFrame:
     """Replace top-level fields of JSON objects by tokens of their text.
 
     Fields that are absent or JSON null stay as they are; the other fields keep their values. Adds
-    ``tokens``, a map from field to token.
+    ``tokens``, a map from field to token. ``made`` names, for some fields, a column with the tokens of
+    their texts; where it is null, the text is encrypted here.
     """
     text, parsed = F.col(text_col), F.col(parsed_col)
-    # Keys are read by subqueries, which array functions don't take: tokens become columns first.
-    bound = df.withColumns({f"_{name}": TK.token(J.source_text(text, parsed, name), keys) for name in names})
-    tokens = F.create_map(*[x for name in names for x in (F.lit(name), F.col(f"_{name}"))])
-    rows = bound.withColumn("tokens", F.map_filter(tokens, lambda _, token: token.isNotNull())).drop(*[f"_{name}" for name in names])
+    # Array functions don't take the subquery that reads the keys: it becomes a column first. Only fields
+    # that a row has are encrypted, all by one expression, which stays small enough to be compiled.
+    bound = df.withColumns({"_keys": keys.material()} | {f"_{name}": J.source_text(text, parsed, name) for name in names})
+    ready = lambda name: F.col(made[name]) if name in (made or {}) else F.lit(None).cast("string")
+    field = lambda name: F.struct(F.lit(name).alias("name"), F.col(f"_{name}").alias("text"), ready(name).alias("token"))
+    found = F.array_compact(F.array(*[F.when(F.col(f"_{name}").isNotNull(), field(name)) for name in names]))
+    token = lambda x: F.coalesce(x["token"], TK.token_from_parts(x["text"], *[F.col(f"_keys.{key}") for key in ("enc_key", "ipad", "opad")]))
+    rows = (bound.withColumn("tokens", F.map_from_entries(F.transform(found, lambda x: F.struct(x["name"], token(x)))))
+            .drop("_keys", *[f"_{name}" for name in names]))
     others = F.map_filter(J.fields(F.col(parsed_col)), lambda name, value: ~name.isin(names) | F.is_variant_null(value))
     hidden = F.transform_values("tokens", lambda _, token: token.cast("variant"))
     return rows.withColumn(text_col, F.to_json(F.map_concat(others, hidden)))

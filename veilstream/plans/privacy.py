@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilstream.functions import ff3
+from veilstream.functions import json as J
 from veilstream.functions import tokens as TK
 from veilstream.functions.text import concat_dash, pad_min_length, render_prompt
 from veilstream.operators import privacy as P
 from veilstream.operators import validate as V
-from veilstream.session import keep_table, run_dir, spread
+from veilstream.session import keep_table, run_dir
 from veilstream.sources.tables import USER_SUBSCRIPTION, read_table
 
 # Sample format-preserving key and tweak of the column tokenisation jobs (public test values, the
@@ -121,14 +122,16 @@ def share_deidentified_events(spark: SparkSession, data_dir: str, secret_path: s
     profiles = read_table(spark, data_dir, "user_profiles")
     hidden = [TK.token(F.col(c), keys).alias(c) if c in PERSONAL_FIELDS else c for c in profiles.columns]
     profiles.select(*hidden).write.parquet(f"{out_dir}/user_profiles")
-    users = spark.read.parquet(f"{out_dir}/user_profiles").select(F.col("user_id").alias("user_token"), F.lit(True).alias("_known")).distinct()
-
-    valid = V.tag_messages(V.first_deliveries(read_table(spark, data_dir, "messages"))).filter("status = 'ok'")
-    user_token = F.when(F.col("subscription") == USER_SUBSCRIPTION, F.col("tokens")["user_id"])
-    rows = (P.tokenize_fields(spread(valid), PERSONAL_FIELDS, keys)
-            .select("msg_id", "publish_ts", "subscription", user_token.alias("user_token"), "payload", F.size("tokens").alias("n_fields")))
-    known = F.when(F.col("user_token").isNotNull(), F.coalesce("_known", F.lit(False)))
-    (rows.join(users, "user_token", "left").select("msg_id", "publish_ts", "subscription", "user_token", "payload", "n_fields", known.alias("known"))
+
+    # A user's many messages take the token made once for the user table; other texts are encrypted row by row.
+    users = profiles.select(F.col("user_id").alias("_user")).distinct().withColumn("_token", TK.token(F.col("_user"), keys))
+    tagged = V.tag_then_dedupe(read_table(spark, data_dir, "messages"), ["publish_ts", "subscription", "payload", "status", "key_value"])
+    user = F.when(F.col("subscription") == USER_SUBSCRIPTION, F.col("key_value"))
+    rows = tagged.filter("status = 'ok'").select("msg_id", "publish_ts", "subscription", "payload", user.alias("_user")).join(users, "_user", "left")
+    hidden = P.tokenize_fields(rows.withColumn("parsed", J.parse(F.col("payload"))), PERSONAL_FIELDS, keys, made={"user_id": "_token"})
+    of_user = lambda value: F.when(F.col("_user").isNotNull(), value)
+    (hidden.select("msg_id", "publish_ts", "subscription", of_user(F.col("tokens")["user_id"]).alias("user_token"), "payload",
+                   F.size("tokens").alias("n_fields"), of_user(F.col("_token").isNotNull()).alias("known"))
      .write.parquet(f"{out_dir}/messages"))
     return spark.read.parquet(f"{out_dir}/messages")
 
