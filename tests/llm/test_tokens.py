@@ -32,6 +32,17 @@ def test_transducer_equals_tiktoken():
         assert "".join(decode_stream(([i] for i in ids), ours.bytes_of)) == text
 
 
+def test_rare_and_long_words_add_no_states():
+    ranks = read_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken")
+    ours, split = Transducer(ranks), regex.compile(SPLIT_PATTERN)
+    theirs = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng, states = random.Random(4), len(ours.depth)
+    words = ["".join(rng.choices("abehinorstu", k=n)) for n in [*range(1, 200), 9000]] + ["a" * 10_000]
+    for word in words:  # made up for the test
+        assert ours.encode(word, split) == theirs.encode_ordinary(word)
+    assert len(ours.depth) == states
+
+
 def test_encoded_columns_decode_to_their_texts(spark):
     rows = [(i, t, "kept") for i, t in enumerate(texts(50))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, decoded string")

@@ -2,12 +2,10 @@
 
 BPE merges neighbouring tokens by rank. A sequence of tokens is what BPE makes of its bytes exactly
 if each two neighbours are what BPE makes of their joined bytes. That turns the merges into an
-automaton: while it reads a piece byte by byte it keeps every way to cut what it has read into
-fitting tokens plus the beginning of a next one. These are few, as a beginning is never longer
-than the longest token. Sets of such ways are the states of a deterministic transducer, built when a
-text first needs them and kept up to a fixed number. A state tells the last token of the bytes read
-so far, so tokens are read off the path of states, at the end of a piece or, in long ones, after a
-fixed lookahead, as far as all ways agree.
+automaton that reads a piece byte by byte. Its state is the longest beginning of a token with which the
+bytes read so far end, and tells all tokens that may end there. Exactly one of them fits the last token
+of the bytes before it. So tokens are read off from the end of a piece or, in long ones, after a fixed
+lookahead, as far as all ways to go on agree.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ import codecs
 import functools
 import os
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +26,13 @@ from pyspark.sql import DataFrame
 from veilstream.llm.tables import map_batches
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 60_000  # states kept by one Python worker; beyond it, it starts anew
+MAX_MOVES = 400_000  # moves between states that one worker keeps
+MAX_PAIRS = 400_000  # pairs of tokens of which one worker remembers whether they fit
+SHORT = 64  # bytes of a piece up to which only the ends of tokens that may be its last ones are looked at
 LOOKAHEAD = 4096  # bytes of a piece after which its final tokens are emitted
 CHUNK = 4096  # tokens decoded at once
 NEVER = 1 << 60  # the rank of two parts that don't merge
-MAX_PIECES = 200_000  # pieces whose tokens one worker remembers
+MAX_PIECES = 200_000  # pieces whose tokens one worker remembers; the ones unused for longest are forgotten
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,30 +47,29 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        # Beginnings of tokens, numbered; 0 is the empty one. ``next``: beginning and byte -> longer beginning.
-        self.next: dict[int, int] = {}
-        self.depth, self.token_at, self.goes_on = [0], [-1], [True]
-        for token, rank in ranks.items():
-            node = 0
-            for i, byte in enumerate(token):
-                self.goes_on[node] = True
-                node = self.next.setdefault(node << 8 | byte, len(self.depth))
-                if node == len(self.depth):
-                    self.depth.append(i + 1)
-                    self.token_at.append(-1)
-                    self.goes_on.append(False)
-            self.token_at[node] = rank
+        # Beginnings of tokens, numbered by length; 0 is the empty one. ``moves``: beginning and byte -> the
+        # longest beginning after it, at first only longer ones.
+        self.moves: dict[int, int] = {}
+        self.shorter = [0]  # the next shorter beginning with which one ends
+        self.depth = [0]
+        self.ends: list[tuple[tuple[int, int], ...]] = [()]  # tokens with which a beginning ends, and their lengths
+        level = [(0, sorted(ranks))]
+        for at in range(max(map(len, ranks), default=0)):
+            longer = []
+            for node, tokens in level:
+                for byte, same in groupby(tokens, lambda token: token[at]):
+                    same, new = list(same), len(self.depth)
+                    self.shorter.append(self._move(self.shorter[node], byte) if node else 0)
+                    self.depth.append(at + 1)
+                    own = ((ranks[same[0]], at + 1),) if len(same[0]) == at + 1 else ()
+                    self.ends.append(own + self.ends[self.shorter[new]])
+                    longer.append((node << 8 | byte, new, same[len(own):]))
+            self.moves.update((step, new) for step, new, _ in longer)
+            level = [(new, tokens) for _, new, tokens in longer if tokens]
         self.edges: dict[int, tuple | None] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
-        self._restart()
-
-    def _restart(self) -> None:
-        # A way to cut: the last token plus 1 (0: none) times 2**24, plus the beginning of the next.
         self.fits: dict[int, bool] = {}
-        self.ways: list[tuple[int, ...]] = [(0,)]
-        self.number = {(0,): 0}
-        self.last = [-1]  # the last token when a state's bytes end the piece
-        self.moves: dict[int, int] = {}
+        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def _edges(self, token: int) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]] | None:
         """What stands at the left and the right end of a token while it is merged, each with the
@@ -109,37 +109,36 @@ class Transducer:
                     return False
         return True
 
-    def _move(self, state: int, byte: int) -> int:
-        """The state after ``byte``. Of the tokens that may end there, exactly one fits what is before it."""
-        ways, fits, ended, longer, token_at, goes_on = [], self.fits, -1, self.next, self.token_at, self.goes_on
-        for way in self.ways[state]:
-            node = longer.get((way & 0xFFFFFF) << 8 | byte)
-            if node is None:
-                continue
-            last, token = way >> 24, token_at[node]
-            if token >= 0 and ended < 0:
-                pair = last << 24 | token
-                if pair not in fits:
-                    fits[pair] = self._fit(last - 1, token)
-                if fits[pair]:
-                    ended = token
-                    ways.append(token + 1 << 24)
-            if goes_on[node]:
-                ways.append(last << 24 | node)
-        after = tuple(ways)
-        number = self.number.get(after)
-        if number is None:
-            number = self.number[after] = len(self.ways)
-            self.ways.append(after)
-            self.last.append(ended)
-        self.moves[state << 8 | byte] = number
-        return number
-
-    def _cut(self, path: list[int], end: int) -> list[int]:
+    def _move(self, node: int, byte: int) -> int:
+        """The longest beginning of a token with which ``node`` and ``byte`` end."""
+        while node and node << 8 | byte not in self.moves:
+            node = self.shorter[node]
+        return self.moves.get(node << 8 | byte, 0)
+
+    def _last(self, end: int, path: list[int], last: list[int]) -> int:
+        """The last token, plus 1, of the first ``end`` bytes. ``last`` keeps what is known, else -1."""
+        fits = self.fits
+        for token, length in self.ends[path[end]]:
+            before = last[end - length]
+            if before < 0:
+                before = self._last(end - length, path, last)
+            pair = before << 24 | token
+            fit = fits.get(pair)
+            if fit is None:
+                if len(fits) >= MAX_PAIRS:
+                    fits.clear()
+                fit = fits[pair] = self._fit(before - 1, token)
+            if fit:
+                last[end] = token + 1
+                return token + 1
+        raise ValueError("the vocabulary lacks a byte")
+
+    def _cut(self, end: int, path: list[int], last: list[int]) -> list[int]:
         """Tokens of the first ``end`` bytes of a path of states."""
         out = []
         while end > 0:
-            out.append(self.last[path[end]])
+            token = last[end]
+            out.append((self._last(end, path, last) if token < 0 else token) - 1)
             end -= len(self.bytes_of[out[-1]])
         return out[::-1]
 
@@ -147,20 +146,32 @@ class Transducer:
         """Tokens of one piece. A piece that is a token is that token, whatever its merges give."""
         if data in self.ranks:
             return (self.ranks[data],)
-        if len(self.ways) > MAX_STATES:
-            self._restart()
         out: list[int] = []
-        state, moves, path = 0, self.moves, [0]
+        node, moves, path, last = 0, self.moves, [0], [0]
         for start in range(0, len(data), LOOKAHEAD):
             for byte in data[start:start + LOOKAHEAD]:
-                state = moves.get(state << 8 | byte) or self._move(state, byte)
-                path.append(state)
+                step = node << 8 | byte
+                node = moves.get(step)
+                if node is None:
+                    node = self._move(step >> 8, byte)
+                    if len(moves) < MAX_MOVES:
+                        moves[step] = node
+                path.append(node)
+            known = len(last)
+            last += [-1] * (len(path) - known)
+            if len(data) > SHORT:
+                for end in range(known, len(path)):
+                    self._last(end, path, last)
             if start + LOOKAHEAD < len(data):
-                final = os.path.commonprefix([self._cut(path, len(path) - 1 - self.depth[way & 0xFFFFFF])
-                                              for way in self.ways[state]])
+                cuts, begun = [self._cut(len(path) - 1, path, last)], node
+                while begun:
+                    cuts.append(self._cut(len(path) - 1 - self.depth[begun], path, last))
+                    begun = self.shorter[begun]
+                final = os.path.commonprefix(cuts)
                 out += final
-                del path[:sum(len(self.bytes_of[token]) for token in final)]
-        return (*out, *self._cut(path, len(path) - 1))
+                done = sum(len(self.bytes_of[token]) for token in final)
+                del path[:done], last[:done]
+        return (*out, *self._cut(len(path) - 1, path, last))
 
     def encode(self, text: str, pattern: regex.Pattern) -> list[int]:
         out: list[int] = []
@@ -168,10 +179,11 @@ class Transducer:
         for piece in pattern.findall(text):
             tokens = pieces.get(piece)
             if tokens is None:
-                tokens = self.encode_piece(piece.encode())
+                tokens = self.older.get(piece) or self.encode_piece(piece.encode())
                 if len(piece) < 64:
-                    if len(pieces) > MAX_PIECES:
-                        pieces.clear()
+                    if len(pieces) >= MAX_PIECES // 2:
+                        self.older, self.pieces = pieces, {}
+                        pieces = self.pieces
                     pieces[piece] = tokens
             out += tokens
         return out
