@@ -2,6 +2,9 @@
 
 from hashlib import sha256
 
+from pyspark.sql import functions as F
+
+from veilstream.llm.imatch import build_lexicon
 from veilstream.llm.queries import fingerprint_documents
 
 
@@ -18,3 +21,12 @@ def test_edited_texts_take_the_next_documents_beginning(spark, tmp_path):
     assert edited[1, 3] == digest("te" + "e")  # the null id comes last
     assert edited[None, 13] == digest("eleven " + "one tw")  # the last document takes from the first
     assert edited[4, 18] in (digest("one two t" + "five six"), digest("one two t" + "seven eig"))
+
+
+def test_lexicon_is_the_same_by_key(spark):
+    texts = [f"pair{i // 2} own{i} other{i}" for i in range(40)] + ["a text with copies"] * 5 + [None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    keyed = docs.withColumn("key", F.concat_ws(" ", "doc_id", F.hex(F.xxhash64("text"))))
+    plain, by_key = build_lexicon(docs), build_lexicon(keyed, key_column="key")
+    assert plain.count() > 0
+    assert sorted(plain.collect()) == sorted(by_key.collect())

@@ -41,19 +41,28 @@ def _copies(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def build_lexicon(docs: DataFrame, text_column: str = "text", least_share: float = LEAST_SHARE,
-                  most_share: float = MOST_SHARE) -> DataFrame:
+                  most_share: float = MOST_SHARE, key_column: str | None = None) -> DataFrame:
     """Hashes of the terms in the band, as column ``term``.
 
     Copies and near copies of a text count as one document together, however many there are. A document
     with ``d`` distinct terms adds ``1 / (least_share * documents)`` of a place for each at most, so the
     lexicon has no more than ``d / least_share`` terms for the mean ``d``, however many documents there
     are. In small tables a term needs two documents.
+
+    ``key_column`` names a column, never null, that tells different texts apart. Texts are then joined by
+    it, so a job that joins the same rows by this column as well shuffles them once for both.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     copies = store(_copies(docs, text), "text-copies")
     documents = docs.count() - (docs.select(F.xxhash64(text).alias("content")).join(copies, "content")
                                 .agg(F.coalesce(F.sum(1 - F.col("weight")), F.lit(0.0))).first()[0])
-    terms = (docs.select(F.xxhash64(text).alias("content"), text.alias("text")).join(copies, "content", "left")
+    content = F.xxhash64(text).alias("content")
+    if key_column:
+        weights = docs.select(key_column, content).distinct().join(copies, "content").select(key_column, "weight")
+        weighed = docs.select(key_column, text.alias("text")).join(weights, key_column, "left")
+    else:
+        weighed = docs.select(content, text.alias("text")).join(copies, "content", "left")
+    terms = (weighed
              .select(F.coalesce("weight", F.lit(1.0)).alias("weight"), F.explode(_terms(F.col("text"))).alias("term")))
     counts = terms.groupBy("term").agg(F.sum("weight").alias("n"))
     return counts.filter(F.col("n").between(max(2, least_share * documents) - 0.01, max(2, most_share * documents) + 0.01)).select("term")

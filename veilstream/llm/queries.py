@@ -64,7 +64,7 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     rows equal in both are one document.
     """
     docs = documents(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    # Both joins below read the same two columns by the same key, so Spark shuffles the texts once,
+    # The lexicon and both joins below read the same two columns by the same key, so Spark shuffles the texts once,
     # and all that is done to a text afterwards stays in its task.
     key = F.concat_ws(" ", "doc_id", F.hex(F.xxhash64("text"))).alias("key")
     texts = docs.select(key, "text")
@@ -82,7 +82,7 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "key", F.inline(F.array(F.struct(F.lit(0).alias("version"), F.col("text").alias("text")),
                                 F.struct(F.lit(1).alias("version"), edited.alias("text")))), "doc_id", "n_chars", "next_key")
     both = both.withColumn("sha256", F.when(F.col("version") == 1, _digest(F.col("text"))))
-    prints = fingerprints(both, build_lexicon(docs), ["key", "version", "doc_id", "n_chars", "next_key", "sha256"])
+    prints = fingerprints(both, build_lexicon(texts, key_column="key"), ["key", "version", "doc_id", "n_chars", "next_key", "sha256"])
     of = lambda version, column: F.max(F.when(F.col("version") == version, F.col(column)))
     rows = (prints.groupBy("key", "doc_id", "n_chars", "next_key")
             .agg(of(1, "sha256").alias("edited_sha256"), of(0, "fingerprint").alias("fingerprint"),
