@@ -15,3 +15,12 @@ def test_stages_keep_the_columns_and_clean_documents(spark):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, empty, data_dir).columns == docs.columns
+
+
+def test_documents_go_if_no_row_of_their_id_is_kept(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, "d"), (None, "e"), (4, "f")], "doc_id long, text string")
+    verdicts = lambda null_kept: spark.createDataFrame(
+        [(1, True), (2, False), (2, True), (3, False), (None, null_kept), (4, True)], "doc_id long, kept boolean")
+    texts = lambda df: sorted(r.text for r in df.collect())
+    assert texts(corpus_pipeline.drop_ids(docs, verdicts(True))) == ["a", "b", "c", "e", "f"]
+    assert texts(corpus_pipeline.drop_ids(docs, verdicts(False))) == ["a", "b", "c", "f"]
