@@ -2,6 +2,7 @@
 
 import random
 import re
+import uuid
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -251,6 +252,22 @@ def test_model_sees_word_order_and_beats_counts_on_held_out_texts(spark, monkeyp
     assert all(got[i].base_score == pytest.approx(got[i + 60].base_score) for i in range(20))
 
 
+def test_a_new_word_is_spelled_once_for_all_texts(spark, monkeypatch, tmp_path):
+    spell = context_mixing.spell
+
+    def noted(words):
+        with open(tmp_path / uuid.uuid4().hex, "wb") as f:
+            f.write(b" ".join(words))
+        return spell(words)
+
+    monkeypatch.setattr(context_mixing, "spell", noted)
+    rng = random.Random(16)
+    texts = [prose(rng, 50) for _ in range(40)] + [f"{prose(rng, 50)} brandnew" for _ in range(8)]
+    docs = spark.createDataFrame(rows_of(texts), SCHEMA).repartition(8)
+    assert score_documents(docs, F.col("doc_id") >= 40).filter("score < 0").count() == 48
+    assert sum(f.read_bytes().split().count(b"brandnew") for f in tmp_path.iterdir()) == 1
+
+
 def test_main_text_of_pages(spark):
     menu = "<ul><li>Home</li><li>About us</li></ul>"
     plain = [(i, f"http://a.example/x/{i}", f"<body>{menu}<p>Story {i}&amp;\n more</p><p>Contact</p>") for i in range(4)]

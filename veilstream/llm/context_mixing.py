@@ -38,6 +38,8 @@ RATE = 0.3
 SHORT = 3  # bytes of a short word
 END = b"\0"
 CLIP = 12.0
+SALTS = np.arange(256, dtype=U64) * U64(0xD6E8FEB86659FD93)  # by step: its number and the steps before it
+SEEN = np.float32(1e-30)  # log-odds of a context that was seen, but went either way equally often
 
 
 class Mixer:
@@ -49,8 +51,7 @@ class Mixer:
 
     def __init__(self, contexts: int, slot_bits: int, prior: float, shares: np.ndarray | None = None):
         self.slot_bits, self.prior = slot_bits, np.float32(prior)
-        # Zeros and ones of a slot are the two parts of one complex number, so that they are fetched together.
-        self.counts = np.zeros((contexts, 1 << slot_bits), np.complex64)
+        self.counts = np.zeros((contexts, 2 << slot_bits), np.float32)  # zeros and ones of a slot are neighbours
         self.weights = np.full((contexts + 1, 8 * (contexts + 1)), 1 / (contexts + 1), np.float32)
         self.weights[-1, :8] = 1  # of the shares, where no context was seen before
         self.seen, self.counted = 0, False
@@ -61,58 +62,72 @@ class Mixer:
         self.log_shares = np.log(tree[256:] / tree[1])
 
     def __setstate__(self, state: dict) -> None:
-        """Tables travel as whole numbers of 16 bits."""
-        self.__dict__ = state | {"counts": state["counts"].astype(np.float32).view(np.complex64)}
-
-    def _slots(self, contexts: list[np.ndarray], symbols: np.ndarray, bit: int) -> tuple[list[np.ndarray], np.ndarray]:
-        node = (symbols >> (8 - bit) if bit else 0 * symbols).astype(np.int64) | 1 << bit
-        salt, shift = node.astype(U64) * U64(0xD6E8FEB86659FD93), U64(64 - self.slot_bits)
-        return [(((c ^ salt) * U64(0xFF51AFD7ED558CCD)) >> shift).view(np.int64) for c in contexts], node
-
-    def _predict(self, contexts: list[np.ndarray], symbols: np.ndarray, bit: int, left_out: np.ndarray | None = None):
-        """Log-odds by context, those of the shares last; gate; mixed log-odds of a step being 1."""
-        slots, node = self._slots(contexts, symbols, bit)
-        odds, gate = [], np.full(len(symbols), bit)
-        for table, slot in zip(self.counts, slots):
-            counts = table.take(slot)
-            if left_out is not None:
-                counts -= left_out
-            odds.append(np.log((counts.imag + self.prior) / (counts.real + self.prior)))
-            gate += (counts != 0) * 8
-        odds.append(self.known.take(node))
-        mixed = self.weights[0].take(gate) * odds[0]
-        for weight, x in zip(self.weights[1:], odds[1:]):
-            mixed += weight.take(gate) * x
-        return odds, gate, mixed
+        """Counted tables have 16 bits for each side; zeros and ones of a slot become one number, fetched together."""
+        self.__dict__ = state | {"counts": state["counts"].view("<u4").copy(), "odds": []}
+
+    def _slots(self, contexts: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """Places in the joined tables of all contexts, a row for each context."""
+        slots = contexts ^ SALTS.take(node, mode="clip")
+        slots *= U64(0xFF51AFD7ED558CCD)
+        slots >>= U64(64 - self.slot_bits)
+        slots |= np.arange(len(contexts), dtype=U64)[:, None] << U64(self.slot_bits)
+        return slots.view(np.int64)
+
+    def _log_odds(self, counts: np.ndarray) -> np.ndarray:
+        ones, zeros = (counts >> 16).astype(np.float32), (counts & 0xFFFF).astype(np.float32)
+        ones += self.prior
+        zeros += self.prior
+        ones /= zeros
+        return np.log(ones, out=ones)
+
+    def _mix(self, odds: np.ndarray, seen: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
+        """How many contexts were seen before, and the mixed log-odds of a step being 1."""
+        gate = sum(seen.view(np.int8)).astype(np.int64)
+        parts = self.weights[:, bit::8].take(gate, axis=1, mode="clip")
+        parts *= odds
+        return gate, parts.sum(axis=0)
 
     def learn(self, contexts: list[np.ndarray], symbols: np.ndarray) -> None:
         """Count the symbols, or correct the weights if all were counted before; each step then leaves itself out."""
-        sides = self.counts.view(np.float32)
+        contexts, every = np.stack(contexts), self.counts.reshape(-1)
         for at in range(0, len(symbols), STRETCH):
-            some, own = symbols[at:at + STRETCH], [c[at:at + STRETCH] for c in contexts]
-            found = []
+            some, own = symbols[at:at + STRETCH].astype(np.int64), contexts[:, at:at + STRETCH]
+            odds, found = np.empty((len(own) + 1, len(some)), np.float32), []
             for bit in range(8):
-                went = some >> (7 - bit) & 1
+                node, went = some >> (8 - bit) | 1 << bit, some >> (7 - bit) & 1
+                slots = self._slots(own, node)
                 if not self.counted:
-                    found.append([slot * 2 + went for slot in self._slots(own, some, bit)[0]])
+                    found.append(2 * slots + went)
                     continue
-                odds, gate, mixed = self._predict(own, some, bit, np.where(went, np.complex64(1j), np.complex64(1)))
-                error, total = went - 1 / (1 + np.exp(-mixed)), np.bincount(gate, minlength=self.weights.shape[1]) + 8
-                for weight, x in zip(self.weights, odds):
-                    weight += RATE * np.bincount(gate, error * x, len(weight)) / total
-            for side, slots in zip(sides, zip(*found)):
-                np.add.at(side, np.concatenate(slots), np.float32(1))
+                counts = every.take(slots, mode="clip")
+                counts -= (went * 0xFFFF + 1).astype(np.uint32)
+                odds[:-1], odds[-1] = self._log_odds(counts), self.known.take(node, mode="clip")
+                gate, mixed = self._mix(odds, counts != 0, bit)
+                error = went.astype(np.float32) - 1 / (1 + np.exp(-mixed))
+                groups = np.arange(len(odds))[:, None] == gate
+                self.weights[:, bit::8] += RATE * (odds * error @ groups.T.astype(np.float32)) / (groups.sum(axis=1) + 8)
+            if found:  # one table after the other
+                np.add.at(every, np.stack(found, axis=1).reshape(-1), np.float32(1))
             self.seen += len(some)
 
     def log_probability(self, contexts: list[np.ndarray], symbols: np.ndarray) -> np.ndarray:
         """Natural logarithm of each symbol's probability."""
-        out = np.zeros(len(symbols))
+        if not self.odds:  # the same for all texts, so worked out once
+            odds = self._log_odds(self.counts.reshape(-1))
+            odds[odds == 0] = SEEN
+            odds[self.counts.reshape(-1) == 0] = 0
+            self.odds.append(odds)
+        contexts, out = np.stack(contexts), np.zeros(len(symbols))
         for at in range(0, len(symbols), STRETCH):
-            some, own = symbols[at:at + STRETCH], [c[at:at + STRETCH] for c in contexts]
-            chance = np.ones(len(some))
+            some, own = symbols[at:at + STRETCH].astype(np.int64), contexts[:, at:at + STRETCH]
+            odds, chance = np.empty((len(own) + 1, len(some)), np.float32), np.ones(len(some))
             for bit in range(8):
-                mixed = self._predict(own, some, bit)[2].clip(-CLIP, CLIP)
-                chance *= 1 + np.exp(np.where(some >> (7 - bit) & 1, -mixed, mixed))
+                node, side = some >> (8 - bit) | 1 << bit, 1 - 2 * (some >> (7 - bit) & 1)
+                self.odds[0].take(self._slots(own, node), mode="clip", out=odds[:-1])
+                self.known.take(node, mode="clip", out=odds[-1])
+                mixed = self._mix(odds, odds[:-1] != 0, bit)[1].clip(-CLIP, CLIP)
+                mixed *= side.astype(np.float32)
+                chance *= 1 + np.exp(mixed)
             out[at:at + STRETCH] = -np.log(chance)
         return out
 
@@ -166,12 +181,15 @@ def in_order(words: Words) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
 def count_words(docs: DataFrame) -> DataFrame:
     """``hash, word, n`` of every distinct word in column ``text``, and of the end mark (hash 0)."""
     def count(batch: pa.RecordBatch):
+        found = [(np.zeros(1, U64), np.array([len(batch)]), pa.array([END], pa.binary()))]
         for _, raw, offsets in text_slices(batch.column(0), SLICE):
             words = Words(raw, offsets)
             keys, where, n = np.unique(words.hash, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(keys.view(np.int64), 0)), pa.array([*(words.text(i) for i in where), END], pa.binary()),
-                 pa.array(np.append(n, len(offsets) - 1))], ["hash", "word", "n"])
+            found.append((keys, n, words.texts(where)))
+        keys, n, texts = zip(*found)
+        keys, where, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        n = np.bincount(which, np.concatenate(n)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.concat_arrays(texts).take(pa.array(where)), pa.array(n)], ["hash", "word", "n"])
 
     return map_batches(docs.select("text"), count, "hash long, word binary, n long").groupBy("hash", "word").agg(F.sum("n").alias("n"))
 
@@ -197,7 +215,7 @@ def train(rows: DataFrame, new_mixer, learn) -> tuple[Broadcast, np.ndarray]:
         for batch in batches:
             learn(mixer, batch)
         if mixer.seen:
-            counts = mixer.counts.reshape(-1).view(np.float32)
+            counts = mixer.counts.reshape(-1)
             starts = range(0, len(counts), CHUNK)
             parts = [_pack(counts[i:i + CHUNK]) for i in starts]
             yield pa.RecordBatch.from_arrays([pa.array(starts), pa.array(parts)], ["first", "part"])
@@ -209,7 +227,7 @@ def train(rows: DataFrame, new_mixer, learn) -> tuple[Broadcast, np.ndarray]:
         return pd.DataFrame({"first": group["first"].iloc[:1], "part": [_pack(total)]})
 
     mixer = new_mixer()
-    counts = np.zeros(2 * mixer.counts.size, np.uint16)
+    counts = np.zeros(mixer.counts.size, np.uint16)
     for first, part in (rows.mapInArrow(count, "first long, part binary").groupBy("first")
                         .applyInPandas(add, "first long, part binary").toLocalIterator()):
         counts[first:first + CHUNK] = np.frombuffer(part, np.uint16)
@@ -279,44 +297,49 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     shared = spark.sparkContext.broadcast((np.append(keys[order], U64(2**64 - 1)), np.append(frequent["n"].to_numpy(np.int64)[order], 0)))
     end_score = float(np.log10(max(ends - discount, 0.05) / tokens))
 
+    def spelled(batch: pa.RecordBatch):
+        contexts, letters, first = spell(batch.column(1).to_pylist())
+        scores = np.log10(new / tokens) + np.add.reduceat(trained(*by_letters).log_probability(contexts, letters), first) / np.log(10)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["hash", "spelled"])
+
+    # Words of held-out texts only, each spelled once, however many texts have it.
+    unseen = count_words(rows.filter("held_out")).filter("hash <> 0").join(words.select("hash"), "hash", "left_anti")
+    unseen = map_batches(unseen.select("hash", "word"), spelled, "hash long, spelled double")
+
     def score(batch: pa.RecordBatch):
-        (known, counts), columns = shared.value, [[] for _ in range(7)]
-        spelling, word_order = trained(*by_letters), trained(*by_order)
+        (known, counts), columns, word_order = shared.value, [[] for _ in range(6)], trained(*by_order)
         for _, raw, offsets in text_slices(batch.column(2), SLICE):
             words = Words(raw, offsets)
-            keys, where, which = np.unique(words.hash, return_index=True, return_inverse=True)
+            keys, which = np.unique(words.hash, return_inverse=True)
             n = np.where(known[at := np.searchsorted(known, keys)] == keys, counts[at], 0)
-            scores, unknown = np.log10(np.maximum(n - discount, 0.05) / tokens), np.flatnonzero(n == 0)
-            if len(unknown):
-                contexts, letters, first = spell([words.text(where[i]) for i in unknown])
-                scores[unknown] = np.log10(new / tokens) + np.add.reduceat(spelling.log_probability(contexts, letters), first) / np.log(10)
-            logs, scores, n = np.where(n > 0, np.log10(n + 0.5), 0.0)[which], scores[which], n[which]
+            scores = np.where(n > 0, np.log10(np.maximum(n - discount, 0.05) / tokens), 0.0)[which]
+            logs, n = np.where(n > 0, np.log10(n + 0.5), 0.0)[which], n[which]
             contexts, classes, first = in_order(words)
             gains = np.add.reduceat(word_order.log_probability(contexts, classes) - word_order.log_shares[classes], first) / np.log(10)
             for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
                 rest = np.flatnonzero(n[a:b] == 0) + a
                 for column, value in zip(columns, (b - a + 1, b - a - len(rest), logs[a:b].sum(), scores[a:b].sum() + end_score + gains[i],
-                                                   offsets[i + 1] - offsets[i], words.hash[rest].view(np.int64), scores[rest])):
+                                                   offsets[i + 1] - offsets[i], words.hash[rest].view(np.int64))):
                     column.append(value)
-        types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.float64()))
+        types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *[pa.array(c, t) for c, t in zip(columns, types)]],
-                                         ["doc_id", "held_out", "n_tokens", "common", "logs", "score", "bytes", "rest", "spelled"])
+                                         ["doc_id", "held_out", "n_tokens", "common", "logs", "score", "bytes", "rest"])
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
     scored = store(map_batches(rows, score, f"doc_id {id_type}, held_out boolean, n_tokens long, common long, logs double, score double, "
-                                            "bytes long, rest array<long>, spelled array<double>")
+                                            "bytes long, rest array<long>")
                    .withColumn("row", F.monotonically_increasing_id()), "scores")
-    # The words that tasks don't know: those found after all have a share of their own instead of their spelling.
-    counted = F.log10((F.col("n") - F.lit(discount)) / tokens) - F.col("spelled")
-    rare = (scored.select("row", F.inline(F.arrays_zip("rest", "spelled"))).join(words.filter(F.col("n") < least).select("hash", "n"),
-                                                                               F.col("rest") == F.col("hash"))
-            .groupBy("row").agg(F.count(F.lit(1)).alias("found"), F.sum(F.log10(F.col("n") + 0.5)).alias("found_logs"),
-                                F.sum(counted).alias("counted")))
-    found, unseen = F.coalesce("found", F.lit(0)), F.size("rest") - F.coalesce("found", F.lit(0))
+    # The words that tasks don't know: rare ones have their share, new ones their spelling.
+    share = F.log10((F.col("n") - F.lit(discount)) / tokens)
+    others = (words.filter(F.col("n") < least).select("hash", "n", share.alias("word_score"))
+              .unionByName(unseen.select("hash", F.lit(0).cast("long").alias("n"), F.col("spelled").alias("word_score"))))
+    rare = (scored.select("row", F.explode("rest").alias("hash")).join(others, "hash")
+            .groupBy("row").agg(F.count_if(F.col("n") > 0).alias("found"), F.sum(F.log10(F.col("n") + 0.5)).alias("rest_logs"),
+                                F.sum("word_score").alias("rest_score")))
     all_counts = F.log10(F.lit(train_tokens + 0.5 * (distinct + 1)))
-    base = (F.col("logs") + F.coalesce("found_logs", F.lit(0.0)) + unseen * F.log10(F.lit(0.5)) + F.log10(F.lit(ends + 0.5))
+    base = (F.col("logs") + F.coalesce("rest_logs", F.lit(0.0)) + F.log10(F.lit(ends + 0.5))
             - F.col("n_tokens") * all_counts)
-    return (scored.join(rare, "row", "left").withColumn("score", F.col("score") + F.coalesce("counted", F.lit(0.0)))
-            .select("doc_id", "held_out", "n_tokens", (F.col("common") + found + int(ends > 0)).cast("long").alias("n_known"),
+    return (scored.join(rare, "row", "left").withColumn("score", F.col("score") + F.coalesce("rest_score", F.lit(0.0)))
+            .select("doc_id", "held_out", "n_tokens", (F.col("common") + F.coalesce("found", F.lit(0)) + int(ends > 0)).cast("long").alias("n_known"),
                     F.lit(train_tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
                     F.when(F.col("bytes") > 0, -F.col("score") * float(np.log2(10)) / F.col("bytes")).alias("bits_per_byte")))

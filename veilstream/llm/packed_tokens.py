@@ -139,7 +139,7 @@ class WordEncoder:
                 self._forget()
                 new = range(len(keys))
             if new:
-                self._learn([keys[i] for i in new], [words.text(where[i]).decode() for i in new])
+                self._learn([keys[i] for i in new], words.texts(where[list(new)]).cast(pa.string()).to_pylist())
             spans = np.array([self.known[h] for h in keys], np.int64)[which]
             first, count = spans >> 24, spans & (1 << 24) - 1
             ends = np.concatenate([[0], np.cumsum(count)])

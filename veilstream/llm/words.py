@@ -13,13 +13,9 @@ import numpy as np
 import pyarrow as pa
 
 U64 = np.uint64
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LETTER, _MARK = np.zeros((2, 256), bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
 _MARK[list(b".,;:!?")] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=U64) * U64(2) + U64(1)
 _BASE = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -75,11 +71,11 @@ class Words:
     word also ends between an ASCII letter and a punctuation mark."""
 
     def __init__(self, raw: np.ndarray, offsets: np.ndarray, lower: bool = True, cut_marks: bool = False):
-        self.raw = _LOWER[raw] if lower else raw
+        self.raw = raw + ((raw - np.uint8(65) < 26).view(np.uint8) << 5) if lower else raw
         self.offsets = offsets
         n = len(raw)
         inside = np.empty(n + 1, bool)
-        np.logical_not(_SPACE[raw], out=inside[:n])
+        np.logical_and(raw != 0x20, raw - np.uint8(9) > 4, out=inside[:n])
         inside[n] = False
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
@@ -93,7 +89,9 @@ class Words:
         self.first = np.searchsorted(self.start, offsets)
         up, down = _power_tables(n + 1)
         sums = np.zeros(n + 1, U64)
-        np.cumsum(_CODES[self.raw] * up[:n], out=sums[1:])
+        codes = _CODES.take(self.raw)
+        codes *= up[:n]
+        np.cumsum(codes, out=sums[1:])
         self.hash = mix((sums[self.end] - sums[self.start]) * down[self.start])
 
     def __len__(self) -> int:
@@ -106,8 +104,12 @@ class Words:
             out[:-k] = out[:-k] * U64(_BASE) + self.hash[k:]
         return mix(out)
 
-    def text(self, i: int) -> bytes:
-        return self.raw[self.start[i]:self.end[i]].tobytes()
+    def texts(self, which: np.ndarray) -> pa.Array:
+        """The words at these places as a binary column."""
+        lengths = self.end[which] - self.start[which]
+        offsets = np.append(0, np.cumsum(lengths))
+        letters = self.raw.take(np.arange(offsets[-1]) + np.repeat(self.start[which] - offsets[:-1], lengths))
+        return pa.Array.from_buffers(pa.binary(), len(which), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters)])
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
