@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from veilstream.llm.components import connected_components
 from veilstream.llm.context_mixing import score_documents
 from veilstream.llm.imatch import build_lexicon, fingerprints, likeness
-from veilstream.llm.line_templates import drop_recurring_lines
+from veilstream.llm.line_templates import cut_lines, drop_recurring_lines
 from veilstream.llm.mixing import mix_sources, schedule, slots_of
 from veilstream.llm import context_mixing, families, near_duplicates
 from veilstream.llm.near_duplicates import near_duplicate_groups
@@ -143,6 +143,14 @@ def test_shared_lines_go_in_any_script(spark, letters, space, n):
     assert {r.doc_id: r.text for r in got} == dict(enumerate(own))
 
 
+def test_texts_are_hashed_once_and_not_for_each_line(spark, capsys):
+    lines = cut_lines(spark.createDataFrame([("one 12\n \ntwo",), (None,)], "text string"), F.col("text"))
+    assert sorted(r.line for r in lines.collect()) == ["one 0", "two"]
+    lines.explain()
+    for_each_line, _, for_each_text = capsys.readouterr().out.partition("Generate explode")
+    assert "xxhash64" not in for_each_line and for_each_line.count("regexp_replace") == 1 and "xxhash64" in for_each_text
+
+
 def test_lines_of_odd_rows(spark, odd_rows):
     docs = spark.createDataFrame(odd_rows, SCHEMA)
     assert Counter(drop_recurring_lines(docs).drop("lines_dropped").collect()) == Counter(docs.collect())

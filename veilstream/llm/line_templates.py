@@ -38,6 +38,17 @@ def _leaf(line: Column) -> Column:
     return F.xxhash64(_tokens(line), F.substring_index(line, " ", DEPTH))
 
 
+def cut_lines(docs: DataFrame, text: Column) -> DataFrame:
+    """``content``, the hash of a text, and ``line``, each of its lines but blank ones, without variable fields.
+
+    Texts of equal hashes would only count as one and share the list of lines to drop.
+    """
+    # Texts are hashed before they are cut, else they would be hashed again for each line.
+    return (docs.filter(text.isNotNull()).select(F.xxhash64(text).alias("content"), F.split(text, "\n").alias("lines"))
+            .select("content", F.explode("lines").alias("line")).filter("trim(line) <> ''")
+            .select("content", _general(F.col("line")).alias("line")))
+
+
 def pieces(text: Column, sample: int) -> Column:
     """The ``sample`` lowest hashes of pieces of the text, by and large the same ones in an edited text.
 
@@ -47,8 +58,8 @@ def pieces(text: Column, sample: int) -> Column:
 
     def of(units: Column, n: int) -> Column:
         # The outer function binds the units, which would else be cut again for every piece.
-        joined = lambda u: F.transform(F.sequence(F.lit(0), F.greatest(F.size(u) - n, F.lit(0))),
-                                       lambda i: F.xxhash64(*[F.get(u, i + k) for k in range(n)]))
+        joined = lambda u: F.slice(F.transform(u, lambda first, i: F.xxhash64(first, *[F.get(u, i + k) for k in range(1, n)])),
+                                   F.lit(1), F.greatest(F.size(u) - (n - 1), F.lit(1)))
         return F.get(F.transform(F.array(units), joined), 0)
 
     spaced = F.length(text) < UNSPACED * _tokens(text)
@@ -99,9 +110,7 @@ def drop_recurring_lines(docs: DataFrame, agreement: float = 0.7, text_column: s
     """
     text = F.col(text_column)
     lines = F.split(text, "\n")
-    # Texts of equal hashes would only count as one and share the list of lines to drop.
-    per_line = (docs.filter(text.isNotNull()).select(F.xxhash64(text).alias("content"), F.explode(lines).alias("line"))
-                .select("content", _general(F.col("line")).alias("line")).filter("line <> ''"))
+    per_line = cut_lines(docs, text)
     line = F.col("line")
     narrow = store(per_line.select("content", F.xxhash64(line).alias("template"), _leaf(line).alias("leaf"),
                                    _tokens(line).alias("tokens"), pieces(line, SAMPLE).alias("pieces")).distinct(), "line-pieces")
@@ -129,6 +138,8 @@ def drop_recurring_lines(docs: DataFrame, agreement: float = 0.7, text_column: s
     keyed = docs.drop("lines_dropped").withColumn("_content", F.xxhash64(text))
     joined = keyed.join(per_text.withColumnRenamed("content", "_content"), "_content", "left")
     kept = F.filter(lines, lambda x: ~F.array_contains("_dropped", F.xxhash64(_general(x))))
-    changed = F.when(F.col("_dropped").isNull(), text).otherwise(F.array_join(kept, "\n"))
-    return (joined.withColumn("lines_dropped", F.when(F.col("_dropped").isNull(), 0).otherwise(F.size(lines) - F.size(kept)))
-            .withColumn(text_column, changed).select(*[f"`{c}`" for c in keyed.columns if c != "_content"], "lines_dropped"))
+    joined = joined.withColumn("_content", F.when(F.col("_dropped").isNotNull(), kept))
+    kept = F.col("_content")
+    return (joined.withColumn("lines_dropped", F.when(kept.isNull(), 0).otherwise(F.size(lines) - F.size(kept)))
+            .withColumn(text_column, F.when(kept.isNull(), text).otherwise(F.array_join(kept, "\n")))
+            .select(*[f"`{c}`" for c in keyed.columns if c != "_content"], "lines_dropped"))
