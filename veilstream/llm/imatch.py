@@ -68,26 +68,29 @@ def build_lexicon(docs: DataFrame, text_column: str = "text", least_share: float
     return counts.filter(F.col("n").between(max(2, least_share * documents) - 0.01, max(2, most_share * documents) + 0.01)).select("term")
 
 
-def fingerprints(texts: DataFrame, lexicon: DataFrame, keys: list[str], text_column: str = "text") -> DataFrame:
-    """Fingerprint per row of ``texts``: ``keys`` (which tell the rows apart) and ``fingerprint``.
+def fingerprints(texts: DataFrame, lexicon: DataFrame, keys: list[str], text_column: str = "text", others: tuple[str, ...] = ()) -> DataFrame:
+    """Fingerprint per row of ``texts``: ``keys`` (which tell the rows apart), ``others`` and ``fingerprint``.
 
     Parts of the lexicon of which the text has no term are zeros. A text without any term of the
     lexicon has those of its own terms with the lowest hashes instead, most of which its near copies
     have too. Texts without terms agree with each other. A null text counts as empty.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    # The end mark is a term of every text, so that none gets lost in the join.
-    terms = texts.select(*keys, F.slice(F.sort_array(_terms(text)), 1, SAMPLE).alias("_lowest"),
-                         F.array_append(_terms(text), F.lit(END)).alias("_terms"))
+    # The end mark is a term of every text, so that none gets lost in the join. Its row alone carries all but the keys.
+    terms = (texts.select(*keys, F.struct(*others, F.slice(F.sort_array(_terms(text)), 1, SAMPLE).alias("_lowest")).alias("_once"),
+                          F.array_append(_terms(text), F.lit(END)).alias("_terms"))
+             .select(*keys, "_once", F.explode("_terms").alias("_term"))
+             .withColumn("_once", F.when(F.col("_term") == END, F.col("_once"))))
     marked = lexicon.select(F.col("term").alias("_term")).unionByName(lexicon.sparkSession.range(END, END + 1).toDF("_term"))
-    found = (terms.select(*keys, "_lowest", F.explode("_terms").alias("_term")).join(F.broadcast(marked), "_term")
-             .groupBy(*keys).agg(F.first("_lowest").alias("_lowest"),
-                                 F.sort_array(F.collect_set(F.when(F.col("_term") != END, F.col("_term")))).alias("_terms")))
+    found = (terms.join(F.broadcast(marked), "_term").groupBy(*keys)
+             .agg(F.first("_once", ignorenulls=True).alias("_once"),
+                  F.sort_array(F.collect_set(F.when(F.col("_term") != END, F.col("_term")))).alias("_terms"))
+             .select(*keys, "_once.*", "_terms"))
     found = found.withColumn("_terms", F.when(F.size("_terms") == 0, F.col("_lowest")).otherwise(F.col("_terms")))
     part = lambda k: F.filter("_terms", lambda t: F.pmod(t, F.lit(PARTS)) == k)
     digits = lambda a: F.when(F.size(a) == 0, "0" * 8).otherwise(F.substring(F.lpad(F.hex(F.xxhash64(a)), 16, "0"), 1, 8))
     hashed = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda k: digits(part(k))), "")
-    return found.select(*keys, F.lower(F.when(F.size("_terms") == 0, F.lit("f" * 8 * PARTS)).otherwise(hashed)).alias("fingerprint"))
+    return found.select(*keys, *others, F.lower(F.when(F.size("_terms") == 0, F.lit("f" * 8 * PARTS)).otherwise(hashed)).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:

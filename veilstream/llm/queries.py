@@ -82,7 +82,8 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "key", F.inline(F.array(F.struct(F.lit(0).alias("version"), F.col("text").alias("text")),
                                 F.struct(F.lit(1).alias("version"), edited.alias("text")))), "doc_id", "n_chars", "next_key")
     both = both.withColumn("sha256", F.when(F.col("version") == 1, _digest(F.col("text"))))
-    prints = fingerprints(both, build_lexicon(texts, key_column="key"), ["key", "version", "doc_id", "n_chars", "next_key", "sha256"])
+    prints = fingerprints(both, build_lexicon(texts, key_column="key"), ["key", "version"], others=("doc_id", "n_chars", "next_key", "sha256"))
+    prints = prints.withColumn("fingerprint", F.unhex("fingerprint"))  # half the size to store and shuffle
     of = lambda version, column: F.max(F.when(F.col("version") == version, F.col(column)))
     rows = (prints.groupBy("key", "doc_id", "n_chars", "next_key")
             .agg(of(1, "sha256").alias("edited_sha256"), of(0, "fingerprint").alias("fingerprint"),
@@ -90,6 +91,7 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = store(rows, "fingerprints")
     after = rows.select(F.col("key").alias("next_key"), F.col("fingerprint").alias("next_fingerprint"))
     return (rows.join(after, "next_key")
+            .withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint", "next_fingerprint")})
             .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                     likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                     likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next")))
