@@ -5,12 +5,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import regex
 import tiktoken
 from tokenizers import Tokenizer
 
 from veilstream.llm.byte_bpe import SPLIT_PATTERN, Transducer, decode_stream, decode_texts, encode_texts, read_ranks
-from veilstream.llm.packed_tokens import TokenFile, pack_ids, read_token_files, unpack_ids, write_token_files
+from veilstream.llm.packed_tokens import TokenFile, WordEncoder, pack_ids, read_token_files, unpack_ids, write_token_files
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 PARTS = ["a", "b", "é", " ", "the", "ing", "0", "12", "\n", "漢", "\U0001f600", "‍", "S", "'s", "....", "\t", "%%", "<|endoftext|>"]
@@ -77,3 +78,35 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path):
     files = [TokenFile(p.read_bytes()) for p in sorted(tmp_path.glob("files/part-*")) if p.stat().st_size]
     first = next(files[0].documents())[1]
     assert files[0].ids(0, len(first)).tolist() == first.tolist() == all_ids[:len(first)]
+    assert sum(f.n_ids() for f in files) == len(all_ids)
+
+
+class Counting:
+    """A tokenizer that counts the texts it gets."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_new_words_reach_the_tokenizer_in_lines_and_only_once():
+    encoder = WordEncoder(f"{FOLDER}/word_bpe_49k.json")
+    reference, encoder.tokenizer = encoder.tokenizer, Counting(encoder.tokenizer)
+    rng = random.Random(5)
+    made = ["".join(rng.choices("aeinorstéß$7'", k=rng.randint(1, 12))) for _ in range(5000)]  # made up for the test
+    for _ in range(2):
+        got = list(encoder.encode(pa.array([" ".join(made), None, made[0]])))
+        assert [i.tolist() for i in got] == [reference.encode(t, add_special_tokens=False).ids for t in (" ".join(made), "", made[0])]
+    assert encoder.tokenizer.texts < 50
+
+
+def test_words_like_the_separator_keep_their_ids():
+    encoder = WordEncoder(f"{FOLDER}/word_bpe_49k.json")
+    words = ["plain", "\0", "a\0b", "\0\0", "\u00a0", "İ", "e\u0301", "\u0301", "<|endoftext|>", *map(str, range(300))]  # made up for the test
+    ids, counts = encoder.encode_words(words)
+    expected = [encoder.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    assert counts.tolist() == [len(i) for i in expected]
+    assert ids.tolist() == sum(expected, [])

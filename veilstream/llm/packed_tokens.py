@@ -34,7 +34,9 @@ from veilstream.session import ship_package
 
 BLOCK_IDS = 1 << 16  # a block ends with the document that reaches this many token ids
 NO_ID = -(1 << 63)
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000  # about 30 bytes each
+LINE_WORDS = 256
+SEPARATOR = "\0"
 
 
 def pack_ids(ids: np.ndarray, width: int) -> bytes:
@@ -45,9 +47,10 @@ def pack_ids(ids: np.ndarray, width: int) -> bytes:
 def unpack_ids(data: bytes, width: int, first: int, count: int) -> np.ndarray:
     """``count`` ids from number ``first`` on, without touching those before."""
     start, end = first * width // 8, ((first + count) * width + 7) // 8
-    bits = np.unpackbits(np.frombuffer(data, np.uint8, end - start, start), bitorder="little")
-    bits = bits[first * width - start * 8:][:count * width].reshape(count, width)
-    return np.packbits(np.pad(bits, ((0, 0), (0, 32 - width))), axis=1, bitorder="little").view("<u4").ravel()
+    raw = np.append(np.frombuffer(data, np.uint8, end - start, start), np.zeros(8, np.uint8))
+    from_each_byte = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,))
+    bits = np.arange(count, dtype=np.uint64) * np.uint64(width) + np.uint64(first * width % 8)
+    return (from_each_byte[bits >> np.uint64(3)] >> (bits & np.uint64(7)) & np.uint64(2**width - 1)).astype("<u4")
 
 
 def _block(doc_ids: list[int], ids: list[np.ndarray], width: int) -> bytes:
@@ -66,6 +69,10 @@ class TokenFile:
         index = np.frombuffer(content, "<u8", 2 * blocks, len(content) - 13 - 16 * blocks)
         self.offsets, self.before = index[:blocks].tolist(), index[blocks:].tolist()
 
+    def n_ids(self) -> int:
+        """Number of ids in the file, known without unpacking any."""
+        return self.before[-1] + self._header(-1)[2] if self.before else 0
+
     def _header(self, block: int) -> tuple[int, int, int, int]:
         at = self.offsets[block]
         width, docs, count = struct.unpack("<3Q", self.content[at + 4:at + 28])
@@ -97,8 +104,8 @@ class TokenFile:
 class WordEncoder:
     """Encodes texts by a tokenizer that never joins characters across white space.
 
-    Each distinct word goes to the tokenizer once. Texts are lower-cased before the tokenizer sees
-    them, which is right for tokenizers that do so themselves.
+    Words stay known once encoded, up to ``CACHED_WORDS`` of them. Texts are lower-cased before the
+    tokenizer sees them, which is right for tokenizers that do so themselves.
     """
 
     def __init__(self, path: str):
@@ -108,23 +115,55 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.width = (self.tokenizer.get_vocab_size() - 1).bit_length()
+        separator = self._ids(SEPARATOR)
+        self.separator = int(separator[0]) if len(separator) == 1 else -1
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}  # place of the first id, times 2**24, plus the number of ids
+        self.known = np.zeros(0, np.uint64)  # hashes of words, ascending
+        self.spans = np.zeros(0, np.int64)  # place of the first id, times 2**24, plus the number of ids
         self.ids = np.zeros(1 << 20, np.uint32)
         self.used = 0
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self._forget()
-        for h, encoding in zip(hashes, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            ids = encoding.ids
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ids[self.used:self.used + len(ids)] = ids
-            self.known[h] = self.used << 24 | len(ids)
-            self.used += len(ids)
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all words in a row, and how many each word has.
+
+        The tokenizer gets lines of many words with a separator between them, which costs it less
+        than single words. Where words have the separator's id themselves, they go one by one.
+        """
+        ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for first in range(0, len(words), LINE_WORDS):
+            line = words[first:first + LINE_WORDS]
+            found = self._ids(f" {SEPARATOR} ".join(line))
+            between = found == self.separator
+            if between.sum() == len(line) - 1:
+                ids.append(found[~between])
+                counts.append(np.diff(np.flatnonzero(between), prepend=-1, append=len(found)) - 1)
+            else:
+                single = [self._ids(word) for word in line]
+                ids += single
+                counts.append(np.array([len(i) for i in single]))
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Add words that are not known yet, in ascending order of their hashes."""
+        ids, counts = self.encode_words(words)
+        while self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids[self.used:self.used + len(ids)] = ids
+        places = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, places, hashes)
+        self.spans = np.insert(self.spans, places, self.used + np.cumsum(counts) - counts << 24 | counts)
+        self.used += len(ids)
+
+    def _unknown(self, hashes: np.ndarray) -> np.ndarray:
+        """Places of the hashes that are not known."""
+        if not len(self.known):
+            return np.arange(len(hashes))
+        return np.flatnonzero(self.known.take(np.searchsorted(self.known, hashes), mode="clip") != hashes)
 
     def encode(self, texts: pa.Array):
         """Yield the token ids of each text."""
@@ -133,14 +172,17 @@ class WordEncoder:
             which, hashes = pd.factorize(words.hash)  # by hashing, which is faster than np.unique's sorting
             where = np.empty(len(hashes), np.int64)
             where[which] = np.arange(len(which))
-            keys = hashes.tolist()
-            new = [i for i, h in enumerate(keys) if h not in self.known]
-            if new and len(self.known) + len(new) > CACHED_WORDS:
+            order = np.argsort(hashes)
+            keys = hashes[order]
+            new = self._unknown(keys)
+            if len(self.known) + len(new) > CACHED_WORDS:
                 self._forget()
-                new = range(len(keys))
-            if new:
-                self._learn([keys[i] for i in new], words.texts(where[list(new)]).cast(pa.string()).to_pylist())
-            spans = np.array([self.known[h] for h in keys], np.int64)[which]
+                new = self._unknown(keys)
+            if len(new):
+                self._learn(keys[new], words.texts(where[order[new]]).cast(pa.string()).to_pylist())
+            spans = np.empty(len(hashes), np.int64)
+            spans[order] = self.spans[np.searchsorted(self.known, keys)]
+            spans = spans[which]
             first, count = spans >> 24, spans & (1 << 24) - 1
             ends = np.concatenate([[0], np.cumsum(count)])
             flat = self.ids[np.repeat(first - ends[:-1], count) + np.arange(ends[-1])]
@@ -218,9 +260,13 @@ def read_token_files(spark, out_dir: str) -> DataFrame:
                 [pa.array([file] * len(names)), *[pa.array(c, pa.int64()) for c in (names, starts, sizes, sums)]],
                 ["file", "doc_id", "start", "n_tokens", "ids_crc32"])
 
+    def count(batch: pa.RecordBatch):
+        sizes = [TokenFile(content.as_py()).n_ids() for content in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64())], ["file", "n"])
+
     found = map_batches(files, read, "file string, doc_id long, start long, n_tokens long, ids_crc32 long")
     # One row per file: the ids in the files before it.
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    totals = found.groupBy("file").agg(F.sum("n_tokens").alias("n")).select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
+    totals = map_batches(files, count, "file string, n long").select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
     return (found.join(F.broadcast(totals), "file")
             .select("doc_id", (F.col("start") + F.col("_before")).alias("start"), "n_tokens", "ids_crc32"))
